@@ -4,16 +4,19 @@ from starmart.functions.columns import (
     ascending_nulls_first,
     decimal_quotient,
     key_text,
+    latest_by,
     priced,
     top_k,
     uniform_draw,
 )
-from starmart.functions.keys import rows_with_keys
+from starmart.functions.keys import flag_keys, rows_with_keys
 
 __all__ = [
     "ascending_nulls_first",
     "decimal_quotient",
+    "flag_keys",
     "key_text",
+    "latest_by",
     "priced",
     "rows_with_keys",
     "top_k",

@@ -62,3 +62,17 @@ def top_k(df: DataFrame, by: str, k: int, tie_breakers: Iterable[str]) -> DataFr
     (TakeOrderedAndProject): every task keeps its own k best rows, so no full
     sort or shuffle of the input happens."""
     return df.orderBy(F.col(by).desc_nulls_last(), *ascending_nulls_first(tie_breakers)).limit(k)
+
+
+def latest_by(df: DataFrame, keys: Iterable[str], order: Iterable[str]) -> DataFrame:
+    """One row per ``keys`` group, all columns kept: the row greatest by the
+    ``order`` columns compared left to right, a NULL losing to any value.
+
+    Built on ``max`` over a struct, which combines inside each task before the
+    shuffle, so even a group holding a third of all rows is never gathered into
+    one task."""
+    order = list(order)
+    others = [c for c in df.columns if c not in order]
+    best = F.max(F.struct(*[F.col(c) for c in order + others])).alias("__best")
+    picked = df.groupBy(*keys).agg(best)
+    return picked.select([F.col("__best")[c].alias(c) for c in df.columns])

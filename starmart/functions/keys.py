@@ -29,3 +29,21 @@ def rows_with_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str,
         return df.where(condition)
     key_set = keys.select(F.col(key_column).alias("__key")).distinct()
     return df.join(key_set, df[column].eqNullSafe(key_set["__key"]), "left_semi")
+
+
+def flag_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str, flag: str,
+              max_inline: int = MAX_INLINE_KEYS) -> DataFrame:
+    """``df`` with a boolean column ``flag``: whether ``column`` is one of the key
+    values (NULL matching NULL).  Small key sets become an IN expression; larger
+    ones a null-safe left join against the distinct keys."""
+    probe = keys.select(F.col(key_column).alias("__key")).distinct().limit(max_inline + 1).collect()
+    if len(probe) <= max_inline:
+        values = [row["__key"] for row in probe]
+        present = [v for v in values if v is not None]
+        condition = F.col(column).isin(present) if present else F.lit(False)
+        if len(present) < len(values):
+            condition = condition | F.col(column).isNull()
+        return df.withColumn(flag, F.coalesce(condition, F.lit(False)))
+    key_set = keys.select(F.col(key_column).alias("__key")).distinct().withColumn("__hit", F.lit(True))
+    joined = df.join(key_set, df[column].eqNullSafe(key_set["__key"]), "left")
+    return joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__key", "__hit")
