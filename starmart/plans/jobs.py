@@ -7,11 +7,16 @@ can run any of them the same way; parameters take the defaults below.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schema as S
 from starmart.operators import approx, constraints, explore, inventory, prepare, quality, reports
+from starmart.plans import loading, publishing
 from starmart.sources import read_star
+from starmart.sources.warehouse import Warehouse
 
 # Default parameters of the jobs.
 CALENDAR_DAY = "2025-01-01"
@@ -264,3 +269,64 @@ def inject_nulls(spark: SparkSession, folder: str) -> DataFrame:
 def plant_and_detect(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     return prepare.plant_and_detect(star.fact_orders, star.dim_products, star.dim_customers)
+
+
+# Jobs that store tables.  Each input folder gets its own warehouse below the
+# session's shared folder, so runs over different inputs never mix.
+AUDIT_DATE = "2025-12-31"
+MERGE_START, MERGE_END = "2024-07-01", "2024-12-31"
+
+
+def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return Warehouse.in_shared_folder(spark, f"warehouse-{tag}")
+
+
+def load_star(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.load_star(warehouse_for(spark, folder), read_star(spark, folder))
+
+
+def load_star_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    run_id = f"quarantine-{uuid.uuid4().hex}"
+    return loading.load_star_quarantine(warehouse_for(spark, folder), read_star(spark, folder), run_id)
+
+
+def refresh_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return publishing.refresh_sales_summary(warehouse_for(spark, folder), read_star(spark, folder),
+                                            SUMMARY_START, SUMMARY_END)
+
+
+def top_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.top_sales_by_region(refresh_sales_summary(spark, folder), 5)
+
+
+def merge_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse, star = warehouse_for(spark, folder), read_star(spark, folder)
+    publishing.refresh_sales_summary(warehouse, star, SUMMARY_START, SUMMARY_END)
+    return publishing.merge_sales_summary(warehouse, star, MERGE_START, MERGE_END)
+
+
+def publish_report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return publishing.publish_report_tables(warehouse_for(spark, folder), read_star(spark, folder))
+
+
+def register_views(spark: SparkSession, folder: str) -> DataFrame:
+    return publishing.register_views(read_star(spark, folder))
+
+
+def list_tables(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse, star = warehouse_for(spark, folder), read_star(spark, folder)
+    loading.create_star_schema(warehouse)
+    publishing.register_views(star)
+    publishing.refresh_sales_summary(warehouse, star, SUMMARY_START, SUMMARY_END)
+    return publishing.list_tables(warehouse)
+
+
+def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return publishing.data_quality_audit(warehouse_for(spark, folder), read_star(spark, folder),
+                                         AUDIT_DATE)
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return publishing.nightly_refresh(warehouse_for(spark, folder), read_star(spark, folder),
+                                      AUDIT_DATE, FULL_CALENDAR_START, FULL_CALENDAR_END)

@@ -39,13 +39,14 @@ def create_session(master: str | None = None, app_name: str = "starmart",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or, failing
+    that, the folder given to ``SparkContext.setCheckpointDir``).
 
     Stored tables, streaming checkpoints and lineage cuts all live below it, so
     they survive the loss of any executor.  The library never invents a local
-    folder: the setting must be present.
+    folder: one of the two settings must be present.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
