@@ -34,6 +34,16 @@ from starmart.session import shared_folder
 
 DEFAULT_DATABASE = "starmart"
 
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.StringType()),
+    T.StructField("table", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("schema", T.StringType()),
+    T.StructField("committed_at", T.StringType()),
+])
+
 
 def new_version() -> str:
     """A version id that sorts by creation time."""
@@ -47,6 +57,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._latest: dict[str, dict] | None = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     @classmethod
@@ -58,17 +69,27 @@ class Warehouse:
     def _commit_folder(self, name: str) -> str:
         return f"{self.root}/commits/{name}"
 
+    def _commit_log(self) -> dict[str, dict]:
+        """The latest commit of every table, read once per store object and then
+        kept current by this object's own writes."""
+        if self._latest is None:
+            try:
+                commits = (self.spark.read.option("recursiveFileLookup", "true")
+                           .schema(COMMIT_SCHEMA).json(f"{self.root}/commits"))
+                rows = (commits.groupBy("table")
+                        .agg(F.max(F.struct(*COMMIT_SCHEMA.fieldNames())).alias("c")).collect())
+                self._latest = {row["table"]: row["c"].asDict() for row in rows}
+            except AnalysisException:
+                self._latest = {}
+        return self._latest
+
+    def refresh(self) -> None:
+        """Forget the cached commit log, e.g. after another job wrote tables."""
+        self._latest = None
+
     def latest_commit(self, name: str) -> dict | None:
         """The commit record of the current version of ``name``, if any."""
-        try:
-            commits = (self.spark.read.option("recursiveFileLookup", "true")
-                       .schema("table string, version string, path string, rows long, "
-                               "run_id string, schema string, committed_at string")
-                       .json(self._commit_folder(name)))
-            latest = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        except AnalysisException:
-            return None
-        return latest[0].asDict() if latest else None
+        return self._commit_log().get(name)
 
     def exists(self, name: str) -> bool:
         return self.latest_commit(name) is not None
@@ -103,6 +124,7 @@ class Warehouse:
         }
         (self.spark.createDataFrame([json.dumps(record)], T.StringType()).coalesce(1)
          .write.text(f"{self._commit_folder(name)}/{version}"))
+        self._commit_log()[name] = record
         self.register(name, path, df.schema)
         return stored
 
@@ -123,15 +145,8 @@ class Warehouse:
 
     def attach(self) -> list[str]:
         """Register the current version of every stored table, e.g. in a new session."""
-        try:
-            commits = (self.spark.read.option("recursiveFileLookup", "true")
-                       .schema("table string, version string, path string, schema string")
-                       .json(f"{self.root}/commits"))
-        except AnalysisException:
-            return []
-        latest = (commits.groupBy("table")
-                  .agg(F.max(F.struct("version", "path", "schema")).alias("c")).collect())
-        for row in latest:
-            self.register(row["table"], row["c"]["path"],
-                          T.StructType.fromJson(json.loads(row["c"]["schema"])))
-        return sorted(row["table"] for row in latest)
+        self.refresh()
+        latest = self._commit_log()
+        for name, commit in latest.items():
+            self.register(name, commit["path"], T.StructType.fromJson(json.loads(commit["schema"])))
+        return sorted(latest)
