@@ -29,7 +29,14 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart import schema as S
 from starmart.functions import decimal_quotient, priced
 from starmart.operators import quality
-from starmart.operators.reports import AVERAGE_ORDER_VALUE, REVENUE, low_stock_alerts, with_calendar, with_store
+from starmart.operators.reports import (
+    AVERAGE_ORDER_VALUE,
+    REVENUE,
+    low_stock_alerts,
+    name_region_month_groups,
+    region_month_ids,
+    with_region_month_ids,
+)
 from starmart.sources.warehouse import Warehouse
 
 
@@ -66,35 +73,46 @@ def duplicate_groups(orders: DataFrame) -> DataFrame:
     return quality.duplicate_orders(orders)
 
 
+REGION_IDS = ("store_group", "month_group")
+
+
 def region_totals(orders: DataFrame, stores: DataFrame, dates: DataFrame) -> DataFrame:
-    """Running revenue, units and distinct order ids per report group.
+    """Running revenue, units and distinct order ids per report group, keyed by
+    compact store-group and month-group ids.
 
     Revenue and units add up every row; the order count adds one per first
     sighting of a (group, order id) pair, found by a deduplicating branch of
-    the same stream, so an order id repeated in a later file counts once."""
+    the same stream, so an order id repeated in a later file counts once.  The
+    deduplication state holds three numbers per pair."""
+    store_groups, month_groups = region_month_ids(stores, dates)
     lines = priced(orders).select("order_id", "order_date", "store_id", "quantity", "total_amount")
-    lines = with_store(lines, stores, "region", "channel", "brand")
-    lines = with_calendar(lines, dates, "order_date", "year", "month_name")
-    every_row = lines.select(*S.REGION_GROUP, "total_amount",
+    lines = with_region_month_ids(lines, store_groups, month_groups)
+    every_row = lines.select(*REGION_IDS, "total_amount",
                              F.col("quantity").cast(T.LongType()).alias("quantity"),
                              F.lit(0).cast(T.LongType()).alias("first_sightings"))
-    firsts = lines.dropDuplicates([*S.REGION_GROUP, "order_id"]).select(
-        *S.REGION_GROUP, F.lit(None).cast(S.MONEY).alias("total_amount"),
+    firsts = lines.dropDuplicates([*REGION_IDS, "order_id"]).select(
+        *REGION_IDS, F.lit(None).cast(S.MONEY).alias("total_amount"),
         F.lit(None).cast(T.LongType()).alias("quantity"),
         F.lit(1).cast(T.LongType()).alias("first_sightings"))
-    return every_row.unionByName(firsts).groupBy(*S.REGION_GROUP).agg(
+    return every_row.unionByName(firsts).groupBy(*REGION_IDS).agg(
         F.sum("first_sightings").alias("order_count"),
         F.sum("total_amount").cast(REVENUE).alias("total_revenue"),
         F.sum("quantity").alias("units_sold"))
 
 
-def finish_region_report(totals: DataFrame) -> DataFrame:
-    """The sales-by-region columns from the running totals."""
-    return totals.select(
-        "order_count", "total_revenue", "units_sold",
-        decimal_quotient(F.col("total_revenue"), F.col("order_count"), 6, AVERAGE_ORDER_VALUE)
-        .alias("average_order_value"),
-        *S.REGION_GROUP)
+def region_report_finisher(stores: DataFrame, dates: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function turning running totals into the sales-by-region columns."""
+    store_groups, month_groups = region_month_ids(stores, dates)
+
+    def finish(totals: DataFrame) -> DataFrame:
+        named = name_region_month_groups(totals, store_groups, month_groups)
+        return named.select(
+            "order_count", "total_revenue", "units_sold",
+            decimal_quotient(F.col("total_revenue"), F.col("order_count"), 6, AVERAGE_ORDER_VALUE)
+            .alias("average_order_value"),
+            *S.REGION_GROUP)
+
+    return finish
 
 
 ISSUE_KEY = ("check_name", *S.DUPLICATE_KEY)

@@ -54,8 +54,22 @@ def test_scan_reads_only_needed_columns(spark, tiny):
 
 def test_bounded_dimensions_are_broadcast(spark, tiny):
     text = plan(jobs.sales_by_region(spark, tiny))
-    assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", text, re.MULTILINE)) == 2
-    assert "SortMergeJoin" not in text
+    assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", text, re.MULTILINE)) >= 2
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+
+
+def test_distinct_order_shuffle_carries_ids_not_names(spark, tiny):
+    text = plan(jobs.sales_by_region(spark, tiny))
+    partitioning = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    assert partitioning
+    for line in partitioning:
+        for name in ("region", "channel", "brand", "month_name"):
+            assert f"hashpartitioning({name}" not in line and f", {name}#" not in line
+
+
+def test_low_stock_scan_is_bounded_by_the_highest_reorder_level(spark, tiny):
+    text = plan(jobs.low_stock_alerts(spark, tiny))
+    assert "LessThan(quantity_on_hand,ScalarSubquery" in text
 
 
 def test_top_k_is_not_a_full_sort(spark, tiny):

@@ -55,7 +55,7 @@ def test_region_report_counts_repeated_orders_once(spark, tiny):
     star = read_star(spark, tiny)
     _, warehouse = _run(spark, star.fact_orders, "fact_orders", lambda s, root, w: streams.maintain_table(
         streams.region_totals(s, star.dim_stores, star.dim_dates), w, "sales_by_region", f"{root}/cp",
-        streams.finish_region_report))
+        streams.region_report_finisher(star.dim_stores, star.dim_dates)))
     assert _rows(warehouse.read("sales_by_region")) == _rows(
         reports.sales_by_region(star.fact_orders, star.dim_stores, star.dim_dates))
 
