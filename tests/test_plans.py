@@ -60,8 +60,9 @@ def test_bounded_dimensions_are_broadcast(spark, tiny):
 
 def test_distinct_order_shuffle_carries_ids_not_names(spark, tiny):
     text = plan(jobs.sales_by_region(spark, tiny))
-    partitioning = [line for line in text.splitlines() if "hashpartitioning(" in line]
-    assert partitioning
+    partitioning = [line for line in text.splitlines()
+                    if "hashpartitioning(" in line and "order_id" in line]
+    assert partitioning and all("store_group" in line for line in partitioning)
     for line in partitioning:
         for name in ("region", "channel", "brand", "month_name"):
             assert f"hashpartitioning({name}" not in line and f", {name}#" not in line
