@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from starmart import schema as S
 from starmart.functions.keys import flag_keys
+from starmart.plans.concurrency import run_concurrently
 from starmart.sources import Star, conform
 from starmart.sources.warehouse import Warehouse
 
@@ -124,19 +125,18 @@ def load_star(warehouse: Warehouse, raw: Star, run_id: str | None = None) -> Dat
     violating_rows, rows_loaded."""
     spark = warehouse.spark
     tables = {name: conform(df, name) for name, df in raw.tables().items()}
-    checks = {name: annotate(name, df, tables) for name, df in tables.items()}
-    counts = {}
-    for name, annotated in checks.items():
-        row = annotated.agg(F.count(F.lit(1)).alias("read"),
-                            F.count_if(F.size(REASONS) > 0).alias("bad")).first()
-        counts[name] = (row["read"], row["bad"])
+    def tally(name: str) -> tuple[int, int]:
+        row = annotate(name, tables[name], tables).agg(
+            F.count(F.lit(1)).alias("read"), F.count_if(F.size(REASONS) > 0).alias("bad")).first()
+        return row["read"], row["bad"]
+
+    counts = run_concurrently({name: (lambda n=name: tally(n)) for name in S.TABLES})
     clean = all(bad == 0 for _, bad in counts.values())
-    loaded = {}
-    for name in S.TABLES:
-        if clean:
-            loaded[name] = warehouse.write(name, tables[name], run_id).count()
-        else:
-            loaded[name] = 0
+    loaded = {name: 0 for name in S.TABLES}
+    if clean:
+        for stage in (S.DIMENSIONS, S.FACTS):
+            run_concurrently({name: (lambda n=name: warehouse.write(n, tables[n], run_id)) for name in stage})
+            loaded.update({name: warehouse.row_count(name) for name in stage})
     return spark.createDataFrame(
         [(name, counts[name][0], counts[name][1], loaded[name]) for name in S.TABLES],
         "table_name string, rows_read bigint, violating_rows bigint, rows_loaded bigint")
@@ -155,13 +155,21 @@ def load_star_quarantine(warehouse: Warehouse, raw: Star, run_id: str) -> DataFr
     tables = {name: conform(df, name) for name, df in raw.tables().items()}
     loaded: dict[str, DataFrame] = {}
     held: dict[str, DataFrame] = {}
-    for name in S.DIMENSIONS + S.FACTS:
-        # Both writes below read the checked rows; keep them instead of checking twice.
+
+    def check_and_load(name: str) -> tuple[DataFrame, DataFrame]:
+        # Both writes read the checked rows; keep them instead of checking twice.
         annotated = annotate(name, tables[name], loaded).persist(StorageLevel.MEMORY_AND_DISK)
-        held[name] = warehouse.write_once(f"quarantine_{name}", run_id,
-                                          lambda a=annotated, n=name: quarantine_rows(n, a))
-        loaded[name] = warehouse.write_once(name, run_id, lambda a=annotated: passing(a))
+        quarantined = warehouse.write_once(f"quarantine_{name}", run_id,
+                                           lambda: quarantine_rows(name, annotated))
+        kept = warehouse.write_once(name, run_id, lambda: passing(annotated))
         annotated.unpersist()
+        return quarantined, kept
+
+    # Dimensions first, together; then the facts, checked against the loaded dimensions.
+    for stage in (S.DIMENSIONS, S.FACTS):
+        done = run_concurrently({name: (lambda n=name: check_and_load(n)) for name in stage})
+        for name, (quarantined, kept) in done.items():
+            held[name], loaded[name] = quarantined, kept
 
     def all_quarantined() -> DataFrame:
         result = spark.createDataFrame([], QUARANTINE_SCHEMA)
@@ -169,13 +177,9 @@ def load_star_quarantine(warehouse: Warehouse, raw: Star, run_id: str) -> DataFr
             result = result.unionByName(held[name])
         return result
 
-    quarantine = warehouse.write_once("quarantine", run_id, all_quarantined)
-    per_table = quarantine.groupBy("source_table").count().collect()
-    quarantined = {row["source_table"]: row["count"] for row in per_table}
-    rows = []
-    for name in S.TABLES:
-        rows_loaded = loaded[name].count()
-        rows_held = quarantined.get(name, 0)
-        rows.append((name, tables[name].count(), rows_loaded, rows_held))
+    warehouse.write_once("quarantine", run_id, all_quarantined)
+    rows_read = run_concurrently({name: tables[name].count for name in S.TABLES})
+    rows = [(name, rows_read[name], warehouse.row_count(name), warehouse.row_count(f"quarantine_{name}"))
+            for name in S.TABLES]
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from starmart import schema as S
 from starmart.operators import quality, reports
+from starmart.plans.concurrency import run_concurrently
 from starmart.plans.loading import create_star_schema, load_star_quarantine
 from starmart.sources import Star
 from starmart.sources.warehouse import Warehouse
@@ -96,14 +97,20 @@ def merge_sales_summary(warehouse: Warehouse, star: Star, start: dt.date | str,
     return warehouse.write(SUMMARY, kept.unionByName(fresh).select(SUMMARY_SCHEMA.fieldNames()))
 
 
+def _store(warehouse: Warehouse, name: str, build: Callable[[], DataFrame],
+           run_id: str | None) -> Callable[[], DataFrame]:
+    if run_id:
+        return lambda: warehouse.write_once(name, run_id, build)
+    return lambda: warehouse.write(name, build())
+
+
 def publish_report_tables(warehouse: Warehouse, star: Star, run_id: str | None = None) -> DataFrame:
     """Store the four reports and five diagnostics as tables of the same name,
-    replacing earlier contents; count each table as read back."""
-    counts = []
-    for name, build in report_builders(star).items():
-        stored = (warehouse.write_once(name, run_id, build) if run_id
-                  else warehouse.write(name, build()))
-        counts.append((name, stored.count()))
+    replacing earlier contents; count each table as read back.  The nine
+    writes are independent and are submitted together."""
+    builders = report_builders(star)
+    run_concurrently({name: _store(warehouse, name, build, run_id) for name, build in builders.items()})
+    counts = [(name, warehouse.row_count(name)) for name in builders]
     return warehouse.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -132,11 +139,9 @@ def data_quality_audit(warehouse: Warehouse, star: Star, run_date: dt.date | str
     scorecard for ``run_date`` in the history, replacing that date's rows if
     the audit ran before.  Returns the history rows of ``run_date``."""
     spark = warehouse.spark
-    counts = []
-    for check, build in diagnostic_builders(star).items():
-        stored = (warehouse.write_once(check, run_id, build) if run_id
-                  else warehouse.write(check, build()))
-        counts.append((check, stored.count()))
+    builders = diagnostic_builders(star)
+    run_concurrently({check: _store(warehouse, check, build, run_id) for check, build in builders.items()})
+    counts = [(check, warehouse.row_count(check)) for check in builders]
     day = F.lit(run_date).cast("date")
     scorecard = spark.createDataFrame(counts, "check_name string, issue_count bigint").select(
         day.alias("run_date"), "check_name", "issue_count")
@@ -168,5 +173,5 @@ def nightly_refresh(warehouse: Warehouse, raw: Star, run_date: dt.date | str,
     data_quality_audit(warehouse, star, run_date, run_id)
     written = [*S.TABLES, "quarantine", SUMMARY, *report_builders(star), HISTORY]
     return warehouse.spark.createDataFrame(
-        [(name, warehouse.read(name).count()) for name in written],
+        [(name, warehouse.row_count(name)) for name in written],
         "table_name string, row_count bigint")

@@ -128,6 +128,13 @@ class Warehouse:
         self.register(name, path, df.schema)
         return stored
 
+    def row_count(self, name: str) -> int:
+        """Rows of the current version, as counted when it was committed."""
+        commit = self.latest_commit(name)
+        if commit is None:
+            raise LookupError(f"no stored table named {name!r} under {self.root}")
+        return commit["rows"]
+
     def write_once(self, name: str, run_id: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write ``build()`` unless run ``run_id`` already committed ``name``;
         either way return the table as that run left it."""
