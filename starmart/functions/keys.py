@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 MAX_INLINE_KEYS = 10_000
 
 
+def without_parent(df: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` matches no ``parents[parent_column]``; a
+    NULL never matches.
+
+    Meant for ``df`` already reduced to one row per key.  A left-anti join would
+    be pushed below that reduction by the optimizer and join every raw row; a
+    left join with a NULL test stays where it is written, so the join sees one
+    row per distinct key."""
+    marked = parents.select(F.col(parent_column).alias(column), F.lit(True).alias("__parent")).distinct()
+    return df.join(marked, column, "left").where(F.col("__parent").isNull()).drop("__parent")
+
+
 def rows_with_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str,
                    max_inline: int = MAX_INLINE_KEYS) -> DataFrame:
     """Rows of ``df`` whose ``column`` is one of the values of ``keys[key_column]``,

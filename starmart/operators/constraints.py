@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from starmart import schema as S
 from starmart.functions import key_text
+from starmart.functions.keys import without_parent
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -53,8 +54,7 @@ def foreign_key_violations(tables: Mapping[str, DataFrame],
     for child, column, parent, parent_column in links:
         counts = (tables[child].where(F.col(column).isNotNull())
                   .groupBy(column).agg(F.count(F.lit(1)).alias("row_count")))
-        parents = tables[parent].select(F.col(parent_column).alias(column))
-        missing = counts.join(parents, column, "left_anti")
+        missing = without_parent(counts, column, tables[parent], parent_column)
         parts.append(missing.select(
             F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
             key_text(F.col(column)).alias("key_value"), "row_count"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schema as S
-from starmart.functions.keys import flag_keys
+from starmart.functions.keys import flag_keys, without_parent
 from starmart.plans.concurrency import run_concurrently
 from starmart.sources import Star, conform
 from starmart.sources.warehouse import Warehouse
@@ -75,8 +75,8 @@ def annotate(name: str, df: DataFrame, parents: Mapping[str, DataFrame]) -> Data
     for child, column, parent, parent_column in S.FOREIGN_KEYS:
         if child != name:
             continue
-        missing = (df.where(F.col(column).isNotNull()).select(column).distinct()
-                   .join(parents[parent].select(F.col(parent_column).alias(column)), column, "left_anti"))
+        used = df.where(F.col(column).isNotNull()).select(column).distinct()
+        missing = without_parent(used, column, parents[parent], parent_column)
         flag = f"__missing_{column}"
         flagged = flag_keys(flagged, column, missing, column, flag)
         _with_reason(reasons, F.col(column).isNotNull() & F.col(flag), f"foreign_key:{column}->{parent}")

@@ -88,6 +88,15 @@ def test_orphans_are_found_without_joining_the_order_table(spark, tiny):
     assert "product_id" in text and ("In(" in text or "INSET" in text.upper())
 
 
+@pytest.mark.parametrize("name", ["orphan_key_profile", "foreign_key_violations"])
+def test_key_checks_aggregate_before_joining_the_parent(spark, tiny, name):
+    tree = plan(getattr(jobs, name)(spark, tiny)).split("\n\n")[0].splitlines()
+    first_scan = next(i for i, line in enumerate(tree) if "Scan parquet" in line)
+    nearest = next(t for t in reversed(tree[:first_scan]) if "Join" in t or "Aggregate" in t)
+    assert "Aggregate" in nearest
+    assert "LeftAnti" not in "\n".join(tree)
+
+
 def test_latest_count_needs_no_window_sort(spark, tiny):
     text = plan(jobs.current_stock_position(spark, tiny))
     assert "Window" not in text
