@@ -133,3 +133,37 @@ TYPE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     f"'{column}' AS column_name, CAST({column} AS VARCHAR) AS value "
     f"FROM {table} WHERE length({column}) > {width}"
     for (table, column), width in S.TEXT_WIDTHS.items())
+
+
+# The calendar attributes and the rule each follows from the day itself.
+CALENDAR_RULES = {
+    "year": lambda day: F.year(day),
+    "quarter": lambda day: F.quarter(day),
+    "month": lambda day: F.month(day),
+    "month_name": lambda day: F.date_format(day, "MMMM"),
+    "day_of_week": lambda day: F.date_format(day, "EEEE"),
+}
+
+
+def calendar_violations(dates: DataFrame) -> DataFrame:
+    """Calendar cells that disagree with their own day: year, calendar quarter,
+    month, full English month name and weekday name, as (date_id, column_name,
+    stored_value, expected_value).  One pass, one row per wrong cell."""
+    day = F.col("date_id")
+    cells = [F.when(~F.col(column).cast(T.StringType()).eqNullSafe(rule(day).cast(T.StringType())),
+                    F.struct(F.lit(column).alias("column_name"),
+                             F.col(column).cast(T.StringType()).alias("stored_value"),
+                             rule(day).cast(T.StringType()).alias("expected_value")))
+             for column, rule in CALENDAR_RULES.items()]
+    wrong = F.filter(F.array(*cells), lambda cell: cell.isNotNull())
+    return dates.select("date_id", F.explode(wrong).alias("cell")).select(
+        "date_id", "cell.column_name", "cell.stored_value", "cell.expected_value")
+
+
+CALENDAR_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT date_id, '{column}' AS column_name, CAST({column} AS VARCHAR) AS stored_value, "
+    f"CAST({expected} AS VARCHAR) AS expected_value FROM dim_dates "
+    f"WHERE CAST({column} AS VARCHAR) IS DISTINCT FROM CAST({expected} AS VARCHAR)"
+    for column, expected in (("year", "year(date_id)"), ("quarter", "quarter(date_id)"),
+                             ("month", "month(date_id)"), ("month_name", "monthname(date_id)"),
+                             ("day_of_week", "dayname(date_id)")))

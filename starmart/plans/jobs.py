@@ -330,3 +330,20 @@ def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.nightly_refresh(warehouse_for(spark, folder), read_star(spark, folder),
                                       AUDIT_DATE, FULL_CALENDAR_START, FULL_CALENDAR_END)
+
+
+def region_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.region_spelling_variants(read_star(spark, folder).tables())
+
+
+def customer_record_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_record_conflicts(read_star(spark, folder).dim_customers)
+
+
+def calendar_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return constraints.calendar_violations(read_star(spark, folder).dim_dates)
+
+
+def channel_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return reports.channel_mix_by_region(star.fact_orders, star.dim_stores)

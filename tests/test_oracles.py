@@ -73,6 +73,10 @@ CASES = {
     "build_store_dimension": (jobs.build_store_dimension, prepare.BUILD_STORE_DIMENSION_SQL),
     "derive_labels": (jobs.derive_labels, prepare.DERIVE_LABELS_SQL),
     "price_orders": (jobs.price_orders, prepare.PRICE_ORDERS_SQL),
+    "region_spelling_variants": (jobs.region_spelling_variants, quality.REGION_SPELLING_VARIANTS_SQL),
+    "customer_record_conflicts": (jobs.customer_record_conflicts, quality.CUSTOMER_RECORD_CONFLICTS_SQL),
+    "calendar_violations": (jobs.calendar_violations, constraints.CALENDAR_VIOLATIONS_SQL),
+    "channel_mix_by_region": (jobs.channel_mix_by_region, reports.CHANNEL_MIX_BY_REGION_SQL),
 }
 
 
@@ -84,7 +88,9 @@ def test_matches_duckdb(spark, small, name):
 
 @pytest.mark.parametrize("name", ["sales_by_region", "sales_by_category", "customer_account_health",
                                   "orphaned_products", "duplicate_orders", "primary_key_violations",
-                                  "current_stock_position", "quality_by_month", "price_orders"])
+                                  "current_stock_position", "quality_by_month", "price_orders",
+                                  "region_spelling_variants", "customer_record_conflicts",
+                                  "channel_mix_by_region"])
 def test_matches_duckdb_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     if not os.path.isdir(odd):
