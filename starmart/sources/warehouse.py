@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -58,6 +59,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self._latest: dict[str, dict] | None = None
+        self._lock = threading.RLock()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     @classmethod
@@ -71,21 +73,24 @@ class Warehouse:
 
     def _commit_log(self) -> dict[str, dict]:
         """The latest commit of every table, read once per store object and then
-        kept current by this object's own writes."""
-        if self._latest is None:
-            try:
-                commits = (self.spark.read.option("recursiveFileLookup", "true")
-                           .schema(COMMIT_SCHEMA).json(f"{self.root}/commits"))
-                rows = (commits.groupBy("table")
-                        .agg(F.max(F.struct(*COMMIT_SCHEMA.fieldNames())).alias("c")).collect())
-                self._latest = {row["table"]: row["c"].asDict() for row in rows}
-            except AnalysisException:
-                self._latest = {}
-        return self._latest
+        kept current by this object's own writes (which may come from several
+        threads, hence the lock)."""
+        with self._lock:
+            if self._latest is None:
+                try:
+                    commits = (self.spark.read.option("recursiveFileLookup", "true")
+                               .schema(COMMIT_SCHEMA).json(f"{self.root}/commits"))
+                    rows = (commits.groupBy("table")
+                            .agg(F.max(F.struct(*COMMIT_SCHEMA.fieldNames())).alias("c")).collect())
+                    self._latest = {row["table"]: row["c"].asDict() for row in rows}
+                except AnalysisException:
+                    self._latest = {}
+            return self._latest
 
     def refresh(self) -> None:
         """Forget the cached commit log, e.g. after another job wrote tables."""
-        self._latest = None
+        with self._lock:
+            self._latest = None
 
     def latest_commit(self, name: str) -> dict | None:
         """The commit record of the current version of ``name``, if any."""
@@ -124,7 +129,8 @@ class Warehouse:
         }
         (self.spark.createDataFrame([json.dumps(record)], T.StringType()).coalesce(1)
          .write.text(f"{self._commit_folder(name)}/{version}"))
-        self._commit_log()[name] = record
+        with self._lock:
+            self._commit_log()[name] = record
         self.register(name, path, df.schema)
         return stored
 

@@ -130,3 +130,14 @@ def test_views_and_listing(spark, tiny, warehouse):
         assert listing[view] == "view"
     assert spark.sql("SELECT COUNT(*) FROM vw_null_totals").first()[0] == \
         star.fact_orders.where(F.col("total_amount").isNull()).count()
+
+
+def test_concurrent_writes_on_a_fresh_store_are_all_visible(spark, warehouse):
+    from starmart.plans.concurrency import run_concurrently
+
+    names = [f"part_{i}" for i in range(8)]
+    run_concurrently({name: (lambda n=name: warehouse.write(n, spark.range(3))) for name in names},
+                     max_workers=8)
+    assert all(warehouse.row_count(name) == 3 for name in names)
+    reopened = Warehouse(spark, warehouse.root)
+    assert all(reopened.exists(name) for name in names)
