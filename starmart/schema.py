@@ -1,8 +1,8 @@
 """Declared star schema of the parts distributor: types, keys, widths and links.
 
-These declarations are the contract every loader and constraint check works
-against.  Raw files may carry other physical types; ``sources.read_star`` reads
-them with these schemas and the constraint checks report what does not fit.
+Every loader and constraint check works against these declarations.  Raw
+files may carry other physical types; ``sources.read_star`` reads them with
+these schemas and the constraint checks report what does not fit.
 """
 
 from __future__ import annotations

@@ -90,6 +90,8 @@ def test_restarted_load_equals_one_clean_run(spark, tiny):
     expected = _rows(loading.load_star_quarantine(clean_run, raw, "clean"))
     restarted = Warehouse(spark, f"{shared_folder(spark)}/tests/{uuid.uuid4().hex}")
     inventory = raw.fact_inventory
+    # A deliberately failing read, made up for the test: it stops the first
+    # attempt part-way through writing the stock counts.
     failing = F.when(F.col("inventory_id") % 97 == 96, F.raise_error(F.lit("stop"))).otherwise(
         F.col("quantity_on_hand"))
     broken = raw.with_tables(fact_inventory=inventory.withColumn("quantity_on_hand", failing.cast("int")))
