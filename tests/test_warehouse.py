@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import functions as F
 
 from starmart import schema as S
 from starmart.operators import reports
 from starmart.plans import loading, publishing
+from starmart.plans.concurrency import run_concurrently
+from starmart.session import shared_folder
 from starmart.sources import Star, read_star
 from starmart.sources.warehouse import Warehouse
 
@@ -83,8 +87,6 @@ def test_quarantine_load_splits_every_row(spark, tiny, warehouse):
 
 
 def test_restarted_load_equals_one_clean_run(spark, tiny):
-    from starmart.session import shared_folder
-    import uuid
     raw = read_star(spark, tiny)
     clean_run = Warehouse(spark, f"{shared_folder(spark)}/tests/{uuid.uuid4().hex}")
     expected = _rows(loading.load_star_quarantine(clean_run, raw, "clean"))
@@ -135,11 +137,43 @@ def test_views_and_listing(spark, tiny, warehouse):
 
 
 def test_concurrent_writes_on_a_fresh_store_are_all_visible(spark, warehouse):
-    from starmart.plans.concurrency import run_concurrently
-
     names = [f"part_{i}" for i in range(8)]
     run_concurrently({name: (lambda n=name: warehouse.write(n, spark.range(3))) for name in names},
                      max_workers=8)
     assert all(warehouse.row_count(name) == 3 for name in names)
     reopened = Warehouse(spark, warehouse.root)
     assert all(reopened.exists(name) for name in names)
+
+
+def test_published_tables_and_views_equal_their_queries(spark, tiny, warehouse):
+    star = read_star(spark, tiny)
+    counts = {r["table_name"]: r["row_count"]
+              for r in publishing.publish_report_tables(warehouse, star).collect()}
+    publishing.register_views(star)
+    builders = publishing.report_builders(star)
+    assert set(counts) == set(builders)
+    for name, build in builders.items():
+        expected = _rows(build())
+        assert counts[name] == len(expected)
+        assert _rows(warehouse.read(name)) == expected
+        assert _rows(spark.table(f"vw_{name}")) == expected
+
+
+def test_nightly_refresh_is_ordered_complete_and_repeatable(spark, tiny, warehouse):
+    raw = read_star(spark, tiny)
+    first = {r["table_name"]: r["row_count"] for r in publishing.nightly_refresh(
+        warehouse, raw, "2025-12-31", "2023-01-01", "2025-12-31").collect()}
+    assert len(first) == 18
+    loaded = Star(**{name: warehouse.read(name) for name in S.TABLES})
+    summary = reports.sales_summary(loaded.fact_orders, loaded.dim_stores, loaded.dim_dates,
+                                    "2023-01-01", "2025-12-31")
+    assert _rows(warehouse.read("sales_summary")) == _rows(summary)
+    assert _rows(warehouse.read("orphaned_products")) == _rows(
+        publishing.report_builders(loaded)["orphaned_products"]())
+    versions = {name: warehouse.latest_commit(name)["version"] for name in first}
+    again = Warehouse(spark, warehouse.root)
+    second = {r["table_name"]: r["row_count"] for r in publishing.nightly_refresh(
+        again, raw, "2025-12-31", "2023-01-01", "2025-12-31").collect()}
+    assert second == first
+    assert {name: again.latest_commit(name)["version"] for name in first} == versions
+    assert again.read("quality_history").count() == 5
