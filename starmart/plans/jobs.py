@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import schema as S
 from starmart.operators import approx, constraints, explore, inventory, prepare, quality, reports
 from starmart.plans import loading, publishing
-from starmart.sources import read_star
+from starmart.sources import read_star, read_table
 from starmart.sources.warehouse import Warehouse
 
 # Default parameters of the jobs.
@@ -347,3 +347,8 @@ def calendar_violations(spark: SparkSession, folder: str) -> DataFrame:
 def channel_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     return reports.channel_mix_by_region(star.fact_orders, star.dim_stores)
+
+
+def scan_table(spark: SparkSession, folder: str, name: str = "fact_orders") -> DataFrame:
+    """Every row and column of one star table, read with its declared schema."""
+    return read_table(spark, folder, name)

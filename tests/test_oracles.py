@@ -77,6 +77,7 @@ CASES = {
     "customer_record_conflicts": (jobs.customer_record_conflicts, quality.CUSTOMER_RECORD_CONFLICTS_SQL),
     "calendar_violations": (jobs.calendar_violations, constraints.CALENDAR_VIOLATIONS_SQL),
     "channel_mix_by_region": (jobs.channel_mix_by_region, reports.CHANNEL_MIX_BY_REGION_SQL),
+    "scan_table": (jobs.scan_table, "SELECT * FROM fact_orders"),
 }
 
 
