@@ -76,3 +76,24 @@ def latest_by(df: DataFrame, keys: Iterable[str], order: Iterable[str]) -> DataF
     best = F.max(F.struct(*[F.col(c) for c in order + others])).alias("__best")
     picked = df.groupBy(*keys).agg(best)
     return picked.select([F.col("__best")[c].alias(c) for c in df.columns])
+
+
+_ORDER_KEY = T.DecimalType(38, 0)
+
+
+def latest_by_date_and_id(df: DataFrame, keys: Iterable[str], date_column: str,
+                          id_column: str) -> DataFrame:
+    """One row per ``keys`` group, all columns kept: the row with the latest
+    ``date_column`` (a NULL date losing to any date), then the largest
+    ``id_column``, which must be unique.
+
+    The date and id are packed into one exact decimal, days since year one
+    above 2^64 ids, so every column is picked with ``max_by`` over fixed-width
+    buffers: a hash aggregation that combines inside each task before the
+    shuffle, with no per-task sort."""
+    keys = list(keys)
+    days = F.datediff(F.col(date_column), F.lit("0001-01-01").cast("date")) + 1
+    order = (F.coalesce(days, F.lit(0)).cast(_ORDER_KEY) * F.lit(str(2 ** 64)).cast(_ORDER_KEY)
+             + F.col(id_column).cast(_ORDER_KEY) + F.lit(str(2 ** 63)).cast(_ORDER_KEY))
+    picked = [F.max_by(c, "__order").alias(c) for c in df.columns if c not in keys]
+    return df.withColumn("__order", order).groupBy(*keys).agg(*picked).select(df.columns)

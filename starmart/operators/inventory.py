@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions import latest_by
+from starmart.functions.columns import latest_by_date_and_id
 from starmart.operators.reports import low_stock_alerts, with_store
 
 
@@ -15,7 +15,7 @@ def current_stock_position(inventory: DataFrame) -> DataFrame:
     """The latest count of every store and product pair (NULLs as their own
     values): the latest snapshot date wins, a NULL date losing to any date, then
     the largest inventory id.  All six columns of the chosen row."""
-    return latest_by(inventory, ["store_id", "product_id"], ["snapshot_date", "inventory_id"])
+    return latest_by_date_and_id(inventory, ["store_id", "product_id"], "snapshot_date", "inventory_id")
 
 
 CURRENT_STOCK_POSITION_SQL = """

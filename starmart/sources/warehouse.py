@@ -35,6 +35,10 @@ from starmart.session import shared_folder
 
 DEFAULT_DATABASE = "starmart"
 
+# Replacing a catalog entry is a drop followed by a create; writers in other
+# threads of this process must not interleave the two steps.
+_CATALOG_LOCK = threading.Lock()
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("table", T.StringType()),
@@ -153,8 +157,9 @@ class Warehouse:
         """Point the catalog entry ``<database>.<name>`` at a stored version.
         Dropping the entry of an external table leaves its files alone."""
         qualified = f"{self.database}.{name}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
+        with _CATALOG_LOCK:
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
 
     def attach(self) -> list[str]:
         """Register the current version of every stored table, e.g. in a new session."""

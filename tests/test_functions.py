@@ -9,6 +9,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from starmart.functions import decimal_quotient, latest_by, top_k, uniform_draw
+from starmart.functions.columns import latest_by_date_and_id
 from starmart.functions.keys import flag_keys, rows_with_keys, without_parent
 
 FACTS = [(1, 10), (2, 11), (3, None), (4, 12), (5, 10), (6, None)]
@@ -65,6 +66,10 @@ def test_latest_by_prefers_known_dates_then_larger_ids(spark):
     latest = {(r["store_id"], r["product_id"]): r["inventory_id"]
               for r in latest_by(counts, ["store_id", "product_id"], ["snapshot_date", "inventory_id"]).collect()}
     assert latest == {(7, 100): 3, (8, None): 6}
+    packed = latest_by_date_and_id(counts, ["store_id", "product_id"], "snapshot_date", "inventory_id")
+    assert sorted(map(tuple, packed.collect()), key=repr) == sorted(
+        map(tuple, latest_by(counts, ["store_id", "product_id"], ["snapshot_date", "inventory_id"]).collect()),
+        key=repr)
 
 
 def test_decimal_quotient_rounds_half_away_from_zero(spark):

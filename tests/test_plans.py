@@ -99,6 +99,6 @@ def test_key_checks_aggregate_before_joining_the_parent(spark, tiny, name):
 
 def test_latest_count_needs_no_window_sort(spark, tiny):
     text = plan(jobs.current_stock_position(spark, tiny))
-    assert "Window" not in text
-    # The greatest row per pair is combined inside each task before the shuffle.
-    assert len(re.findall(r"^\(\d+\) (Sort|Hash|ObjectHash)Aggregate", text, re.MULTILINE)) == 2
+    assert "Window" not in text and "Sort" not in text
+    # The latest row per pair is combined inside each task before the shuffle.
+    assert len(re.findall(r"^\(\d+\) HashAggregate", text, re.MULTILINE)) == 2
