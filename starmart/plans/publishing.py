@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,8 +42,9 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def report_builders(star: Star) -> dict[str, Callable[[], DataFrame]]:
-    """The four reports and five diagnostics, by the name they are published under."""
+def report_builders(star: Star, per_customer: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """The four reports and five diagnostics, by the name they are published under.
+    ``per_customer`` is an already computed ``orders_per_customer`` to share."""
     return {
         "sales_by_region": lambda: reports.sales_by_region(
             star.fact_orders, star.dim_stores, star.dim_dates),
@@ -51,18 +53,19 @@ def report_builders(star: Star) -> dict[str, Callable[[], DataFrame]]:
         "low_stock_alerts": lambda: reports.low_stock_alerts(
             star.fact_inventory, star.dim_products, star.dim_stores),
         "customer_account_health": lambda: reports.customer_account_health(
-            star.dim_customers, star.fact_orders),
-        **diagnostic_builders(star),
+            star.dim_customers, star.fact_orders, per_customer),
+        **diagnostic_builders(star, per_customer),
     }
 
 
-def diagnostic_builders(star: Star) -> dict[str, Callable[[], DataFrame]]:
+def diagnostic_builders(star: Star, per_customer: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
     return {
         "orphaned_products": lambda: quality.orphaned_products(star.fact_orders, star.dim_products),
         "duplicate_orders": lambda: quality.duplicate_orders(star.fact_orders),
         "missing_emails": lambda: quality.missing_emails(star.dim_customers),
         "null_totals": lambda: quality.null_totals(star.fact_orders),
-        "inactive_with_sales": lambda: quality.inactive_with_sales(star.dim_customers, star.fact_orders),
+        "inactive_with_sales": lambda: quality.inactive_with_sales(
+            star.dim_customers, star.fact_orders, per_customer),
     }
 
 
@@ -108,8 +111,12 @@ def publish_report_tables(warehouse: Warehouse, star: Star, run_id: str | None =
     """Store the four reports and five diagnostics as tables of the same name,
     replacing earlier contents; count each table as read back.  The nine
     writes are independent and are submitted together."""
-    builders = report_builders(star)
+    # Account health and inactive customers both start from orders summed per
+    # customer (one row per customer); compute that once for both.
+    per_customer = reports.orders_per_customer(star.fact_orders).persist(StorageLevel.MEMORY_AND_DISK)
+    builders = report_builders(star, per_customer)
     run_concurrently({name: _store(warehouse, name, build, run_id) for name, build in builders.items()})
+    per_customer.unpersist()
     counts = [(name, warehouse.row_count(name)) for name in builders]
     return warehouse.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
