@@ -1,0 +1,2 @@
+"""Runnable plans: loading into the warehouse, publishing for the dashboard,
+the nightly chain, and one job(spark, folder) function per query."""
