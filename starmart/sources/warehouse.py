@@ -89,6 +89,11 @@ class Warehouse:
                     self._latest = {row["table"]: row["c"].asDict() for row in rows}
                 except AnalysisException:
                     self._latest = {}
+                # Publish what earlier sessions stored, so SQL users of this
+                # session see every current table by name.
+                for name, commit in self._latest.items():
+                    self.register(name, commit["path"],
+                                  T.StructType.fromJson(json.loads(commit["schema"])))
             return self._latest
 
     def refresh(self) -> None:
@@ -162,9 +167,7 @@ class Warehouse:
             self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
 
     def attach(self) -> list[str]:
-        """Register the current version of every stored table, e.g. in a new session."""
+        """Re-read the commit log and register the current version of every
+        stored table, e.g. after another session wrote tables."""
         self.refresh()
-        latest = self._commit_log()
-        for name, commit in latest.items():
-            self.register(name, commit["path"], T.StructType.fromJson(json.loads(commit["schema"])))
-        return sorted(latest)
+        return sorted(self._commit_log())

@@ -177,3 +177,11 @@ def test_nightly_refresh_is_ordered_complete_and_repeatable(spark, tiny, warehou
     assert second == first
     assert {name: again.latest_commit(name)["version"] for name in first} == versions
     assert again.read("quality_history").count() == 5
+
+
+def test_a_reopened_store_publishes_its_tables_to_the_catalog(spark, warehouse):
+    warehouse.write("kept", spark.range(2))
+    spark.sql(f"DROP TABLE IF EXISTS {warehouse.database}.kept")
+    reopened = Warehouse(spark, warehouse.root)
+    assert reopened.exists("kept")
+    assert spark.table(f"{warehouse.database}.kept").count() == 2
