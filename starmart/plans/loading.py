@@ -38,6 +38,7 @@ def create_star_schema(warehouse: Warehouse) -> DataFrame:
     not exist yet); list their columns as (table_name, column_name, position,
     data_type)."""
     spark = warehouse.spark
+    warehouse.attach()
     for name, schema in S.TABLES.items():
         if not warehouse.exists(name):
             warehouse.write(name, spark.createDataFrame([], schema))

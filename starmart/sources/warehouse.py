@@ -89,11 +89,6 @@ class Warehouse:
                     self._latest = {row["table"]: row["c"].asDict() for row in rows}
                 except AnalysisException:
                     self._latest = {}
-                # Publish what earlier sessions stored, so SQL users of this
-                # session see every current table by name.
-                for name, commit in self._latest.items():
-                    self.register(name, commit["path"],
-                                  T.StructType.fromJson(json.loads(commit["schema"])))
             return self._latest
 
     def refresh(self) -> None:
@@ -168,6 +163,10 @@ class Warehouse:
 
     def attach(self) -> list[str]:
         """Re-read the commit log and register the current version of every
-        stored table, e.g. after another session wrote tables."""
+        stored table in this session's catalog, e.g. in a new session or after
+        another session wrote tables.  Writes register their own table."""
         self.refresh()
-        return sorted(self._commit_log())
+        latest = self._commit_log()
+        for name, commit in latest.items():
+            self.register(name, commit["path"], T.StructType.fromJson(json.loads(commit["schema"])))
+        return sorted(latest)

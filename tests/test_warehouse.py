@@ -183,5 +183,5 @@ def test_a_reopened_store_publishes_its_tables_to_the_catalog(spark, warehouse):
     warehouse.write("kept", spark.range(2))
     spark.sql(f"DROP TABLE IF EXISTS {warehouse.database}.kept")
     reopened = Warehouse(spark, warehouse.root)
-    assert reopened.exists("kept")
+    assert "kept" in reopened.attach()
     assert spark.table(f"{warehouse.database}.kept").count() == 2
