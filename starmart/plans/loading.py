@@ -54,7 +54,18 @@ def reload_table(warehouse: Warehouse, name: str, batch: DataFrame,
     """Replace a star table with ``batch``: columns matched by name, cast to the
     declared types, put in declared order; extra columns dropped.  Rows are not
     deduplicated, so reloading the same batch leaves the same table."""
-    return warehouse.write(name, conform(batch, name), run_id)
+    return warehouse.write(name, clustered(name, conform(batch, name)), run_id)
+
+
+# Facts are stored sorted by their date inside each file, so the row groups of
+# a file cover narrow date ranges and date filters skip most of them.
+CLUSTER_COLUMNS = {"fact_orders": "order_date", "fact_inventory": "snapshot_date"}
+
+
+def clustered(name: str, df: DataFrame) -> DataFrame:
+    """``df`` sorted by the table's date within each task (no shuffle)."""
+    column = CLUSTER_COLUMNS.get(name)
+    return df.sortWithinPartitions(column) if column else df
 
 
 def _with_reason(reasons: list[Column], failed: Column, label: str) -> None:
@@ -126,6 +137,7 @@ def load_star(warehouse: Warehouse, raw: Star, run_id: str | None = None) -> Dat
     violating_rows, rows_loaded."""
     spark = warehouse.spark
     tables = {name: conform(df, name) for name, df in raw.tables().items()}
+
     def tally(name: str) -> tuple[int, int]:
         row = annotate(name, tables[name], tables).agg(
             F.count(F.lit(1)).alias("read"), F.count_if(F.size(REASONS) > 0).alias("bad")).first()
@@ -136,7 +148,8 @@ def load_star(warehouse: Warehouse, raw: Star, run_id: str | None = None) -> Dat
     loaded = {name: 0 for name in S.TABLES}
     if clean:
         for stage in (S.DIMENSIONS, S.FACTS):
-            run_concurrently({name: (lambda n=name: warehouse.write(n, tables[n], run_id)) for name in stage})
+            run_concurrently({name: (lambda n=name: warehouse.write(n, clustered(n, tables[n]), run_id))
+                              for name in stage})
             loaded.update({name: warehouse.row_count(name) for name in stage})
     return spark.createDataFrame(
         [(name, counts[name][0], counts[name][1], loaded[name]) for name in S.TABLES],
@@ -162,7 +175,7 @@ def load_star_quarantine(warehouse: Warehouse, raw: Star, run_id: str) -> DataFr
         annotated = annotate(name, tables[name], loaded).persist(StorageLevel.MEMORY_AND_DISK)
         quarantined = warehouse.write_once(f"quarantine_{name}", run_id,
                                            lambda: quarantine_rows(name, annotated))
-        kept = warehouse.write_once(name, run_id, lambda: passing(annotated))
+        kept = warehouse.write_once(name, run_id, lambda: clustered(name, passing(annotated)))
         annotated.unpersist()
         return quarantined, kept
 
