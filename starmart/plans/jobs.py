@@ -352,3 +352,12 @@ def channel_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def scan_table(spark: SparkSession, folder: str, name: str = "fact_orders") -> DataFrame:
     """Every row and column of one star table, read with its declared schema."""
     return read_table(spark, folder, name)
+
+
+def price_deviations_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return quality.price_deviations_by_category(star.fact_orders, star.dim_products)
+
+
+def products_below_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.products_below_cost(read_star(spark, folder).dim_products)

@@ -78,6 +78,9 @@ CASES = {
     "calendar_violations": (jobs.calendar_violations, constraints.CALENDAR_VIOLATIONS_SQL),
     "channel_mix_by_region": (jobs.channel_mix_by_region, reports.CHANNEL_MIX_BY_REGION_SQL),
     "scan_table": (jobs.scan_table, "SELECT * FROM fact_orders"),
+    "price_deviations_by_category": (jobs.price_deviations_by_category,
+                                     quality.PRICE_DEVIATIONS_BY_CATEGORY_SQL),
+    "products_below_cost": (jobs.products_below_cost, quality.PRODUCTS_BELOW_COST_SQL),
 }
 
 
@@ -91,7 +94,7 @@ def test_matches_duckdb(spark, small, name):
                                   "orphaned_products", "duplicate_orders", "primary_key_violations",
                                   "current_stock_position", "quality_by_month", "price_orders",
                                   "region_spelling_variants", "customer_record_conflicts",
-                                  "channel_mix_by_region"])
+                                  "channel_mix_by_region", "price_deviations_by_category"])
 def test_matches_duckdb_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     if not os.path.isdir(odd):
