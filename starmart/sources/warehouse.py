@@ -131,7 +131,7 @@ class Warehouse:
             "run_id": run_id, "schema": df.schema.json(),
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         }
-        (self.spark.createDataFrame([json.dumps(record)], T.StringType()).coalesce(1)
+        (self.spark.range(1).select(F.lit(json.dumps(record)).alias("value"))
          .write.text(f"{self._commit_folder(name)}/{version}"))
         with self._lock:
             self._commit_log()[name] = record
