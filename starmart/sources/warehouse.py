@@ -62,7 +62,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self._latest: dict[str, dict] | None = None
+        self._latest: dict[str, dict | None] = {}
         self._lock = threading.RLock()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
@@ -75,30 +75,30 @@ class Warehouse:
     def _commit_folder(self, name: str) -> str:
         return f"{self.root}/commits/{name}"
 
-    def _commit_log(self) -> dict[str, dict]:
-        """The latest commit of every table, read once per store object and then
-        kept current by this object's own writes (which may come from several
-        threads, hence the lock)."""
-        with self._lock:
-            if self._latest is None:
-                try:
-                    commits = (self.spark.read.option("recursiveFileLookup", "true")
-                               .schema(COMMIT_SCHEMA).json(f"{self.root}/commits"))
-                    rows = (commits.groupBy("table")
-                            .agg(F.max(F.struct(*COMMIT_SCHEMA.fieldNames())).alias("c")).collect())
-                    self._latest = {row["table"]: row["c"].asDict() for row in rows}
-                except AnalysisException:
-                    self._latest = {}
-            return self._latest
+    def _read_commits(self, folder: str) -> dict[str, dict]:
+        """The latest commit per table among the commit records below ``folder``."""
+        try:
+            commits = (self.spark.read.option("recursiveFileLookup", "true")
+                       .schema(COMMIT_SCHEMA).json(folder))
+            rows = (commits.groupBy("table")
+                    .agg(F.max(F.struct(*COMMIT_SCHEMA.fieldNames())).alias("c")).collect())
+        except AnalysisException:
+            return {}
+        return {row["table"]: row["c"].asDict() for row in rows}
 
     def refresh(self) -> None:
-        """Forget the cached commit log, e.g. after another job wrote tables."""
+        """Forget the cached commits, e.g. after another job wrote tables."""
         with self._lock:
-            self._latest = None
+            self._latest = {}
 
     def latest_commit(self, name: str) -> dict | None:
-        """The commit record of the current version of ``name``, if any."""
-        return self._commit_log().get(name)
+        """The commit record of the current version of ``name``, if any.  Only
+        that table's commits are read, once per store object; later writes by
+        this object (from any thread, hence the lock) keep the cache current."""
+        with self._lock:
+            if name not in self._latest:
+                self._latest[name] = self._read_commits(self._commit_folder(name)).get(name)
+            return self._latest[name]
 
     def exists(self, name: str) -> bool:
         return self.latest_commit(name) is not None
@@ -134,7 +134,7 @@ class Warehouse:
         (self.spark.range(1).select(F.lit(json.dumps(record)).alias("value"))
          .write.text(f"{self._commit_folder(name)}/{version}"))
         with self._lock:
-            self._commit_log()[name] = record
+            self._latest[name] = record
         self.register(name, path, df.schema)
         return stored
 
@@ -165,8 +165,9 @@ class Warehouse:
         """Re-read the commit log and register the current version of every
         stored table in this session's catalog, e.g. in a new session or after
         another session wrote tables.  Writes register their own table."""
-        self.refresh()
-        latest = self._commit_log()
+        latest = self._read_commits(f"{self.root}/commits")
+        with self._lock:
+            self._latest = dict(latest)
         for name, commit in latest.items():
             self.register(name, commit["path"], T.StructType.fromJson(json.loads(commit["schema"])))
         return sorted(latest)
