@@ -185,3 +185,17 @@ def test_a_reopened_store_publishes_its_tables_to_the_catalog(spark, warehouse):
     reopened = Warehouse(spark, warehouse.root)
     assert "kept" in reopened.attach()
     assert spark.table(f"{warehouse.database}.kept").count() == 2
+
+
+def test_star_schema_lists_declared_columns_and_keeps_existing_tables(spark, tiny, warehouse):
+    inventory = read_star(spark, tiny).fact_inventory
+    loading.reload_table(warehouse, "fact_inventory", inventory)
+    before = warehouse.latest_commit("fact_inventory")["version"]
+    listing = loading.create_star_schema(warehouse).collect()
+    loading.create_star_schema(warehouse)
+    assert len(listing) == sum(len(schema.fields) for schema in S.TABLES.values())
+    assert [(r["column_name"], r["data_type"]) for r in listing if r["table_name"] == "fact_orders"][:2] == [
+        ("order_id", "bigint"), ("order_date", "date")]
+    assert warehouse.latest_commit("fact_inventory")["version"] == before
+    assert warehouse.read("dim_stores").count() == 0
+    assert warehouse.read("fact_inventory").count() == inventory.count()
