@@ -78,3 +78,35 @@ def test_low_stock_alerts_stream(spark, tiny):
         streams.stock_alerts(s, star.dim_products, star.dim_stores), f"{root}/out", f"{root}/cp"))
     assert _rows(spark.read.parquet(f"{root}/out")) == _rows(
         reports.low_stock_alerts(star.fact_inventory, star.dim_products, star.dim_stores))
+
+
+def test_a_stream_that_fails_mid_batch_resumes_without_loss_or_repeats(spark, tiny):
+    star = read_star(spark, tiny)
+    root = f"{shared_folder(spark)}/tests/stream-{uuid.uuid4().hex}"
+    landing = f"{root}/landing"
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    for part in _deliveries(star.fact_orders):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    finish = streams.region_report_finisher(star.dim_stores, star.dim_dates)
+    failures = {"left": 1}
+
+    def failing_once(result):
+        # A sink failure made up for the test: the second micro-batch fails once.
+        if warehouse.exists("sales_by_region") and failures["left"]:
+            failures["left"] -= 1
+            raise RuntimeError("sink unavailable")
+        return finish(result)
+
+    def start(finisher):
+        stream = streams.file_stream(spark, landing, "fact_orders", max_files_per_trigger=1)
+        totals = streams.region_totals(stream, star.dim_stores, star.dim_dates)
+        return streams.maintain_table(totals, warehouse, "sales_by_region", f"{root}/cp", finisher)
+
+    try:
+        start(failing_once).awaitTermination()
+    except Exception:
+        pass
+    assert failures["left"] == 0
+    start(finish).awaitTermination()
+    assert _rows(warehouse.read("sales_by_region")) == _rows(
+        reports.sales_by_region(star.fact_orders, star.dim_stores, star.dim_dates))
