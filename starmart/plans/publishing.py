@@ -78,15 +78,18 @@ def refresh_sales_summary(warehouse: Warehouse, star: Star, start: dt.date | str
     return warehouse.write(SUMMARY, summary, run_id)
 
 
-def merge_sales_summary(warehouse: Warehouse, star: Star, start: dt.date | str,
-                        end: dt.date | str) -> DataFrame:
+def merge_sales_summary(warehouse: Warehouse, star: Star, start: dt.date | str | None,
+                        end: dt.date | str | None) -> DataFrame:
     """Incremental refresh: recompute the (year, month name) groups that the
     calendar days from ``start`` to ``end`` touch and keep every other stored
     group with a known year.  Merging the same range twice gives the same table."""
     stored = warehouse.read_or_empty(SUMMARY, SUMMARY_SCHEMA)
     first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    # A reversed or NULL range touches no month (and refreshes nothing).
+    days = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).otherwise(
+        F.array().cast("array<date>"))
     touched = (warehouse.spark.range(1)
-               .select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).alias("day"))
+               .select(F.explode(days).alias("day"))
                .select(F.year("day").alias("year"), F.date_format("day", "MMMM").alias("month_name"))
                .distinct())
     fresh = reports.sales_summary(star.fact_orders, star.dim_stores, star.dim_dates, start, end)

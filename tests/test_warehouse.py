@@ -199,3 +199,11 @@ def test_star_schema_lists_declared_columns_and_keeps_existing_tables(spark, tin
     assert warehouse.latest_commit("fact_inventory")["version"] == before
     assert warehouse.read("dim_stores").count() == 0
     assert warehouse.read("fact_inventory").count() == inventory.count()
+
+
+def test_merging_a_reversed_range_keeps_the_stored_summary(spark, tiny, warehouse):
+    star = read_star(spark, tiny)
+    stored = publishing.refresh_sales_summary(warehouse, star, "2025-01-01", "2025-12-31")
+    expected = _rows(stored.where(F.col("year").isNotNull()))
+    assert _rows(publishing.merge_sales_summary(warehouse, star, "2025-06-30", "2025-06-01")) == expected
+    assert _rows(publishing.merge_sales_summary(warehouse, star, None, "2025-06-01")) == expected
