@@ -126,8 +126,11 @@ def weekly_snapshot_grid(stores: DataFrame, products: DataFrame, start: dt.date
     start + span, a sample of stores and a sample of products, each without
     replacement, and every store-product pair of the two samples."""
     first = F.lit(start).cast("date")
-    schedule = F.explode(F.sequence(first, F.date_add(first, span - 1),
-                                    F.make_dt_interval(F.lit(step)))).alias("snapshot_date")
+    if span <= 0 or step <= 0:
+        dates = F.array().cast("array<date>")
+    else:
+        dates = F.sequence(first, F.date_add(first, span - 1), F.make_dt_interval(F.lit(step)))
+    schedule = F.explode(dates).alias("snapshot_date")
     store_rows = stores.select("store_id").distinct().select("store_id", schedule)
     product_rows = products.select("product_id").distinct().select("product_id", schedule)
     chosen_stores = _first_per_date(store_rows, "store_id", n_stores, seed, "grid-store")

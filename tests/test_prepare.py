@@ -102,3 +102,8 @@ def test_plant_and_detect_laws(spark, small):
     assert report["duplicate_orders"]["planted"] == 15
     assert report["null_totals"]["planted"] == 0 and report["inactive_with_sales"]["planted"] == 0
     assert report["orphaned_products"]["planted"] > 0
+
+
+def test_weekly_grid_with_an_empty_span_plans_nothing(spark, tiny):
+    star = read_star(spark, tiny)
+    assert prepare.weekly_snapshot_grid(star.dim_stores, star.dim_products, "2025-01-06", span=0).count() == 0
