@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart import __version__
 from starmart import schema as S
 from starmart.operators import approx, constraints, explore, inventory, prepare, quality, reports
 from starmart.plans import loading, publishing
@@ -278,8 +279,11 @@ MERGE_START, MERGE_END = "2024-07-01", "2024-12-31"
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse the jobs keep for one input folder.  The library version is
+    part of its name, so restarts resume work of the same code and never pick
+    up tables written by another version."""
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return Warehouse.in_shared_folder(spark, f"warehouse-{tag}")
+    return Warehouse.in_shared_folder(spark, f"warehouse-{tag}-v{__version__}")
 
 
 def load_star(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,13 +167,15 @@ def data_quality_audit(warehouse: Warehouse, star: Star, run_date: dt.date | str
 
 
 def nightly_refresh(warehouse: Warehouse, raw: Star, run_date: dt.date | str,
-                    summary_start: dt.date | str, summary_end: dt.date | str) -> DataFrame:
+                    summary_start: dt.date | str, summary_end: dt.date | str,
+                    run_id: str | None = None) -> DataFrame:
     """Quarantining load, full summary refresh, report tables and quality audit,
-    in that order, all on the freshly loaded tables.  Every step commits under a
-    run id derived from ``run_date``: if a step fails the later ones do not run,
-    and running again skips finished steps.  One row per written table with its
+    in that order, all on the freshly loaded tables.  Every step commits under
+    ``run_id`` (by default one derived from ``run_date``): if a step fails the
+    later ones do not run, and running again with the same id skips finished
+    steps.  One row per written table with its
     row count as read back."""
-    run_id = f"nightly-{run_date}"
+    run_id = run_id or f"nightly-{run_date}"
     create_star_schema(warehouse)
     load_star_quarantine(warehouse, raw, run_id)
     star = Star(**{name: warehouse.read(name) for name in S.TABLES})
