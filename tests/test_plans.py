@@ -68,6 +68,18 @@ def test_distinct_order_shuffle_carries_ids_not_names(spark, tiny):
             assert f"hashpartitioning({name}" not in line and f", {name}#" not in line
 
 
+@pytest.mark.parametrize("name,group", [("sales_by_category", "category_group"),
+                                        ("sales_by_day_of_week", "weekday_group")])
+def test_other_sales_reports_shuffle_ids_too(spark, tiny, name, group):
+    text = plan(getattr(jobs, name)(spark, tiny))
+    partitioning = [line for line in text.splitlines()
+                    if "hashpartitioning(" in line and "order_id" in line]
+    assert partitioning and all(group in line for line in partitioning)
+    for line in partitioning:
+        for column in ("region", "category", "day_of_week"):
+            assert f"{column}#" not in line
+
+
 def test_low_stock_scan_is_bounded_by_the_highest_reorder_level(spark, tiny):
     text = plan(jobs.low_stock_alerts(spark, tiny))
     assert "LessThan(quantity_on_hand,ScalarSubquery" in text
