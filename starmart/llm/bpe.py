@@ -119,12 +119,19 @@ class TrieEncoder:
                    or not (c[0] < min(a_taken, rank) and c[0] <= b_taken)
                    for a, a_taken in self._edge(left, 1) for b, b_taken in self._edge(right, 0))
 
-    def _last_token(self, tokens: dict[str, int], word: str, end: int, last: list) -> int:
-        """The last token of ``word[:end]``, given those of all shorter prefixes."""
-        for start in range(max(0, end - self.longest), end):
+    def _last_token(self, tokens: dict[str, int], word: str, end: int, last: list) -> tuple[int, int]:
+        """The last token of ``word[:end]`` and where it starts, given those of all shorter
+        prefixes. Only one token fits, so the quickest order serves: short ones first."""
+        known = self.stable_pairs
+        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
             token = tokens.get(word[start:end])
-            if token is not None and (start == 0 or self.stable(last[start][0], token)):
-                return token, start
+            if token is not None:
+                if start == 0:
+                    return token, start
+                before = last[start][0]
+                fits = known.get((before, token))
+                if fits or fits is None and self.stable(before, token):
+                    return token, start
         raise ValueError(f"no token ends {word[:end]!r}")
 
     def encode_sorted(self, words: list[str]) -> Iterator[list[int]]:
@@ -185,7 +192,7 @@ def encode_texts(encoder: TrieEncoder, memo: WordMemo, texts: list[str]) -> Iter
     for text in texts:
         pieces = encoder.added_pattern.split(text) if encoder.added_pattern and "<|" in text else [text]
         split.append([(p, SPACES.split(p) if SEPARATORS.search(p) else p.split()) for p in pieces])
-    memo.learn(c for pieces in split for p, chunks in pieces if p not in encoder.added for c in chunks)
+    memo.learn(chunks for pieces in split for p, chunks in pieces if p not in encoder.added)
     for pieces in split:
         found = []
         for piece, chunks in pieces:

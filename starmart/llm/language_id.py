@@ -17,6 +17,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -36,10 +37,13 @@ PRIOR_COUNT = 0.05
 
 @dataclass
 class LanguageModel:
-    """Languages in order, and for each piece its probability in each of them."""
+    """Languages in order, the row of each piece in ``table``, and there its probability in
+    each language. The last row is for characters that no piece has."""
 
     languages: list[str]
-    pieces: dict[str, tuple[float, ...]]
+    index: dict[str, int]
+    table: np.ndarray
+    longest: int  # characters of the longest piece
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
@@ -59,45 +63,68 @@ def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
-def word_log_probabilities(words: list[str], pieces: dict[str, tuple[float, ...]],
-                           languages: int) -> Iterator[tuple[float, ...]]:
-    """Log probability of each word in each language. The words are in sorted order, so
-    the sums for a prefix shared with the word before are used again."""
-    longest = max(map(len, pieces), default=1)
-    sums: list[list[float]] = [[1.0] * languages]
-    before = ""
+def word_log_probabilities(words: list[str], model: LanguageModel) -> Iterator[tuple[float, ...]]:
+    """Log probability of each word in each language, by the forward algorithm.
+
+    The words are in sorted order, so each distinct beginning is one node that all words
+    with it share. First the pieces that end at each node are looked up; then the sums are
+    taken for all nodes of one length at a time."""
+    # For each length of a beginning: the node, the node where the piece starts, the piece.
+    ends: dict[int, tuple[list[int], list[int], list[int]]] = defaultdict(lambda: ([], [], []))
+    path, before, nodes, last_nodes = [0], "", 1, []
+    pieces, longest, unknown = model.index, model.longest, len(model.table) - 1
     for word in words:
         word = MARK + word
-        del sums[len(os.path.commonprefix((before, word))) + 1:]
-        for end in range(len(sums), len(word) + 1):
-            total = [0.0] * languages if word[end - 1] in pieces else [UNKNOWN_CHARACTER * s for s in sums[end - 1]]
+        del path[len(os.path.commonprefix((before, word))) + 1:]
+        for end in range(len(path), len(word) + 1):
+            to, start_nodes, found = ends[end]
+            if word[end - 1] not in pieces:
+                to.append(nodes)
+                start_nodes.append(path[end - 1])
+                found.append(unknown)
             for start in range(max(0, end - longest), end):
                 piece = pieces.get(word[start:end])
                 if piece is not None:
-                    total = [t + s * p for t, s, p in zip(total, sums[start], piece)]
-            sums.append(total)
-        yield tuple(map(math.log, sums[-1]))
+                    to.append(nodes)
+                    start_nodes.append(path[start])
+                    found.append(piece)
+            path.append(nodes)
+            nodes += 1
+        last_nodes.append(path[-1])
         before = word
+    sums = np.ones((nodes, len(model.languages)))
+    for length in sorted(ends):
+        to, start_nodes, found = map(np.array, ends[length])
+        first = np.flatnonzero(np.diff(to, prepend=-1))
+        sums[to[first]] = np.add.reduceat(sums[start_nodes] * model.table[found], first)
+    yield from map(tuple, np.log(sums[last_nodes]).tolist())
 
 
 def expected_pieces(word: str, pieces: dict[str, float], longest: int) -> Iterator[tuple[str, float]]:
     """How often each piece (of at most ``longest`` characters) occurs in the word, on
     average over its segmentations."""
     word = MARK + word
-    size = len(word)
-    spans = [(start, end, word[start:end]) for end in range(1, size + 1)
-             for start in range(max(0, end - longest), end) if word[start:end] in pieces or end == start + 1]
-    forward, backward = [1.0] + [0.0] * size, [0.0] * size + [1.0]
-    for start, end, piece in spans:
-        forward[end] += forward[start] * pieces.get(piece, UNKNOWN_CHARACTER)
-    for start, end, piece in sorted(spans, reverse=True):
-        backward[start] += backward[end] * pieces.get(piece, UNKNOWN_CHARACTER)
-    for start, end, piece in spans:
-        if piece in pieces:
-            yield piece, forward[start] * pieces[piece] * backward[end] / forward[size]
-
-
-def train_language_model(labelled: DataFrame, model_file: str, texts_per_language: int = 1000, rounds: int = 2,
+    forward, spans = [1.0], []
+    for end in range(1, len(word) + 1):
+        total = 0.0 if word[end - 1] in pieces else UNKNOWN_CHARACTER * forward[end - 1]
+        if total:
+            spans.append((end - 1, end, None, UNKNOWN_CHARACTER))
+        for start in range(max(0, end - longest), end):
+            piece = word[start:end]
+            share = pieces.get(piece)
+            if share is not None:
+                total += forward[start] * share
+                spans.append((start, end, piece, share))
+        forward.append(total)
+    backward = [0.0] * len(word) + [1 / forward[-1]]
+    for start, end, piece, share in reversed(spans):
+        share *= backward[end]
+        backward[start] += share
+        if piece:
+            yield piece, forward[start] * share
+
+
+def train_language_model(labelled: DataFrame, model_file: str, texts_per_language: int = 500, rounds: int = 2,
                          id_column: str = "doc_id", text_column: str = "text",
                          language_column: str = "lang") -> LanguageModel:
     """Fit piece probabilities on about ``texts_per_language`` whole texts of each language
@@ -148,7 +175,8 @@ def train_language_model(labelled: DataFrame, model_file: str, texts_per_languag
         for language, counts in seen.items():
             total = sum(counts.values()) + PRIOR_COUNT * len(vocabulary)
             models[language] = {piece: (counts.get(piece, 0.0) + PRIOR_COUNT) / total for piece in vocabulary}
-    return LanguageModel(languages, {p: tuple(models[x][p] for x in languages) for p in vocabulary})
+    table = np.array([[models[x][p] for x in languages] for p in vocabulary] + [[UNKNOWN_CHARACTER] * len(languages)])
+    return LanguageModel(languages, {piece: i for i, piece in enumerate(vocabulary)}, table, longest)
 
 
 def _records(rows: Iterable[tuple], names: tuple[str, ...], types: tuple[pa.DataType, ...]) -> pa.RecordBatch:
@@ -162,7 +190,7 @@ _MEMOS: dict[str, WordMemo] = {}
 def _memo(model: LanguageModel) -> WordMemo:
     if model.key not in _MEMOS:
         _MEMOS.clear()  # one model at a time
-        _MEMOS[model.key] = WordMemo(lambda words: word_log_probabilities(words, model.pieces, len(model.languages)))
+        _MEMOS[model.key] = WordMemo(lambda words: word_log_probabilities(words, model))
     return _MEMOS[model.key]
 
 
@@ -189,7 +217,7 @@ def predict_language(documents: DataFrame, model: LanguageModel, id_column: str
             found = []
             for _, texts in text_slices(batch.column(1).to_pylist()):
                 split = [words_of(text) if languages and has_letter(text) else [] for text in texts]
-                memo.learn(word for words in split for word in words)
+                memo.learn(split)
                 found += [most_likely([sum(c) for c in zip(*map(memo.__getitem__, words))], languages)
                           if words else (UNDETERMINED, 0.0) for words in split]
             yield pa.RecordBatch.from_arrays(

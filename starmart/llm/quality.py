@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import WordMemo, store, text_slices
+from starmart.llm.shared import MEMO_WORDS, store, text_slices
 
 # Words, and every other visible character by itself.
 TOKENS = re.compile(r"\w+|[^\w\s]")
@@ -28,21 +28,25 @@ REPEATED = np.uint64(1 << 63)  # stands for any token that follows itself
 PRIOR_COUNT = 1.0
 
 
-def token_hashes(tokens: list[str]) -> Iterator[int]:
-    for token in tokens:
-        yield zlib.crc32(token.encode())
+class TokenHashes(dict):
+    """Hashes of tokens, kept once they are known, up to ``MEMO_WORDS`` of them."""
 
+    def __missing__(self, token: str) -> int:
+        if len(self) >= MEMO_WORDS:
+            self.clear()
+        self[token] = found = zlib.crc32(token.encode())
+        return found
 
-_MEMO = WordMemo(token_hashes)
+
+_HASHES = TokenHashes()
 
 
 def ngram_buckets(texts: list[str]) -> Iterator[np.ndarray]:
     """The buckets of all single tokens and neighbouring pairs of each whole text. A token
     that follows itself is one event, whatever the token, so that runs of one word stand out."""
-    split = [TOKENS.findall(text.lower()) for text in texts]
-    _MEMO.learn(token for tokens in split for token in tokens)
-    for tokens in split:
-        single = np.fromiter(map(_MEMO.__getitem__, tokens), np.uint64, len(tokens))
+    for text in texts:
+        tokens = TOKENS.findall(text.lower())
+        single = np.fromiter(map(_HASHES.__getitem__, tokens), np.uint64, len(tokens))
         pairs = np.where(single[:-1] == single[1:], REPEATED, single[:-1] * MIX + single[1:] + np.uint64(1)) * MIX
         yield (np.concatenate([single * MIX, pairs]) >> np.uint64(32)) % np.uint64(BUCKETS)
 

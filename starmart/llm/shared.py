@@ -53,8 +53,9 @@ class WordMemo(dict):
         super().__init__()
         self.compute, self.limit = compute, limit
 
-    def learn(self, words: Iterable[str]) -> None:
-        distinct = set(words)
+    def learn(self, texts: Iterable[list[str]]) -> None:
+        """Make sure that the words of all these texts have values."""
+        distinct = set().union(*texts)
         fresh = distinct.difference(self)
         if len(self) + len(fresh) > self.limit:
             self.clear()

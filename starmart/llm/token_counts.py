@@ -109,7 +109,7 @@ def count_tokens(documents: DataFrame, model_file: str, limit: int, id_column: s
             counts = []
             for _, texts in text_slices(batch.column(1).to_pylist()):
                 split = [split_words(text) for text in texts]
-                memo.learn(word for words in split for word in words)
+                memo.learn(split)
                 counts += [sum(map(memo.__getitem__, words)) for words in split]
             tokens = pa.array(counts, pa.int64())
             yield pa.RecordBatch.from_arrays(
