@@ -109,7 +109,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = 1
                     .groupBy("id").agg(F.max("n_words").alias("n_words"), F.max("known").alias("known")), "word-counts")
 
     # Only candidates are read again, now with places.
-    candidates = store(texts.join(counted.where("known").select("id"), "id", "left_semi"), "candidates")
+    # Their ids are stored by themselves, so that Spark knows how few they are.
+    hit = store(counted.where("known").select("id"), "candidate-ids")
+    candidates = store(texts.join(hit, "id", "left_semi"), "candidates")
     offsets = candidates.select("id", F.explode(placed(loose_words_of(F.col("text")))).alias("print")) \
         .select("id", F.col("print.hash").alias("hash"), F.col("print.at").alias("at")) \
         .join(item_prints, "hash").select("id", "item_key", "item_size", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
