@@ -136,9 +136,12 @@ def train_language_model(labelled: DataFrame, model_file: str, texts_per_languag
     spark = labelled.sparkSession
     rows = labelled.select(labelled[id_column].alias("id"), labelled[text_column].alias("text"),
                            labelled[language_column].alias("language")).where("text is not null and language is not null")
-    share = rows.groupBy("language").agg(F.least(F.lit(1.0), texts_per_language / F.count("*")).alias("share"))
+    sizes = dict(rows.groupBy("language").count().collect())
     draw = F.pmod(F.xxhash64(F.lit("language sample"), "id"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.join(share, "language").where(draw < F.col("share")).select("language", "text")
+    chosen = F.lit(False)
+    for language, n in sorted(sizes.items()):
+        chosen |= (F.col("language") == language) & (draw < texts_per_language / n)
+    sample = rows.where(chosen).select("language", "text")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +155,7 @@ def train_language_model(labelled: DataFrame, model_file: str, texts_per_languag
                   .groupBy("language", "word").agg(F.sum("n").alias("n")), "language-words")
     vocabulary = read_vocabulary(model_file)
     longest = max(map(len, vocabulary))
-    languages = sorted(r[0] for r in words.select("language").distinct().collect())
+    languages = sorted(sizes)
     models = {language: dict.fromkeys(vocabulary, 1 / len(vocabulary)) for language in languages}
     for _ in range(rounds if languages else 0):
         sent = spark.sparkContext.broadcast(models)
