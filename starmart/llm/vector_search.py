@@ -128,14 +128,14 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
 
     candidates = store(prepared(vectors), "candidates")
     asked = prepared(queries)
-    total, edges = candidates.agg(F.count("*"), F.percentile_approx("norm", [i / 16 for i in range(1, 16)])).first()
+    edges = candidates.agg(F.percentile_approx("norm", [i / 16 for i in range(1, 16)])).first()[0]
     edges = sorted(set(edges or []))
     bucket = sum((F.when(F.col("norm") > edge, 1).otherwise(0) for edge in edges), F.lit(0))
     sizes = dict(candidates.groupBy(bucket.alias("bucket")).count().collect())
     # Blocks of each bucket, numbered on from those of the buckets before it.
-    blocks = {b: -(-n // CANDIDATES_PER_BLOCK) for b, n in sizes.items()}
+    blocks = {b: -(-n // CANDIDATES_PER_BLOCK) for b, n in sizes.items()} or {0: 1}
     first = {b: sum(n for other, n in blocks.items() if other < b) for b in blocks}
-    lookup = F.create_map(*(F.lit(x) for b in blocks for x in (b, first[b] * 1_000_000 + blocks[b]))) if blocks else F.create_map()
+    lookup = F.create_map(*(F.lit(x) for b in blocks for x in (b, first[b] * 1_000_000 + blocks[b])))
     place = F.get(F.array(lookup[bucket]), 0)
     spread = F.pmod(F.xxhash64("id"), place % 1_000_000)
     groups = max(1, -(-asked.count() // QUERIES_PER_BLOCK))
@@ -156,7 +156,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
 
     schema, zero = "id long, units array<long>, norm double", F.lit(0).cast("long")
     asked = asked.mapInPandas(first_scores, f"{schema}, floor double") \
-        .withColumn("block", F.explode(F.sequence(zero, F.lit(max(0, sum(blocks.values()) - 1)).cast("long")))) \
+        .withColumn("block", F.explode(F.sequence(zero, F.lit(sum(blocks.values()) - 1).cast("long")))) \
         .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups)))
     spread_out = candidates.withColumn("block", F.floor(place / 1_000_000) + spread) \
         .withColumn("part", F.explode(F.sequence(zero, F.lit(groups - 1).cast("long"))))
