@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.shared import store
+
 # Comments, elements whose content is not markup, tags, and other declarations. Whatever a
 # cut-off page leaves open runs to its end.
 MARKUP = re.compile(
@@ -177,7 +179,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     votes = rows.where("host != ''").select("host", "html").mapInArrow(vote, "host string, path string, votes long") \
         .groupBy("host", "path").agg(F.sum("votes").alias("votes"))
     outer_first = F.struct(F.col("votes"), -F.size(F.split("path", ">")), F.col("path"))
-    winners = votes.groupBy("host").agg(F.max_by("path", outer_first).alias("path"))
+    # Stored, so that Spark knows their size and moves whole pages only if it must.
+    winners = store(votes.groupBy("host").agg(F.max_by("path", outer_first).alias("path")), "host-paths")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
