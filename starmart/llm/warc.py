@@ -31,6 +31,7 @@ FILE_BYTES = 64 << 20
 LEAST_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 COMPRESSION = 3
+MOST_READERS = 10_000  # tasks that read archives; each may read many
 LINE_END = b"\r\n"
 
 
@@ -213,7 +214,9 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = False)
                         rows, held = [], 0
                 yield _batch(rows, types, names)
 
-    return files.repartition("file").mapInArrow(read, schema + ", url string, payload string" * with_payload)
+    # A number of partitions keeps Spark from merging them: the names are short, the files are not.
+    tasks = max(1, min(files.count(), MOST_READERS))
+    return files.repartition(tasks, "file").mapInArrow(read, schema + ", url string, payload string" * with_payload)
 
 
 def _batch(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
