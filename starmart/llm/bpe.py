@@ -23,7 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from starmart.llm.shared import WordMemo, text_slices
+from starmart.llm.shared import WordMemo, held, text_slices
 
 SCHEMA = "{id} long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 NEVER = 1 << 60
@@ -176,14 +176,9 @@ def lower_each(text: str) -> str:
     return text.replace("Σ", "σ").lower()
 
 
-_ENCODERS: dict[str, tuple[TrieEncoder, WordMemo]] = {}
-
-
-def _encoder(key: str, content: bytes) -> tuple[TrieEncoder, WordMemo]:
-    if key not in _ENCODERS:
-        encoder = TrieEncoder(json.loads(content))
-        _ENCODERS[key] = encoder, WordMemo(encoder.encode_chunks)
-    return _ENCODERS[key]
+def _encoder(content: bytes) -> tuple[TrieEncoder, WordMemo]:
+    encoder = TrieEncoder(json.loads(content))
+    return encoder, WordMemo(encoder.encode_chunks)
 
 
 def encode_texts(encoder: TrieEncoder, memo: WordMemo, texts: list[str]) -> Iterator[tuple[bytes, str]]:
@@ -214,10 +209,10 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, id_column: str =
     the executors, which need not have it."""
     with open(tokenizer_file, "rb") as f:
         content = f.read()
-    key, sent = hashlib.sha256(content).hexdigest(), documents.sparkSession.sparkContext.broadcast(content)
+    key, sent = f"encoder {hashlib.sha256(content).hexdigest()}", documents.sparkSession.sparkContext.broadcast(content)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, memo = _encoder(key, sent.value)
+        encoder, memo = held(key, lambda: _encoder(sent.value))
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []
             for _, texts in text_slices(batch.column(1).to_pylist()):

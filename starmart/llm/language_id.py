@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import WordMemo, store, text_slices
+from starmart.llm.shared import WordMemo, held, store, text_slices
 
 MARK = "▁"  # starts a word in the vocabulary
 # Runs of letters; a run of more than 40 counts as several words.
@@ -187,16 +187,6 @@ def _records(rows: Iterable[tuple], names: tuple[str, ...], types: tuple[pa.Data
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=list(names))
 
 
-_MEMOS: dict[str, WordMemo] = {}
-
-
-def _memo(model: LanguageModel) -> WordMemo:
-    if model.key not in _MEMOS:
-        _MEMOS.clear()  # one model at a time
-        _MEMOS[model.key] = WordMemo(lambda words: word_log_probabilities(words, model))
-    return _MEMOS[model.key]
-
-
 def most_likely(scores: list[float], languages: list[str]) -> tuple[str, float]:
     """The best-scored language (the first by name among equals) and its share of the
     probability of all."""
@@ -215,7 +205,9 @@ def predict_language(documents: DataFrame, model: LanguageModel, id_column: str
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, memo = sent.value.languages, _memo(sent.value)
+        model = sent.value
+        languages = model.languages
+        memo = held(model.key, lambda: WordMemo(lambda words: word_log_probabilities(words, model)))
         for batch in batches:
             found = []
             for _, texts in text_slices(batch.column(1).to_pylist()):

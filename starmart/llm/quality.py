@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import MEMO_WORDS, store, text_slices
+from starmart.llm.shared import MEMO_WORDS, held, store, text_slices
 
 # Words, and every other visible character by itself.
 TOKENS = re.compile(r"\w+|[^\w\s]")
@@ -38,15 +38,13 @@ class TokenHashes(dict):
         return found
 
 
-_HASHES = TokenHashes()
-
-
 def ngram_buckets(texts: list[str]) -> Iterator[np.ndarray]:
     """The buckets of all single tokens and neighbouring pairs of each whole text. A token
     that follows itself is one event, whatever the token, so that runs of one word stand out."""
+    hashes = held("token hashes", TokenHashes)
     for text in texts:
         tokens = TOKENS.findall(text.lower())
-        single = np.fromiter(map(_HASHES.__getitem__, tokens), np.uint64, len(tokens))
+        single = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
         pairs = np.where(single[:-1] == single[1:], REPEATED, single[:-1] * MIX + single[1:] + np.uint64(1)) * MIX
         yield (np.concatenate([single * MIX, pairs]) >> np.uint64(32)) % np.uint64(BUCKETS)
 

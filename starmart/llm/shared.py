@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.session import shared_folder
 
 # A task keeps the results of at most this many distinct words; then it starts afresh.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 400_000
 # Characters of text whose words are held as Python objects at one time.
 SLICE_CHARS = 1_000_000
 
@@ -62,3 +62,15 @@ class WordMemo(dict):
             fresh = distinct
         ordered = sorted(fresh)
         self.update(zip(ordered, self.compute(ordered)))
+
+
+_HELD: dict[str, object] = {}
+
+
+def held(key: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, kept in this worker for later tasks with the same key. Workers
+    outlive jobs, so anything kept under another key is let go first."""
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from starmart.llm.shared import WordMemo, text_slices
+from starmart.llm.shared import WordMemo, held, text_slices
 
 MARK = "▁"  # stands for a space, and starts a word
 RUNS = re.compile(" +[^ ]*")
@@ -81,14 +81,8 @@ def split_words(text: str) -> list[str]:
     return text.split(" ") if text else []
 
 
-_COUNTERS: dict[str, tuple[PieceCounter, WordMemo]] = {}
-
-
-def _counter(key: str, model: bytes) -> tuple[PieceCounter, WordMemo]:
-    if key not in _COUNTERS:
-        counter = PieceCounter(model)
-        _COUNTERS[key] = counter, WordMemo(counter.count_words)
-    return _COUNTERS[key]
+def _counts(model: bytes) -> WordMemo:
+    return WordMemo(PieceCounter(model).count_words)
 
 
 def count_tokens(documents: DataFrame, model_file: str, limit: int, id_column: str = "doc_id",
@@ -101,10 +95,10 @@ def count_tokens(documents: DataFrame, model_file: str, limit: int, id_column: s
     and sent to the executors."""
     with open(model_file, "rb") as f:
         model = f.read()
-    key, sent = hashlib.sha256(model).hexdigest(), documents.sparkSession.sparkContext.broadcast(model)
+    key, sent = f"counts {hashlib.sha256(model).hexdigest()}", documents.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, memo = _counter(key, sent.value)
+        memo = held(key, lambda: _counts(sent.value))
         for batch in batches:
             counts = []
             for _, texts in text_slices(batch.column(1).to_pylist()):
