@@ -1,13 +1,10 @@
-"""Restricting a large table to a key set whose size is only known at run time."""
+"""Marking rows of a large table by a set of keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Key sets up to this many values are inlined into the scan as an IN list.
-MAX_INLINE_KEYS = 10_000
-
 
 def without_parent(df: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` matches no ``parents[parent_column]``; a
@@ -21,41 +18,10 @@ def without_parent(df: DataFrame, column: str, parents: DataFrame, parent_column
     return df.join(marked, column, "left").where(F.col("__parent").isNull()).drop("__parent")
 
 
-def rows_with_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str,
-                   max_inline: int = MAX_INLINE_KEYS) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is one of the values of ``keys[key_column]``,
-    where a NULL key matches a NULL value.
-
-    The key set is checked first: when it holds at most ``max_inline`` values it
-    becomes an IN filter that reaches the Parquet scan, so the large table is
-    neither shuffled nor joined, whatever its skew.  A larger key set falls back
-    to a null-safe left-semi join, which adaptive execution plans as a broadcast
-    or a skew-split sort-merge join from measured sizes."""
-    probe = keys.select(F.col(key_column).alias("__key")).distinct().limit(max_inline + 1).collect()
-    if len(probe) <= max_inline:
-        values = [row["__key"] for row in probe]
-        present = [v for v in values if v is not None]
-        condition = F.col(column).isin(present) if present else F.lit(False)
-        if len(present) < len(values):
-            condition = condition | F.col(column).isNull()
-        return df.where(condition)
-    key_set = keys.select(F.col(key_column).alias("__key")).distinct()
-    return df.join(key_set, df[column].eqNullSafe(key_set["__key"]), "left_semi")
-
-
-def flag_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str, flag: str,
-              max_inline: int = MAX_INLINE_KEYS) -> DataFrame:
+def flag_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str, flag: str) -> DataFrame:
     """``df`` with a boolean column ``flag``: whether ``column`` is one of the key
-    values (NULL matching NULL).  Small key sets become an IN expression; larger
-    ones a null-safe left join against the distinct keys."""
-    probe = keys.select(F.col(key_column).alias("__key")).distinct().limit(max_inline + 1).collect()
-    if len(probe) <= max_inline:
-        values = [row["__key"] for row in probe]
-        present = [v for v in values if v is not None]
-        condition = F.col(column).isin(present) if present else F.lit(False)
-        if len(present) < len(values):
-            condition = condition | F.col(column).isNull()
-        return df.withColumn(flag, F.coalesce(condition, F.lit(False)))
+    values (NULL matching NULL).  The keys stay a lazy plan, so a later run sees
+    those of its own time; Spark sends few keys to every task and shuffles many."""
     key_set = keys.select(F.col(key_column).alias("__key")).distinct().withColumn("__hit", F.lit(True))
     joined = df.join(key_set, df[column].eqNullSafe(key_set["__key"]), "left")
     return joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__key", "__hit")

@@ -95,9 +95,3 @@ def low_stock_by_region_date(inventory: DataFrame, products: DataFrame,
         F.count(F.lit(1)).alias("alerts"),
         F.sum("shortfall").cast(T.LongType()).alias("total_shortfall"),
     )
-
-
-def low_stock_by_region_date_sql(alerts_sql: str) -> str:
-    return ("SELECT region, snapshot_date, COUNT(*) AS alerts, "
-            "CAST(SUM(shortfall) AS BIGINT) AS total_shortfall "
-            f"FROM ({alerts_sql}) AS alerts GROUP BY region, snapshot_date")

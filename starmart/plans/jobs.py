@@ -17,6 +17,7 @@ from starmart import schema as S
 from starmart.operators import approx, constraints, explore, inventory, prepare, quality, reports
 from starmart.plans import loading, publishing
 from starmart.sources import read_star, read_table
+from starmart.sources.star import table_path
 from starmart.sources.warehouse import Warehouse
 
 # Default parameters of the jobs.
@@ -154,7 +155,8 @@ def enum_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def type_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return constraints.type_violations(read_star(spark, folder).tables())
+    # Read with the types the files have: declared ones would hide, or fail on, what this checks.
+    return constraints.type_violations({name: spark.read.parquet(table_path(folder, name)) for name in S.TABLES})
 
 
 def calendar_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,9 +333,11 @@ def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
                                          AUDIT_DATE)
 
 
-def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return publishing.nightly_refresh(warehouse_for(spark, folder), read_star(spark, folder),
-                                      AUDIT_DATE, FULL_CALENDAR_START, FULL_CALENDAR_END)
+def nightly_refresh(spark: SparkSession, folder: str, run_date: str = AUDIT_DATE, start: str = FULL_CALENDAR_START,
+                    end: str = FULL_CALENDAR_END, run_id: str | None = None) -> DataFrame:
+    """Refresh everything from the current raw tables; give the ``run_id`` of a run that
+    stopped to go on with it."""
+    return publishing.nightly_refresh(warehouse_for(spark, folder), read_star(spark, folder), run_date, start, end, run_id)
 
 
 def region_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:

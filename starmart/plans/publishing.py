@@ -6,6 +6,7 @@ history, and the nightly chain that runs them in order.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -51,7 +52,7 @@ def report_builders(star: Star, per_customer: DataFrame | None = None) -> dict[s
         "sales_by_category": lambda: reports.sales_by_category(
             star.fact_orders, star.dim_products, star.dim_stores),
         "low_stock_alerts": lambda: reports.low_stock_alerts(
-            star.fact_inventory, star.dim_products, star.dim_stores),
+            star.fact_inventory, star.dim_products, star.dim_stores, ordered=False),
         "customer_account_health": lambda: reports.customer_account_health(
             star.dim_customers, star.fact_orders, per_customer),
         **diagnostic_builders(star, per_customer),
@@ -171,11 +172,11 @@ def nightly_refresh(warehouse: Warehouse, raw: Star, run_date: dt.date | str,
                     run_id: str | None = None) -> DataFrame:
     """Quarantining load, full summary refresh, report tables and quality audit,
     in that order, all on the freshly loaded tables.  Every step commits under
-    ``run_id`` (by default one derived from ``run_date``): if a step fails the
-    later ones do not run, and running again with the same id skips finished
-    steps.  One row per written table with its
+    ``run_id`` (by default a new one, so every run loads the tables anew): if a
+    step fails the later ones do not run, and running again with the same id skips
+    finished steps.  One row per written table with its
     row count as read back."""
-    run_id = run_id or f"nightly-{run_date}"
+    run_id = run_id or f"nightly-{run_date}-{uuid.uuid4().hex}"
     create_star_schema(warehouse)
     load_star_quarantine(warehouse, raw, run_id)
     star = Star(**{name: warehouse.read(name) for name in S.TABLES})

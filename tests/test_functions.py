@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import decimal_quotient, latest_by, top_k, uniform_draw
 from starmart.functions.columns import latest_by_date_and_id
-from starmart.functions.keys import flag_keys, rows_with_keys, without_parent
+from starmart.functions.keys import flag_keys, without_parent
 
 FACTS = [(1, 10), (2, 11), (3, None), (4, 12), (5, 10), (6, None)]
 
@@ -27,23 +27,10 @@ def _ids(df):
     return sorted(r["row_id"] for r in df.collect())
 
 
-def test_key_filter_inline_and_join_paths_agree(spark):
+def test_key_flags_follow_the_keys(spark):
     facts = _facts(spark)
-    for values in ([10, None], [12], [None], [], [10, 10, 11]):
-        keys = _keys(spark, values)
-        inline = rows_with_keys(facts, "key", keys, "key")
-        joined = rows_with_keys(facts, "key", keys, "key", max_inline=0)
-        assert _ids(inline) == _ids(joined)
-    assert _ids(rows_with_keys(facts, "key", _keys(spark, [10, None]), "key", max_inline=0)) == [1, 3, 5, 6]
-
-
-def test_key_flags_inline_and_join_paths_agree(spark):
-    facts = _facts(spark)
-    keys = _keys(spark, [11, None, 11])
-    inline = {r["row_id"]: r["hit"] for r in flag_keys(facts, "key", keys, "key", "hit").collect()}
-    joined = {r["row_id"]: r["hit"] for r in
-              flag_keys(facts, "key", keys, "key", "hit", max_inline=0).collect()}
-    assert inline == joined == {1: False, 2: True, 3: True, 4: False, 5: False, 6: True}
+    flags = {r["row_id"]: r["hit"] for r in flag_keys(facts, "key", _keys(spark, [11, None, 11]), "key", "hit").collect()}
+    assert flags == {row_id: key in (11, None) for row_id, key in FACTS}
 
 
 def test_without_parent_keeps_one_row_per_key_even_with_repeated_parents(spark):

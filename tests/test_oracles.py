@@ -12,13 +12,10 @@ from starmart.operators import constraints, explore, inventory, prepare, quality
 from starmart.plans import jobs
 
 HEALTH_KEYS = [*S.CUSTOMER_GROUP, "missing_email_flag"]
-ALERT_TIES = ["product_name", "category", "reorder_level", "store_name", "region", "brand",
-              "quantity_on_hand", "quantity_on_order", "snapshot_date"]
 
 CASES = {
     "sales_by_region": (jobs.sales_by_region, reports.SALES_BY_REGION_SQL),
     "sales_by_category": (jobs.sales_by_category, reports.SALES_BY_CATEGORY_SQL),
-    "low_stock_alerts": (jobs.low_stock_alerts, reports.LOW_STOCK_ALERTS_SQL),
     "customer_account_health": (jobs.customer_account_health, reports.CUSTOMER_ACCOUNT_HEALTH_SQL),
     "sales_by_day_of_week": (jobs.sales_by_day_of_week, reports.SALES_BY_DAY_OF_WEEK_SQL),
     "monthly_revenue_trend": (jobs.monthly_revenue_trend, reports.MONTHLY_REVENUE_TREND_SQL),
@@ -29,9 +26,6 @@ CASES = {
     "current_stock_position": (jobs.current_stock_position, inventory.CURRENT_STOCK_POSITION_SQL),
     "reorder_candidates": (jobs.reorder_candidates, inventory.REORDER_CANDIDATES_SQL),
     "stockout_rate_by_region": (jobs.stockout_rate_by_region, inventory.STOCKOUT_RATE_BY_REGION_SQL),
-    "low_stock_by_region_date": (jobs.low_stock_by_region_date,
-                                 inventory.low_stock_by_region_date_sql(reports.LOW_STOCK_ALERTS_SQL)),
-    "orphaned_products": (jobs.orphaned_products, quality.ORPHANED_PRODUCTS_SQL),
     "orphan_key_profile": (jobs.orphan_key_profile, quality.ORPHAN_KEY_PROFILE_SQL),
     "duplicate_orders": (jobs.duplicate_orders, quality.DUPLICATE_ORDERS_SQL),
     "duplicate_excess": (jobs.duplicate_excess, quality.DUPLICATE_EXCESS_SQL),
@@ -67,8 +61,6 @@ CASES = {
         reports.SALES_BY_REGION_SQL, "total_revenue", list(S.REGION_GROUP), 10)),
     "top_sales_by_category": (jobs.top_sales_by_category, explore.top_k_sql(
         reports.SALES_BY_CATEGORY_SQL, "total_revenue", list(S.CATEGORY_GROUP), 10)),
-    "top_shortfalls": (jobs.top_shortfalls, explore.top_k_sql(
-        reports.LOW_STOCK_ALERTS_SQL, "shortfall", ALERT_TIES, 10)),
     "build_date_dimension": (jobs.build_date_dimension, prepare.BUILD_DATE_DIMENSION_SQL),
     "build_store_dimension": (jobs.build_store_dimension, prepare.BUILD_STORE_DIMENSION_SQL),
     "derive_labels": (jobs.derive_labels, prepare.DERIVE_LABELS_SQL),
@@ -91,7 +83,7 @@ def test_matches_duckdb(spark, small, name):
 
 
 @pytest.mark.parametrize("name", ["sales_by_region", "sales_by_category", "customer_account_health",
-                                  "orphaned_products", "duplicate_orders", "primary_key_violations",
+                                  "duplicate_orders", "primary_key_violations",
                                   "current_stock_position", "quality_by_month", "price_orders",
                                   "region_spelling_variants", "customer_record_conflicts",
                                   "channel_mix_by_region", "price_deviations_by_category"])

@@ -68,8 +68,7 @@ def test_distinct_order_shuffle_carries_ids_not_names(spark, tiny):
             assert f"hashpartitioning({name}" not in line and f", {name}#" not in line
 
 
-@pytest.mark.parametrize("name,group", [("sales_by_category", "category_group"),
-                                        ("sales_by_day_of_week", "weekday_group")])
+@pytest.mark.parametrize("name,group", [("sales_by_day_of_week", "weekday_group")])
 def test_other_sales_reports_shuffle_ids_too(spark, tiny, name, group):
     text = plan(getattr(jobs, name)(spark, tiny))
     partitioning = [line for line in text.splitlines()
@@ -94,10 +93,10 @@ def test_sampling_limits_each_group_before_the_shuffle(spark, tiny):
     assert "WindowGroupLimit" in plan(jobs.weekly_snapshot_grid(spark, tiny))
 
 
-def test_orphans_are_found_without_joining_the_order_table(spark, tiny):
-    text = plan(jobs.orphaned_products(spark, tiny))
-    assert "Join" not in text
-    assert "product_id" in text and ("In(" in text or "INSET" in text.upper())
+@pytest.mark.parametrize("name", ["orphaned_products", "quality_by_month", "sales_by_category", "top_sales_by_category"])
+def test_orders_are_not_shuffled_by_product(spark, data_root, name):
+    text = plan(getattr(jobs, name)(spark, f"{data_root}/sf0.1"))
+    assert "hashpartitioning(product_id" not in text
 
 
 @pytest.mark.parametrize("name", ["orphan_key_profile", "foreign_key_violations"])

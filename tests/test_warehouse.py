@@ -162,7 +162,7 @@ def test_published_tables_and_views_equal_their_queries(spark, tiny, warehouse):
 def test_nightly_refresh_is_ordered_complete_and_repeatable(spark, tiny, warehouse):
     raw = read_star(spark, tiny)
     first = {r["table_name"]: r["row_count"] for r in publishing.nightly_refresh(
-        warehouse, raw, "2025-12-31", "2023-01-01", "2025-12-31").collect()}
+        warehouse, raw, "2025-12-31", "2023-01-01", "2025-12-31", "first").collect()}
     assert len(first) == 18
     loaded = Star(**{name: warehouse.read(name) for name in S.TABLES})
     summary = reports.sales_summary(loaded.fact_orders, loaded.dim_stores, loaded.dim_dates,
@@ -173,10 +173,14 @@ def test_nightly_refresh_is_ordered_complete_and_repeatable(spark, tiny, warehou
     versions = {name: warehouse.latest_commit(name)["version"] for name in first}
     again = Warehouse(spark, warehouse.root)
     second = {r["table_name"]: r["row_count"] for r in publishing.nightly_refresh(
-        again, raw, "2025-12-31", "2023-01-01", "2025-12-31").collect()}
+        again, raw, "2025-12-31", "2023-01-01", "2025-12-31", "first").collect()}
     assert second == first
     assert {name: again.latest_commit(name)["version"] for name in first} == versions
     assert again.read("quality_history").count() == 5
+    fewer = raw.with_tables(fact_orders=raw.fact_orders.where("order_id % 2 = 0"))
+    third = {r["table_name"]: r["row_count"] for r in publishing.nightly_refresh(
+        again, fewer, "2025-12-31", "2023-01-01", "2025-12-31").collect()}
+    assert 0 < third["fact_orders"] < 0.7 * first["fact_orders"]
 
 
 def test_a_reopened_store_publishes_its_tables_to_the_catalog(spark, warehouse):
