@@ -333,6 +333,10 @@ def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
                                          AUDIT_DATE)
 
 
+def reorder_requests(spark: SparkSession, folder: str, request_date: str = AUDIT_DATE, pack_size: int = 10) -> DataFrame:
+    return publishing.reorder_requests(warehouse_for(spark, folder), read_star(spark, folder), request_date, pack_size)
+
+
 def nightly_refresh(spark: SparkSession, folder: str, run_date: str = AUDIT_DATE, start: str = FULL_CALENDAR_START,
                     end: str = FULL_CALENDAR_END, run_id: str | None = None) -> DataFrame:
     """Refresh everything from the current raw tables; give the ``run_id`` of a run that

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schema as S
-from starmart.operators import quality, reports
+from starmart.operators import inventory, quality, reports
 from starmart.plans.concurrency import run_concurrently
 from starmart.plans.loading import create_star_schema, load_star_quarantine
 from starmart.sources import Star
@@ -167,6 +167,32 @@ def data_quality_audit(warehouse: Warehouse, star: Star, run_date: dt.date | str
     return stored.where(F.col("run_date") == day)
 
 
+REQUESTS = "reorder_requests"
+REQUESTS_SCHEMA = ("request_date date, store_id bigint, store_name string, product_id bigint, product_name string, "
+                   "suggested_quantity int, requested_quantity bigint, status string")
+
+
+def reorder_requests(warehouse: Warehouse, star: Star, request_date: dt.date | str, pack_size: int) -> DataFrame:
+    """Store one pending request per reorder candidate, in whole packs, and return
+    those of ``request_date``.
+
+    A rerun recomputes the pending requests of its date.  Requests that have been
+    decided stay as they are and their store and product get no second one;
+    requests of other dates stay too."""
+    day = F.lit(request_date).cast("date")
+    stored = warehouse.read_or_empty(REQUESTS, REQUESTS_SCHEMA)
+    kept = stored.where((F.col("request_date") != day) | ~F.col("status").eqNullSafe("Pending"))
+    decided = kept.where(F.col("request_date") == day).select(
+        F.col("store_id").alias("decided_store"), F.col("product_id").alias("decided_product"))
+    packs = F.ceil(F.col("suggested_quantity") / pack_size)
+    candidates = inventory.reorder_candidates(star.fact_inventory, star.dim_products, star.dim_stores).select(
+        day.alias("request_date"), "store_id", "store_name", "product_id", "product_name", "suggested_quantity",
+        (packs * pack_size).cast("bigint").alias("requested_quantity"), F.lit("Pending").alias("status"))
+    fresh = candidates.join(decided, candidates["store_id"].eqNullSafe(F.col("decided_store"))
+                            & (candidates["product_id"] == F.col("decided_product")), "left_anti")
+    return warehouse.write(REQUESTS, kept.unionByName(fresh)).where(F.col("request_date") == day)
+
+
 def nightly_refresh(warehouse: Warehouse, raw: Star, run_date: dt.date | str,
                     summary_start: dt.date | str, summary_end: dt.date | str,
                     run_id: str | None = None) -> DataFrame:

@@ -211,3 +211,19 @@ def test_merging_a_reversed_range_keeps_the_stored_summary(spark, tiny, warehous
     expected = _rows(stored.where(F.col("year").isNotNull()))
     assert _rows(publishing.merge_sales_summary(warehouse, star, "2025-06-30", "2025-06-01")) == expected
     assert _rows(publishing.merge_sales_summary(warehouse, star, None, "2025-06-01")) == expected
+
+
+def test_reorder_requests_keep_decisions_and_other_dates(spark, tiny, warehouse):
+    star = read_star(spark, tiny)
+    first = publishing.reorder_requests(warehouse, star, "2025-12-30", 10).collect()
+    assert first and all(r.status == "Pending" and r.requested_quantity % 10 == 0
+                         and 0 <= r.requested_quantity - r.suggested_quantity < 10 for r in first)
+    decided = (F.col("store_id") == first[0].store_id) & (F.col("product_id") == first[0].product_id)
+    stored = warehouse.read("reorder_requests")
+    warehouse.write("reorder_requests", stored.withColumn("status", F.when(decided, "Approved").otherwise(F.col("status"))))
+    publishing.reorder_requests(warehouse, star, "2025-12-31", 10)
+    again = publishing.reorder_requests(warehouse, star, "2025-12-30", 12).collect()
+    assert len(again) == len(first)
+    assert [r.requested_quantity for r in again if r.status == "Approved"] == [first[0].requested_quantity]
+    assert all(r.requested_quantity % 12 == 0 for r in again if r.status == "Pending")
+    assert warehouse.read("reorder_requests").count() == 2 * len(first)
