@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from starmart.llm import (bpe, conversations, decontamination, html_text, language_id, quality, simhash, token_counts,
                           vector_search, warc)
-from starmart.llm.shared import work_folder
+from starmart.llm.shared import share_import_path, work_folder
 
 CONTEXT_TOKENS = 4096
 HELD_OUT_FOLDS = 5
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    share_import_path(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import starmart
 from starmart.session import shared_folder
 
 # A task keeps the results of at most this many distinct words; then it starts afresh.
@@ -15,6 +18,16 @@ MEMO_WORDS = 600_000
 SLICE_CHARS = 1_000_000
 
 
+def share_import_path(spark: SparkSession) -> None:
+    """Let Python workers look for this library where the driver found it. That serves local
+    runs and machines with the same layout; elsewhere the folder is absent and does no harm."""
+    root = str(Path(starmart.__file__).resolve().parents[1])
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name below the cluster's shared folder."""
     return f"{shared_folder(spark)}/llm/{purpose}-{uuid.uuid4().hex}"
