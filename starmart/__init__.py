@@ -1,3 +1,3 @@
 """starmart: sales, inventory and data-quality analytics for a retail star schema on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

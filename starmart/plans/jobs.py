@@ -284,8 +284,11 @@ def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse the jobs keep for one input folder.  The library version is
     part of its name, so restarts resume work of the same code and never pick
     up tables written by another version."""
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return Warehouse.in_shared_folder(spark, f"warehouse-{tag}-v{__version__}")
+    return Warehouse.in_shared_folder(spark, f"warehouse-{_tag(folder)}")
+
+
+def _tag(folder: str) -> str:
+    return f"{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}-v{__version__}"
 
 
 def load_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,15 +319,24 @@ def publish_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.publish_report_tables(warehouse_for(spark, folder), read_star(spark, folder))
 
 
+def delivered_star(spark: SparkSession, folder: str) -> Warehouse:
+    """A store whose star tables are the files of ``folder`` themselves, apart from the
+    one that loads write to, so SQL users can query a delivery before it is loaded."""
+    warehouse = Warehouse.in_shared_folder(spark, f"delivered-{_tag(folder)}")
+    for name, schema in S.TABLES.items():
+        warehouse.adopt(name, table_path(folder, name), schema)
+    return warehouse
+
+
 def register_views(spark: SparkSession, folder: str) -> DataFrame:
-    return publishing.register_views(read_star(spark, folder))
+    return publishing.register_views(delivered_star(spark, folder))
 
 
 def list_tables(spark: SparkSession, folder: str) -> DataFrame:
-    warehouse, star = warehouse_for(spark, folder), read_star(spark, folder)
+    warehouse = delivered_star(spark, folder)
     loading.create_star_schema(warehouse)
-    publishing.register_views(star)
-    publishing.refresh_sales_summary(warehouse, star, SUMMARY_START, SUMMARY_END)
+    publishing.register_views(warehouse)
+    publishing.refresh_sales_summary(warehouse, read_star(spark, folder), SUMMARY_START, SUMMARY_END)
     return publishing.list_tables(warehouse)
 
 

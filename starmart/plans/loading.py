@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,10 +61,11 @@ def reload_table(warehouse: Warehouse, name: str, batch: DataFrame,
 CLUSTER_COLUMNS = {"fact_orders": "order_date", "fact_inventory": "snapshot_date"}
 
 
-def clustered(name: str, df: DataFrame) -> DataFrame:
-    """``df`` sorted by the table's date within each task (no shuffle)."""
+def clustered(name: str, df: DataFrame, *leading: str) -> DataFrame:
+    """``df`` sorted by the ``leading`` columns and the table's date within each task
+    (no shuffle)."""
     column = CLUSTER_COLUMNS.get(name)
-    return df.sortWithinPartitions(column) if column else df
+    return df.sortWithinPartitions(*leading, column) if column else df
 
 
 def _with_reason(reasons: list[Column], failed: Column, label: str) -> None:
@@ -108,17 +108,12 @@ def passing(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.size(REASONS) == 0).drop(REASONS)
 
 
-def violating(annotated: DataFrame) -> DataFrame:
-    return annotated.where(F.size(REASONS) > 0)
-
-
-def quarantine_rows(name: str, annotated: DataFrame) -> DataFrame:
-    """Violating rows as (source_table, row_json, broken_constraints)."""
-    columns = [c for c in annotated.columns if c != REASONS]
-    return violating(annotated).select(
+def quarantine_rows(name: str, rejected: DataFrame) -> DataFrame:
+    """Rejected rows of one table as (source_table, row_json, broken_constraints)."""
+    return rejected.select(
         F.lit(name).alias("source_table"),
-        F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("row_json"),
-        F.array_join(REASONS, ",").alias("broken_constraints"),
+        F.to_json(F.struct(*S.TABLES[name].fieldNames()), {"ignoreNullFields": "false"}).alias("row_json"),
+        "broken_constraints",
     )
 
 
@@ -132,9 +127,9 @@ QUARANTINE_SCHEMA = T.StructType([
 def load_star(warehouse: Warehouse, raw: Star, run_id: str | None = None) -> DataFrame:
     """All-or-nothing full refresh.  Every constraint of every table is checked
     before any write; if any row violates, nothing is written and the stored
-    tables keep their contents.  Otherwise the dimensions, then the facts, are
-    replaced by exactly the rows read.  One row per table: rows_read,
-    violating_rows, rows_loaded."""
+    tables keep their contents.  Otherwise all six are written and then replaced
+    by one commit, so a load that stops halfway leaves the old star whole.  One
+    row per table: rows_read, violating_rows, rows_loaded."""
     spark = warehouse.spark
     tables = {name: conform(df, name) for name, df in raw.tables().items()}
 
@@ -147,10 +142,10 @@ def load_star(warehouse: Warehouse, raw: Star, run_id: str | None = None) -> Dat
     clean = all(bad == 0 for _, bad in counts.values())
     loaded = {name: 0 for name in S.TABLES}
     if clean:
-        for stage in (S.DIMENSIONS, S.FACTS):
-            run_concurrently({name: (lambda n=name: warehouse.write(n, clustered(n, tables[n]), run_id))
-                              for name in stage})
-            loaded.update({name: warehouse.row_count(name) for name in stage})
+        staged = run_concurrently({name: (lambda n=name: warehouse.stage(n, clustered(n, tables[n]), run_id))
+                                   for name in S.TABLES})
+        warehouse.commit(list(staged.values()))
+        loaded = {name: record["rows"] for name, record in staged.items()}
     return spark.createDataFrame(
         [(name, counts[name][0], counts[name][1], loaded[name]) for name in S.TABLES],
         "table_name string, rows_read bigint, violating_rows bigint, rows_loaded bigint")
@@ -161,39 +156,39 @@ def load_star_quarantine(warehouse: Warehouse, raw: Star, run_id: str) -> DataFr
     go to the ``quarantine`` table with the constraints they break.  Dimensions
     load first; facts are checked against the dimension rows actually loaded.
 
-    Each step commits under ``run_id``.  Running again with the same run id
-    skips the steps an interrupted attempt finished and redoes the rest, so the
-    final tables equal those of one uninterrupted run and no row is written
-    twice.  One row per table: rows_read, rows_loaded, rows_quarantined."""
+    Each table is checked and written in one pass; its passing and its rejected
+    rows (table ``quarantine_<name>``) share one commit under ``run_id``.  Running
+    again with the same run id skips the tables an interrupted attempt finished,
+    checks included, and redoes the rest, so the final tables equal those of one
+    uninterrupted run and no row is written twice.  One row per table: rows_read,
+    rows_loaded, rows_quarantined."""
     spark = warehouse.spark
     tables = {name: conform(df, name) for name, df in raw.tables().items()}
     loaded: dict[str, DataFrame] = {}
-    held: dict[str, DataFrame] = {}
 
-    def check_and_load(name: str) -> tuple[DataFrame, DataFrame]:
-        # Both writes read the checked rows; keep them instead of checking twice.
-        annotated = annotate(name, tables[name], loaded).persist(StorageLevel.MEMORY_AND_DISK)
-        quarantined = warehouse.write_once(f"quarantine_{name}", run_id,
-                                           lambda: quarantine_rows(name, annotated))
-        kept = warehouse.write_once(name, run_id, lambda: clustered(name, passing(annotated)))
-        annotated.unpersist()
-        return quarantined, kept
+    def check_and_load(name: str) -> DataFrame:
+        if not warehouse.written_by(name, run_id):
+            checked = annotate(name, tables[name], loaded).select(
+                *S.TABLES[name].fieldNames(), F.array_join(REASONS, ",").alias("broken_constraints"),
+                (F.size(REASONS) == 0).alias("accepted"))
+            rejected = T.StructType([*S.TABLES[name].fields, T.StructField("broken_constraints", T.StringType())])
+            warehouse.commit(warehouse.stage_split(
+                clustered(name, checked, "accepted"), "accepted", (name, f"quarantine_{name}"),
+                (S.TABLES[name], rejected), run_id))
+        return warehouse.read(name)
 
     # Dimensions first, together; then the facts, checked against the loaded dimensions.
     for stage in (S.DIMENSIONS, S.FACTS):
-        done = run_concurrently({name: (lambda n=name: check_and_load(n)) for name in stage})
-        for name, (quarantined, kept) in done.items():
-            held[name], loaded[name] = quarantined, kept
+        loaded |= run_concurrently({name: (lambda n=name: check_and_load(n)) for name in stage})
 
     def all_quarantined() -> DataFrame:
         result = spark.createDataFrame([], QUARANTINE_SCHEMA)
         for name in S.TABLES:
-            result = result.unionByName(held[name])
+            result = result.unionByName(quarantine_rows(name, warehouse.read(f"quarantine_{name}")))
         return result
 
     warehouse.write_once("quarantine", run_id, all_quarantined)
-    rows_read = run_concurrently({name: tables[name].count for name in S.TABLES})
-    rows = [(name, rows_read[name], warehouse.row_count(name), warehouse.row_count(f"quarantine_{name}"))
-            for name in S.TABLES]
+    counts = [(name, warehouse.row_count(name), warehouse.row_count(f"quarantine_{name}")) for name in S.TABLES]
     return spark.createDataFrame(
-        rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
+        [(name, passed + rejected, passed, rejected) for name, passed, rejected in counts],
+        "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")

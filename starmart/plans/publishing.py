@@ -9,7 +9,6 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +17,7 @@ from starmart import schema as S
 from starmart.operators import inventory, quality, reports
 from starmart.plans.concurrency import run_concurrently
 from starmart.plans.loading import create_star_schema, load_star_quarantine
+from starmart.plans.views import VIEWS
 from starmart.sources import Star
 from starmart.sources.warehouse import Warehouse
 
@@ -82,26 +82,20 @@ def refresh_sales_summary(warehouse: Warehouse, star: Star, start: dt.date | str
 def merge_sales_summary(warehouse: Warehouse, star: Star, start: dt.date | str | None,
                         end: dt.date | str | None) -> DataFrame:
     """Incremental refresh: recompute the (year, month name) groups that the
-    calendar days from ``start`` to ``end`` touch and keep every other stored
-    group with a known year.  Merging the same range twice gives the same table."""
+    calendar days from ``start`` to ``end`` touch and keep every other stored group.
+    Orders dated outside the calendar form groups without a year; a stored one stays
+    unless the range has orders for it.  A reversed or NULL range touches nothing.
+    Merging the same range twice gives the same table."""
     stored = warehouse.read_or_empty(SUMMARY, SUMMARY_SCHEMA)
-    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
-    # A reversed or NULL range touches no month (and refreshes nothing).
-    days = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).otherwise(
-        F.array().cast("array<date>"))
-    touched = (warehouse.spark.range(1)
-               .select(F.explode(days).alias("day"))
-               .select(F.year("day").alias("year"), F.date_format("day", "MMMM").alias("month_name"))
-               .distinct())
+    touched = (star.dim_dates.where(F.col("date_id").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+               .select("year", "month_name").distinct())
+    kept = stored.join(touched, ["year", "month_name"], "left_anti").select(SUMMARY_SCHEMA.fieldNames())
     fresh = reports.sales_summary(star.fact_orders, star.dim_stores, star.dim_dates, start, end)
-    kept = (stored.where(F.col("year").isNotNull())
-            .join(F.broadcast(touched), ["year", "month_name"], "left_anti"))
-    same_group = [kept[c].eqNullSafe(fresh[c]) for c in S.REGION_GROUP]
-    condition = same_group[0]
-    for more in same_group[1:]:
-        condition = condition & more
-    kept = kept.join(fresh.select(*S.REGION_GROUP), condition, "left_anti")
-    return warehouse.write(SUMMARY, kept.unionByName(fresh).select(SUMMARY_SCHEMA.fieldNames()))
+    # A group that is both stored and fresh takes the fresh figures.
+    both = kept.withColumn("fresh", F.lit(0)).unionByName(fresh.withColumn("fresh", F.lit(1)))
+    figures = [c for c in SUMMARY_SCHEMA.fieldNames() if c not in S.REGION_GROUP]
+    merged = both.groupBy(*S.REGION_GROUP).agg(F.max(F.struct("fresh", *figures)).alias("latest"))
+    return warehouse.write(SUMMARY, merged.select(*[f"latest.{c}" for c in figures], *S.REGION_GROUP))
 
 
 def _store(warehouse: Warehouse, name: str, build: Callable[[], DataFrame],
@@ -116,31 +110,35 @@ def publish_report_tables(warehouse: Warehouse, star: Star, run_id: str | None =
     replacing earlier contents; count each table as read back.  The nine
     writes are independent and are submitted together."""
     # Account health and inactive customers both start from orders summed per
-    # customer (one row per customer); compute that once for both.
-    per_customer = reports.orders_per_customer(star.fact_orders).persist(StorageLevel.MEMORY_AND_DISK)
+    # customer; store that once for both.
+    per_customer = _store(warehouse, "orders_per_customer", lambda: reports.orders_per_customer(star.fact_orders),
+                          run_id)()
     builders = report_builders(star, per_customer)
     run_concurrently({name: _store(warehouse, name, build, run_id) for name, build in builders.items()})
-    per_customer.unpersist()
     counts = [(name, warehouse.row_count(name)) for name in builders]
     return warehouse.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def register_views(star: Star) -> DataFrame:
-    """Publish the nine reports and diagnostics as SQL views ``vw_<name>`` over
-    the given star tables, replacing earlier definitions."""
-    names = []
-    for name, build in report_builders(star).items():
-        build().createOrReplaceTempView(f"vw_{name}")
-        names.append((f"vw_{name}",))
-    return star.fact_orders.sparkSession.createDataFrame(names, "view_name string")
+def register_views(warehouse: Warehouse) -> DataFrame:
+    """Publish the nine reports and diagnostics as SQL views ``vw_<name>`` over the
+    current star tables of the store, replacing earlier definitions.
+
+    The views belong to the store's database, where every session of the catalog finds
+    them, and read the tables as they are when queried.  This session also gets them
+    under their bare names."""
+    spark = warehouse.spark
+    for name, query in VIEWS.items():
+        view = f"{warehouse.database}.vw_{name}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query.format(db=warehouse.database)}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW vw_{name} AS SELECT * FROM {view}")
+    return spark.createDataFrame([(f"vw_{name}",) for name in VIEWS], "view_name string")
 
 
 def list_tables(warehouse: Warehouse) -> DataFrame:
     """Tables and views of the analytics database, with their kind."""
     spark = warehouse.spark
-    entries = spark.catalog.listTables(warehouse.database)
-    rows = [(t.name, "view" if (t.isTemporary or t.tableType in ("VIEW", "TEMPORARY")) else "table")
-            for t in entries]
+    rows = [(t.name, "view" if t.tableType == "VIEW" else "table")
+            for t in spark.catalog.listTables(warehouse.database) if not t.isTemporary]
     return spark.createDataFrame(rows, "name string, kind string")
 
 

@@ -7,24 +7,27 @@ so:
 
 * replacing a table is atomic: a job that dies mid-write leaves an uncommitted
   folder that nobody reads, and the previous version stays current;
+* several tables can be replaced by one commit record, so readers see all of
+  them or none;
 * a job may read a table and write its next version in one go (merges,
   history appends) without overwriting the files it reads;
 * each commit records the run that made it, so a restarted run can skip the
   steps its interrupted attempt already finished.
 
 Nothing is ever deleted: old versions stay until an operator prunes them.
-Every table is also registered in a Spark catalog database so SQL users can
-query it by name.
+Every table is also registered in a Spark catalog database of its store, so SQL
+users can query it by name and two stores never touch each other's tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import threading
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +36,11 @@ from pyspark.errors import AnalysisException
 
 from starmart.session import shared_folder
 
-DEFAULT_DATABASE = "starmart"
+# Folder of the commit records that cover several tables; no table can have this name.
+JOINT_COMMITS = "several-tables"
 
-# Replacing a catalog entry is a drop followed by a create; writers in other
-# threads of this process must not interleave the two steps.
+# Checking a catalog entry and changing it are two steps; writers in other threads
+# of this process must not interleave them.
 _CATALOG_LOCK = threading.Lock()
 
 COMMIT_SCHEMA = T.StructType([
@@ -55,20 +59,25 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _same_columns(one: T.StructType, other: T.StructType) -> bool:
+    return [(f.name, f.dataType) for f in one] == [(f.name, f.dataType) for f in other]
+
+
 class Warehouse:
-    """The versioned table store under ``root``, published as database ``database``."""
+    """The versioned table store under ``root``, published as database ``database``
+    (by default one named after the root folder)."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database
+        self.database = database or f"starmart_{hashlib.sha1(self.root.encode()).hexdigest()[:12]}"
         self._latest: dict[str, dict | None] = {}
         self._lock = threading.RLock()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
 
     @classmethod
     def in_shared_folder(cls, spark: SparkSession, name: str = "warehouse",
-                         database: str = DEFAULT_DATABASE) -> "Warehouse":
+                         database: str | None = None) -> "Warehouse":
         """The store under ``<spark.checkpoint.dir>/<name>``."""
         return cls(spark, f"{shared_folder(spark)}/{name}", database)
 
@@ -97,7 +106,8 @@ class Warehouse:
         this object (from any thread, hence the lock) keep the cache current."""
         with self._lock:
             if name not in self._latest:
-                self._latest[name] = self._read_commits(self._commit_folder(name)).get(name)
+                own_and_joint = f"{self.root}/commits/{{{name},{JOINT_COMMITS}}}"
+                self._latest[name] = self._read_commits(own_and_joint).get(name)
             return self._latest[name]
 
     def exists(self, name: str) -> bool:
@@ -122,21 +132,57 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame, run_id: str | None = None) -> DataFrame:
         """Store ``df`` as the new current version of ``name`` and return it read back."""
+        self.commit([self.stage(name, df, run_id)])
+        return self.read(name)
+
+    def stage(self, name: str, df: DataFrame, run_id: str | None = None) -> dict:
+        """Write ``df`` as a version that nobody reads until its record is committed."""
         version = new_version()
         path = f"{self.root}/tables/{name}/{version}"
         df.write.parquet(path)
-        stored = self.spark.read.schema(df.schema).parquet(path)
-        record = {
-            "table": name, "version": version, "path": path, "rows": stored.count(),
-            "run_id": run_id, "schema": df.schema.json(),
+        return self._record(name, version, path, df.schema, run_id)
+
+    def stage_split(self, df: DataFrame, flag: str, names: tuple[str, str], schemas: tuple[T.StructType, T.StructType],
+                    run_id: str | None = None) -> list[dict]:
+        """Write ``df`` once, as versions of two tables: rows whose boolean ``flag`` is true
+        go to the first, all others to the second.  Each keeps the columns of its schema."""
+        version = new_version()
+        root = f"{self.root}/tables/{names[0]}/{version}"
+        df.write.partitionBy(flag).parquet(root)
+        written = self.spark.read.schema(df.schema).parquet(root).groupBy(flag).count().collect()
+        rows = {row[flag]: row["count"] for row in written}
+        records = []
+        for value, name, schema in zip((True, False), names, schemas):
+            path = f"{root}/{flag}={str(value).lower()}"
+            if value not in rows:
+                self.spark.createDataFrame([], schema).write.parquet(path)
+            records.append(self._record(name, version, path, schema, run_id, rows.get(value, 0)))
+        return records
+
+    def adopt(self, name: str, path: str, schema: T.StructType) -> DataFrame:
+        """Make existing Parquet files the current version of ``name``, without a copy."""
+        self.commit([self._record(name, new_version(), path, schema, None)])
+        return self.read(name)
+
+    def _record(self, name: str, version: str, path: str, schema: T.StructType, run_id: str | None,
+                rows: int | None = None) -> dict:
+        if rows is None:
+            rows = self.spark.read.schema(schema).parquet(path).count()
+        return {
+            "table": name, "version": version, "path": path, "rows": rows,
+            "run_id": run_id, "schema": schema.json(),
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         }
-        (self.spark.range(1).select(F.lit(json.dumps(record)).alias("value"))
-         .write.text(f"{self._commit_folder(name)}/{version}"))
+
+    def commit(self, records: Sequence[dict]) -> None:
+        """Make staged versions current, all by one file, so no reader sees only some."""
+        folder = self._commit_folder(records[0]["table"] if len(records) == 1 else JOINT_COMMITS)
+        lines = F.explode(F.array(*[F.lit(json.dumps(record)) for record in records]))
+        self.spark.range(1, numPartitions=1).select(lines.alias("value")).write.text(f"{folder}/{new_version()}")
         with self._lock:
-            self._latest[name] = record
-        self.register(name, path, df.schema)
-        return stored
+            self._latest.update({record["table"]: record for record in records})
+        for record in records:
+            self.register(record["table"], record["path"], T.StructType.fromJson(json.loads(record["schema"])))
 
     def row_count(self, name: str) -> int:
         """Rows of the current version, as counted when it was committed."""
@@ -148,17 +194,25 @@ class Warehouse:
     def write_once(self, name: str, run_id: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write ``build()`` unless run ``run_id`` already committed ``name``;
         either way return the table as that run left it."""
+        return self.read(name) if self.written_by(name, run_id) else self.write(name, build(), run_id)
+
+    def written_by(self, name: str, run_id: str) -> bool:
+        """Whether run ``run_id`` committed the current version of ``name``."""
         commit = self.latest_commit(name)
-        if commit is not None and commit["run_id"] == run_id:
-            return self._load(commit)
-        return self.write(name, build(), run_id)
+        return commit is not None and commit["run_id"] == run_id
 
     def register(self, name: str, path: str, schema: T.StructType) -> None:
-        """Point the catalog entry ``<database>.<name>`` at a stored version.
-        Dropping the entry of an external table leaves its files alone."""
+        """Point the catalog entry ``<database>.<name>`` at a stored version.  An entry
+        with the same columns only moves, so SQL readers always find the table; dropping
+        the entry of an external table leaves its files alone."""
         qualified = f"{self.database}.{name}"
         with _CATALOG_LOCK:
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            if self.spark.catalog.tableExists(qualified):
+                if _same_columns(self.spark.table(qualified).schema, schema):
+                    location = path.replace("\\", "\\\\").replace("'", "\\'")
+                    self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+                    return
+                self.spark.sql(f"DROP TABLE {qualified}")
             self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
 
     def attach(self) -> list[str]:

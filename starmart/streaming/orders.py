@@ -8,10 +8,12 @@ has seen (use the RocksDB state store provider on a cluster).
 
 * Row-level alerts (orphans, low stock, deduplicated orders) append to Parquet
   with the exactly-once file sink.
-* Maintained results (the region report, duplicate groups, the scorecard) are
-  complete-mode aggregations whose output is bounded by the number of groups or
-  issues, not rows; every micro-batch stores the whole result as a new version
-  of a warehouse table, so a replayed batch rewrites the same content.
+* Running counts (duplicate groups, the issues behind the scorecard) grow with the
+  orders, so a micro-batch only appends the counts it changed.  Counts never fall:
+  the largest one written for a key is its current one, and a replayed batch, which
+  writes the same counts again, changes nothing.
+* The region report has few groups.  Every micro-batch stores it whole as a new
+  version of a warehouse table, so a replayed batch rewrites the same content.
 
 Progress lives in the checkpoint folder: a stopped query restarted with the
 same checkpoint continues where it stopped, losing and repeating nothing.
@@ -145,6 +147,24 @@ def issue_counts(orders: DataFrame, products: DataFrame, customers: DataFrame) -
     return counts.where((F.col("check_name") != "duplicate_orders") | (F.col("rows") > 1))
 
 
+def append_changes(counts: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append to the Parquet files in ``output`` the running counts that each micro-batch
+    changed; ``current_counts`` reads them."""
+    def store(changed: DataFrame, epoch: int) -> None:
+        changed.write.mode("append").parquet(output)
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def current_counts(spark: SparkSession, output: str, count: str) -> DataFrame:
+    """The latest value of column ``count`` for each key that ``append_changes`` wrote."""
+    changes = spark.read.parquet(output)
+    keys = [c for c in changes.columns if c != count]
+    return changes.groupBy(*keys).agg(F.max(count).alias(count))
+
+
 def finish_scorecard(issues: DataFrame, customers: DataFrame) -> DataFrame:
     """The five scorecard rows from the running issue counts and the static
     customer table."""
@@ -186,9 +206,7 @@ def maintain_table(df: DataFrame, warehouse: Warehouse, name: str, checkpoint: s
     """Keep the complete result of a streaming aggregation as warehouse table
     ``name``: every micro-batch stores ``finish(result)`` as a new version."""
     def store(result: DataFrame, epoch: int) -> None:
-        result.persist()
         warehouse.write(name, finish(result), run_id=f"{checkpoint}#{epoch}")
-        result.unpersist()
 
     writer = (df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(store))

@@ -62,14 +62,20 @@ def test_region_report_counts_repeated_orders_once(spark, tiny):
 
 def test_scorecard_and_duplicate_groups(spark, tiny):
     star = read_star(spark, tiny)
-    _, warehouse = _run(spark, star.fact_orders, "fact_orders", lambda s, root, w: streams.maintain_table(
-        streams.issue_counts(s, star.dim_products, star.dim_customers), w, "scorecard", f"{root}/cp",
-        lambda result: streams.finish_scorecard(result, star.dim_customers)))
-    assert _rows(warehouse.read("scorecard")) == _rows(
-        quality.quality_scorecard(star.fact_orders, star.dim_products, star.dim_customers))
-    _, warehouse = _run(spark, star.fact_orders, "fact_orders", lambda s, root, w: streams.maintain_table(
-        streams.duplicate_groups(s), w, "duplicate_orders", f"{root}/cp"))
-    assert _rows(warehouse.read("duplicate_orders")) == _rows(quality.duplicate_orders(star.fact_orders))
+    root, _ = _run(spark, star.fact_orders, "fact_orders", lambda s, root, w: streams.append_changes(
+        streams.issue_counts(s, star.dim_products, star.dim_customers), f"{root}/issues", f"{root}/cp"))
+    issues = streams.current_counts(spark, f"{root}/issues", "rows")
+    expected = _rows(quality.quality_scorecard(star.fact_orders, star.dim_products, star.dim_customers))
+    assert _rows(streams.finish_scorecard(issues, star.dim_customers)) == expected
+    # A batch that is written twice, as after a stop, changes nothing.
+    again = spark.read.parquet(f"{root}/issues").limit(50).collect()
+    spark.createDataFrame(again, issues.schema).write.mode("append").parquet(f"{root}/issues")
+    assert _rows(streams.finish_scorecard(streams.current_counts(spark, f"{root}/issues", "rows"),
+                                          star.dim_customers)) == expected
+    root, _ = _run(spark, star.fact_orders, "fact_orders", lambda s, root, w: streams.append_changes(
+        streams.duplicate_groups(s), f"{root}/groups", f"{root}/cp"))
+    groups = streams.current_counts(spark, f"{root}/groups", "duplicate_count")
+    assert _rows(groups) == _rows(quality.duplicate_orders(star.fact_orders))
 
 
 def test_low_stock_alerts_stream(spark, tiny):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart import schema as S
@@ -45,8 +46,7 @@ def test_merge_replaces_touched_months_and_is_idempotent(spark, small, warehouse
     twice = _rows(publishing.merge_sales_summary(warehouse, star, "2024-11-15", "2025-01-10"))
     assert once == twice
     touched = {(2024, "November"), (2024, "December"), (2025, "January")}
-    kept = [tuple(r) for r in stored
-            if r["year"] is not None and (r["year"], r["month_name"]) not in touched]
+    kept = [tuple(r) for r in stored if (r["year"], r["month_name"]) not in touched]
     fresh = reports.sales_summary(star.fact_orders, star.dim_stores, star.dim_dates,
                                   "2024-11-15", "2025-01-10")
     assert once == sorted(kept + [tuple(r) for r in fresh.collect()], key=repr)
@@ -72,6 +72,13 @@ def test_load_star_is_all_or_nothing(spark, tiny, warehouse):
     report = {r["table_name"]: r for r in loading.load_star(warehouse, clean).collect()}
     assert all(r["violating_rows"] == 0 and r["rows_loaded"] == r["rows_read"] for r in report.values())
     assert warehouse.read("fact_orders").count() == clean.fact_orders.count()
+    # A made-up failure while the stock counts are written leaves the old star whole.
+    before = {name: warehouse.latest_commit(name)["version"] for name in S.TABLES}
+    stop = F.raise_error(F.lit("stop")).cast("int")
+    broken = clean.with_tables(fact_inventory=clean.fact_inventory.withColumn("quantity_on_hand", stop))
+    with pytest.raises(Exception, match="stop"):
+        loading.load_star(warehouse, broken)
+    assert {name: Warehouse(spark, warehouse.root).latest_commit(name)["version"] for name in S.TABLES} == before
 
 
 def test_quarantine_load_splits_every_row(spark, tiny, warehouse):
@@ -123,8 +130,9 @@ def test_audit_rerun_replaces_its_date(spark, tiny, warehouse):
 
 def test_views_and_listing(spark, tiny, warehouse):
     star = read_star(spark, tiny)
+    loading.reload_table(warehouse, "fact_orders", star.fact_orders)
     loading.create_star_schema(warehouse)
-    views = [r["view_name"] for r in publishing.register_views(star).collect()]
+    views = [r["view_name"] for r in publishing.register_views(warehouse).collect()]
     assert len(views) == 9
     publishing.refresh_sales_summary(warehouse, star, "2025-01-01", "2026-12-31")
     listing = {r["name"]: r["kind"] for r in publishing.list_tables(warehouse).collect()}
@@ -132,8 +140,20 @@ def test_views_and_listing(spark, tiny, warehouse):
         assert listing[name] == "table"
     for view in views:
         assert listing[view] == "view"
-    assert spark.sql("SELECT COUNT(*) FROM vw_null_totals").first()[0] == \
-        star.fact_orders.where(F.col("total_amount").isNull()).count()
+    nulls = star.fact_orders.where(F.col("total_amount").isNull())
+    count = "SELECT COUNT(*) FROM {}vw_null_totals"
+    assert spark.sql(count.format("")).first()[0] == nulls.count() > 1
+    # Views read the tables as they are now, also from another session.
+    loading.reload_table(warehouse, "fact_orders", nulls.limit(1))
+    assert spark.sql(count.format("")).first()[0] == 1
+    assert spark.newSession().sql(count.format(f"{warehouse.database}.")).first()[0] == 1
+
+
+def test_stores_keep_their_catalog_tables_apart(spark, warehouse):
+    other = Warehouse(spark, f"{shared_folder(spark)}/tests/{uuid.uuid4().hex}")
+    warehouse.write("numbers", spark.range(3))
+    other.write("numbers", spark.range(5))
+    assert spark.table(f"{warehouse.database}.numbers").count() == 3
 
 
 def test_concurrent_writes_on_a_fresh_store_are_all_visible(spark, warehouse):
@@ -149,7 +169,9 @@ def test_published_tables_and_views_equal_their_queries(spark, tiny, warehouse):
     star = read_star(spark, tiny)
     counts = {r["table_name"]: r["row_count"]
               for r in publishing.publish_report_tables(warehouse, star).collect()}
-    publishing.register_views(star)
+    for name, table in star.tables().items():
+        loading.reload_table(warehouse, name, table)
+    publishing.register_views(warehouse)
     builders = publishing.report_builders(star)
     assert set(counts) == set(builders)
     for name, build in builders.items():
@@ -208,7 +230,7 @@ def test_star_schema_lists_declared_columns_and_keeps_existing_tables(spark, tin
 def test_merging_a_reversed_range_keeps_the_stored_summary(spark, tiny, warehouse):
     star = read_star(spark, tiny)
     stored = publishing.refresh_sales_summary(warehouse, star, "2025-01-01", "2025-12-31")
-    expected = _rows(stored.where(F.col("year").isNotNull()))
+    expected = _rows(stored)
     assert _rows(publishing.merge_sales_summary(warehouse, star, "2025-06-30", "2025-06-01")) == expected
     assert _rows(publishing.merge_sales_summary(warehouse, star, None, "2025-06-01")) == expected
 
