@@ -47,7 +47,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents but for the rejected ones. Rejects grow with the corpus, so both sides
-    are shuffled rather than the ids sent to every task."""
+    are shuffled rather than the ids sent to every task. Repeated rows of one id go or stay
+    together; a row without an id stays. Columns beyond the id and the text pass through."""
     return docs.join(rejected.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
