@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import __version__
 from starmart import schema as S
-from starmart.operators import approx, constraints, explore, inventory, prepare, quality, reports
-from starmart.plans import loading, publishing
+from starmart.operators import approx, constraints, explore, inventory, planning, prepare, quality, reports
+from starmart.plans import cleaning, loading, publishing
 from starmart.sources import read_star, read_table
 from starmart.sources.star import table_path
 from starmart.sources.warehouse import Warehouse
@@ -28,6 +28,7 @@ FULL_CALENDAR_START, FULL_CALENDAR_END = "2023-01-01", "2025-12-31"
 AS_OF, RECENT_DAYS = "2025-12-31", 90
 UNREPLENISHED_THRESHOLD = 15
 GRID_START = "2025-01-06"
+FORECAST_FROM = "2025-12-01"
 
 
 def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,3 +386,23 @@ def price_deviations_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_below_cost(spark: SparkSession, folder: str) -> DataFrame:
     return quality.products_below_cost(read_star(spark, folder).dim_products)
+
+
+def product_stock_review(spark: SparkSession, folder: str, as_of: str = AS_OF, days: int = RECENT_DAYS) -> DataFrame:
+    star = read_star(spark, folder)
+    return planning.product_stock_review(star.dim_products, star.fact_orders, star.fact_inventory, as_of, days)
+
+
+def forecast_demand(spark: SparkSession, folder: str, cutoff: str = FORECAST_FROM) -> DataFrame:
+    star = read_star(spark, folder)
+    return planning.forecast_demand(star.fact_orders, star.dim_products, cutoff)
+
+
+def plan_stock_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return planning.plan_stock_transfers(star.fact_inventory, star.dim_products, star.dim_stores)
+
+
+def clean_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the star into a store of its own, apart from the one that loads write to."""
+    return cleaning.clean_star(Warehouse.in_shared_folder(spark, f"clean-{_tag(folder)}"), read_star(spark, folder))
