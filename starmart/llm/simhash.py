@@ -26,6 +26,8 @@ CAPITALS = str.maketrans({c: chr(c + 32) for c in range(65, 91)})
 HASH_SEED = 42
 # Groups with more distinct fingerprints than this are split by further masks.
 GROUP_SIZE = 256
+# A fingerprint is frequent if more than one in this many rows has it; so there are fewer of them.
+FREQUENT = 1000
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -105,11 +107,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int =
     fingerprint zero and is linked like any other. Repeated rows give repeated results; an
     empty table gives no rows; further columns are ignored."""
     printed = store(fingerprints(documents, shingle_words, id_column, text_column), "fingerprints")
-    distinct = store(printed.groupBy("print").agg(F.min(id_column).alias("first")), "distinct-fingerprints")
+    distinct = store(printed.groupBy("print").agg(F.min(id_column).alias("first"), F.count("*").alias("n")),
+                     "distinct-fingerprints")
     component = connected_components(near_pairs(distinct.select("print"), radius, group_size))
     first = component.join(distinct, component["node"] == distinct["print"]) \
         .groupBy("component").agg(F.min("first").alias("component_id"))
     linked = component.join(first, "component").select(F.col("node").alias("print"), "component_id")
-    known = distinct.join(linked, "print", "left").select("print", F.coalesce("component_id", "first").alias("component_id"))
-    return printed.join(known, "print").select(
-        id_column, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    known = store(distinct.join(linked, "print", "left").select(
+        "print", F.coalesce("component_id", "first").alias("component_id"), "n"), "known-fingerprints")
+    # The few frequent fingerprints go to every task, so their rows need not meet in one.
+    frequent = known["n"] * FREQUENT > distinct.agg(F.sum("n")).first()[0]
+    often = F.broadcast(known.where(frequent).select("print", F.col("component_id").alias("often_id"), F.lit(True).alias("often")))
+    marked = printed.join(often, "print", "left")
+    rare = marked.where("often is null").select(printed.columns).join(known.where(~frequent).drop("n"), "print")
+    found = marked.where("often").withColumnRenamed("often_id", "component_id").select(rare.columns).unionByName(rare)
+    return found.select(id_column, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

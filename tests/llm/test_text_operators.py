@@ -147,7 +147,9 @@ def test_near_pairs_misses_none_also_in_split_groups(spark, group_size):
     assert {(r.a, r.b) for r in found} == expected
 
 
-def test_near_duplicates_of_odd_texts(spark):
+@pytest.mark.parametrize("frequent", [1000, 3])
+def test_near_duplicates_of_odd_texts(spark, monkeypatch, frequent):
+    monkeypatch.setattr(simhash, "FREQUENT", frequent)
     text = " ".join(f"w{i}" for i in range(400))
     found = simhash.near_duplicates(frame(spark, ["own words here now", None, text, text + " ", "", text.upper(), "x"])).collect()
     assert {r.doc_id: r.component_id for r in found} == {0: 0, 1: 1, 2: 2, 3: 2, 4: 1, 5: 2, 6: 6}
