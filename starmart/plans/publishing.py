@@ -79,14 +79,12 @@ def refresh_sales_summary(warehouse: Warehouse, star: Star, start: dt.date | str
     return warehouse.write(SUMMARY, summary, run_id)
 
 
-def merge_sales_summary(warehouse: Warehouse, star: Star, start: dt.date | str | None,
-                        end: dt.date | str | None) -> DataFrame:
-    """Incremental refresh: recompute the (year, month name) groups that the
-    calendar days from ``start`` to ``end`` touch and keep every other stored group.
+def merged_summary(stored: DataFrame, star: Star, start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
+    """``stored`` with the (year, month name) groups recomputed that the calendar days
+    from ``start`` to ``end`` touch; a reversed or NULL range touches nothing.
+
     Orders dated outside the calendar form groups without a year; a stored one stays
-    unless the range has orders for it.  A reversed or NULL range touches nothing.
-    Merging the same range twice gives the same table."""
-    stored = warehouse.read_or_empty(SUMMARY, SUMMARY_SCHEMA)
+    unless the range has orders for it."""
     touched = (star.dim_dates.where(F.col("date_id").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
                .select("year", "month_name").distinct())
     kept = stored.join(touched, ["year", "month_name"], "left_anti").select(SUMMARY_SCHEMA.fieldNames())
@@ -95,7 +93,15 @@ def merge_sales_summary(warehouse: Warehouse, star: Star, start: dt.date | str |
     both = kept.withColumn("fresh", F.lit(0)).unionByName(fresh.withColumn("fresh", F.lit(1)))
     figures = [c for c in SUMMARY_SCHEMA.fieldNames() if c not in S.REGION_GROUP]
     merged = both.groupBy(*S.REGION_GROUP).agg(F.max(F.struct("fresh", *figures)).alias("latest"))
-    return warehouse.write(SUMMARY, merged.select(*[f"latest.{c}" for c in figures], *S.REGION_GROUP))
+    return merged.select(*[f"latest.{c}" for c in figures], *S.REGION_GROUP)
+
+
+def merge_sales_summary(warehouse: Warehouse, star: Star, start: dt.date | str | None,
+                        end: dt.date | str | None) -> DataFrame:
+    """Incremental refresh of the stored summary by one date range (``merged_summary``).
+    Merging the same range twice gives the same table."""
+    stored = warehouse.read_or_empty(SUMMARY, SUMMARY_SCHEMA)
+    return warehouse.write(SUMMARY, merged_summary(stored, star, start, end))
 
 
 def _store(warehouse: Warehouse, name: str, build: Callable[[], DataFrame],

@@ -8,7 +8,8 @@ import re
 
 import pytest
 
-from starmart.plans import jobs
+from starmart.plans import jobs, publishing
+from starmart.sources import read_star
 
 
 def plan(df) -> str:
@@ -113,3 +114,15 @@ def test_latest_count_needs_no_window_sort(spark, tiny):
     assert "Window" not in text and "Sort" not in text
     # The latest row per pair is combined inside each task before the shuffle.
     assert len(re.findall(r"^\(\d+\) HashAggregate", text, re.MULTILINE)) == 2
+
+
+def test_merging_the_summary_reads_the_orders_once(spark, tiny):
+    star = read_star(spark, tiny)
+    stored = spark.createDataFrame([], publishing.SUMMARY_SCHEMA)
+    text = plan(publishing.merged_summary(stored, star, "2025-01-01", "2025-03-31"))
+    assert len(re.findall(r"^Location: .*fact_orders", text, re.MULTILINE)) == 1
+
+
+def test_product_classes_rank_no_whole_catalogue(spark, tiny):
+    windows = re.findall(r"windowspecdefinition\((\S+)", plan(jobs.product_stock_review(spark, tiny)))
+    assert any(w.startswith("step#") for w in windows) and not any(w.startswith(("revenue#", "product_id#")) for w in windows)
