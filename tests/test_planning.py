@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from conftest import assert_matches_sql, duck
 from pyspark.sql import functions as F
 
 from starmart.operators import inventory, planning
 from starmart.plans import jobs
 from starmart.sources import read_star
-from tests.conftest import assert_matches_sql, duck
 
 
 def test_stock_review_equals_its_sql(spark, small):
