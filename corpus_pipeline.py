@@ -16,7 +16,7 @@ from starmart.llm.shared import share_import_path, store
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents unlike those that reviewers marked as good."""
+    """Drop documents unlike those labelled as good."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     chosen = quality.resample(docs, jobs.good_texts(docs, labels))
     return _without(docs, chosen.where("not kept"))

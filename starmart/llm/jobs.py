@@ -52,7 +52,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_texts(documents: DataFrame, labels: DataFrame, most: int = 10_000) -> DataFrame:
-    """Texts that reviewers marked as good and not toxic: all, or ``most`` of them chosen by
+    """Texts labelled as good and not toxic: all, or ``most`` of them chosen by
     a hash of their ids. The bound lets their ids go to every task."""
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").join(documents.select("doc_id"), "doc_id", "left_semi") \
         .select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
