@@ -34,14 +34,15 @@ BLOCKS = CONTAINERS | frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # A start tag of the first kind ends an open element of the second, up to the nearest container.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-# Elements that never hold main text, by tag and by the words in their class, id or role.
+# Elements beside the main text, by tag and by the words in their class, id or role. A name
+# may also tell what a wrapper of the whole page contains; ``Named`` tells them apart.
 ASIDE_TAGS = frozenset("head nav header footer aside form button select menu dialog".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "notice notices alert popup modal overlay newsletter subscribe subscription sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs footer header comment comments disqus reply replies respond share sharing social related "
     "recommended widget pagination pager login signup search toolbar complementary contentinfo".split())
-DEEPEST = 60  # containers below this depth count as part of the one there
+DEEPEST = 60  # containers and named elements below this depth count as part of the one there
 
 
 @dataclass
@@ -54,28 +55,78 @@ class Container:
     in_article: bool  # it or an element around it is marked as the article
 
 
+@dataclass
+class Named:
+    """The page, or an element in it with one of ``ASIDE_NAMES``: a sidebar, or perhaps a
+    wrapper that has one."""
+
+    parent: Named | None
+    depth: int
+    only: bool  # each of its names has such a word, as in "comments" but not in "post comments-open"
+    around: int  # articles around it that start in its parent
+    before: int  # the parent's ``plain`` where this one starts
+    articles: int = 0  # articles that start in it but in no named element further in
+    holds_article: bool = False
+    text: int = 0  # characters in it outside links
+    plain: int = 0  # the same without elements in it that are only named so
+    aside: bool | None = None
+
+    def add_text(self, chars: int) -> None:
+        named, plain = self, True
+        while named is not None:
+            named.text += chars
+            named.plain += chars if plain else 0
+            named, plain = named.parent, not named.only
+
+    def add_article(self) -> None:
+        self.articles += 1
+        named = self
+        while named is not None and not named.holds_article:
+            named.holds_article, named = True, named.parent
+
+    def is_aside(self) -> bool:
+        """Whether it stands beside the main text, asked when the whole page is read."""
+        if self.aside is None:
+            self.aside = self.parent is not None and (self.parent.is_aside() or not self._is_wrapper())
+        return self.aside
+
+    def _is_wrapper(self) -> bool:
+        """It holds the article, or most of the text in its parent. Comments are often longer
+        than what they follow, so an element that is only named so needs far more than there
+        is beside it, and hardly any before it."""
+        if self.only:
+            most = not self.parent.plain or self.plain > max(4 * self.parent.plain, 20 * self.before)
+        else:
+            most = 2 * self.text > self.parent.plain
+        if self.parent.articles > self.around:  # there is an article beside it
+            return most and (self.holds_article or self.around > 0)
+        return most or self.holds_article
+
+
 @dataclass
 class Block:
     """Text of one paragraph, heading, list item or the like."""
 
     container: Container
-    text: list[str] = field(default_factory=list)
-    linked: int = 0  # characters inside links
+    parts: list[tuple[Named, str, bool]] = field(default_factory=list)  # where it stands, text, whether it is a link
 
 
 def read_blocks(page: str) -> list[tuple[Container, str, int]]:
     """The blocks of a page outside menus, adverts and the like, in page order: where each
     stands, its text with white space made even, and how much of it is links."""
     root = Container("", None, 0, False)
-    # Open elements: tag, container, whether it is set aside.
-    open_elements: list[tuple[str, Container, bool]] = [("", root, False)]
+    whole = Named(None, 0, False, 0, 0)
+    # Open elements: tag, container, whether its tag sets it aside, the named element around
+    # it, and the number of articles between the two.
+    open_elements: list[tuple[str, Container, bool, Named, int]] = [("", root, False, whole, 0)]
     blocks, block, links, at = [], Block(root), 0, 0
 
     def add(text: str) -> None:
         if text and not open_elements[-1][2]:
             text = markup.unescape(text) if "&" in text else text
-            block.text.append(text)
-            block.linked += len(text) if links else 0
+            named = open_elements[-1][3]
+            named.add_text(0 if links else len(text.strip()))
+            block.parts.append((named, text, links > 0))
 
     def close(tags: tuple[str, ...], within: frozenset[str] = frozenset()) -> None:
         for i in range(len(open_elements) - 1, 0, -1):
@@ -104,21 +155,30 @@ def read_blocks(page: str) -> list[tuple[Container, str, int]]:
                 close(("p",), CONTAINERS)
             if tag in ENDS:
                 close(ENDS[tag], CONTAINERS - {"td"} | {"table", "ul", "ol", "dl"})
-            _, container, aside = open_elements[-1]
+            _, container, aside, named, around = open_elements[-1]
             names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(found[4])} if "=" in found[4] else {}
-            words = set(re.findall("[a-z]+", " ".join(names.values()).lower()))
-            aside = aside or tag in ASIDE_TAGS or (tag not in ("body", "html", "article", "main") and not words.isdisjoint(ASIDE_NAMES))
+            aside = aside or tag in ASIDE_TAGS
+            listed = [not ASIDE_NAMES.isdisjoint(re.findall("[a-z]+", name)) for name in " ".join(names.values()).lower().split()]
+            if not aside and (tag == "main" or tag == "article" and not any(listed)):
+                named.add_article()
+                around += 1
+            elif not aside and any(listed) and tag not in ("body", "html", "article") and named.depth < DEEPEST:
+                named, around = Named(named, named.depth + 1, all(listed), around, named.plain), 0
             if tag in CONTAINERS and container.depth < DEEPEST:
                 classes = sorted(set(re.sub(r"\d+", "", names.get("class", "")).split()))
                 container = Container(f"{container.path}>{'.'.join([tag, *classes])}", container, container.depth + 1,
                                       container.in_article or tag in ("article", "main"))
-            open_elements.append((tag, container, aside))
+            open_elements.append((tag, container, aside, named, around))
         if tag in BLOCKS:
             block = Block(open_elements[-1][1])
     add(page[at:])
     blocks.append(block)
-    even = ((b.container, " ".join("".join(b.text).split()), b.linked) for b in blocks if b.text)
-    return [b for b in even if b[1]]
+    found_blocks = []
+    for block in blocks:
+        parts = [(text, linked) for named, text, linked in block.parts if not named.is_aside()]
+        if even := " ".join("".join(text for text, _ in parts).split()):
+            found_blocks.append((block.container, even, sum(len(text) for text, linked in parts if linked)))
+    return found_blocks
 
 
 def score_paths(blocks: list[tuple[Container, str, int]]) -> dict[str, int]:

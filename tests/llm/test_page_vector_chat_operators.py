@@ -28,6 +28,20 @@ def test_main_text(page, text):
     assert html_text.main_text(page, None) == text
 
 
+STORY, TALK = "<p>A story with many words.</p>", "<p>Talk about it.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='site with-sidebar'><article>{STORY}</article><div class='sidebar'>{TALK}</div></div>",
+    f"<div class='with-sidebar'><div id='header'>Site</div><div class='entry'>{STORY}</div></div><div class='ad'>Buy</div>",
+    f"<div class='post comments-open'>{STORY}</div><div class='comments'>{TALK * 9}</div>",
+    f"<div class='post comments-open'>{STORY}</div><ol class='comments'><li class='comment'><article class='comment-body'>{TALK * 9}</article></ol>",
+    f"<main><div class='notice-page text'>{STORY}<span class='share'>Share</span></div><div class='comments'>{TALK * 3}</div></main>",
+    f"<article>{STORY}</article><div class='related posts'><article>{TALK}</article></div>"])
+def test_a_wrapper_named_after_a_part_is_not_set_aside(page):
+    assert html_text.main_text(page, None) == "A story with many words."
+
+
 def test_pages_of_a_host_are_read_alike(spark):
     def page(i, story, other):
         return f"<div class='story{i}'><p>{story}</p></div><div class='teaser'><p>{other}</p></div>"
