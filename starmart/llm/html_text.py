@@ -31,6 +31,7 @@ CONTAINERS = frozenset("body main article section div td center".split())
 BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption blockquote pre figure figcaption hr "
     "address details summary nav header footer aside form fieldset menu dialog html head".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # A start tag of the first kind ends an open element of the second, up to the nearest container.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -108,12 +109,14 @@ class Block:
     """Text of one paragraph, heading, list item or the like."""
 
     container: Container
+    heading: int = 0  # 1 to 6 for h1 to h6
     parts: list[tuple[Named, str, bool]] = field(default_factory=list)  # where it stands, text, whether it is a link
 
 
-def read_blocks(page: str) -> list[tuple[Container, str, int]]:
+def read_blocks(page: str) -> list[tuple[Container, str, int, int]]:
     """The blocks of a page outside menus, adverts and the like, in page order: where each
-    stands, its text with white space made even, and how much of it is links."""
+    stands, its text with white space made even, how much of it is running text (less for
+    links, nothing for lists of them), and its level if it is a heading, else 0."""
     root = Container("", None, 0, False)
     whole = Named(None, 0, False, 0, 0)
     # Open elements: tag, container, whether its tag sets it aside, the named element around
@@ -170,28 +173,68 @@ def read_blocks(page: str) -> list[tuple[Container, str, int]]:
                                       container.in_article or tag in ("article", "main"))
             open_elements.append((tag, container, aside, named, around))
         if tag in BLOCKS:
-            block = Block(open_elements[-1][1])
+            block = Block(open_elements[-1][1], int(tag[1]) if tag in HEADINGS and not found[2] else 0)
     add(page[at:])
     blocks.append(block)
     found_blocks = []
     for block in blocks:
         parts = [(text, linked) for named, text, linked in block.parts if not named.is_aside()]
         if even := " ".join("".join(text for text, _ in parts).split()):
-            found_blocks.append((block.container, even, sum(len(text) for text, linked in parts if linked)))
+            linked = sum(len(text) for text, linked in parts if linked)
+            found_blocks.append((block.container, even, max(0, len(even) - 3 * linked), block.heading))
     return found_blocks
 
 
-def score_paths(blocks: list[tuple[Container, str, int]]) -> dict[str, int]:
+def around(container: Container) -> list[Container]:
+    """The container and all around it, from the outermost on."""
+    found = []
+    while container is not None and container.path:
+        found.append(container)
+        container = container.parent
+    return found[::-1]
+
+
+def whole_text(blocks: list[tuple[Container, str, int, int]]) -> Container | None:
+    """The innermost container that holds the longest running text of the page and the heading
+    above it or, if that may head only a part, the running text next to it; None inside an article."""
+    sizes: dict[int, int] = defaultdict(int)
+    for container, _, weight, heading in blocks:
+        sizes[id(container)] += 0 if heading else weight
+    longest = max((b[0] for b in blocks), key=lambda container: sizes[id(container)], default=None)
+    if longest is None or longest.in_article or not longest.path:
+        return None
+    chain = around(longest)
+    start = next(i for i, b in enumerate(blocks) if b[0] is longest and b[2] and not b[3]) if sizes[id(longest)] else 0
+    # The heading is the last one of the highest level above the text. Links are no headings.
+    above = [(heading, -i) for i, (_, _, weight, heading) in enumerate(blocks[:start]) if heading and weight]
+    if above:
+        level, last = min(above)
+        beside = {id(c) for c in around(blocks[-last][0])}
+        shared = next((c for c in reversed(chain) if id(c) in beside), None)
+        if level == 1 or shared is not longest:
+            return shared
+    held: dict[int, int] = defaultdict(int)
+    for container, _, weight, heading in blocks:
+        for c in around(container):
+            held[id(c)] += 0 if heading else weight
+    # Parts of the whole body need not belong together.
+    return next((c for c in reversed(chain) if held[id(c)] > sizes[id(longest)] and not c.path.rpartition(">")[2].startswith("body")), longest)
+
+
+def score_paths(blocks: list[tuple[Container, str, int, int]]) -> dict[str, int]:
     """Votes of one page: a thousand, shared among its container paths. Text counts for its
-    container, for all around it up to the article, and half as much for each further one."""
+    container, for all around it up to the article or ``whole_text``, and half as much for
+    each further one."""
     scores: dict[str, float] = defaultdict(float)
-    for container, text, linked in blocks:
-        weight = max(0, len(text) - 3 * linked)
-        while container is not None and container.path:
+    whole = whole_text(blocks)
+    for container, _, weight, _ in blocks:
+        chain = around(container)
+        full = whole is not None and len(chain) >= whole.depth and chain[whole.depth - 1] is whole
+        for container in reversed(chain):
             scores[container.path] += weight
-            if not (container.in_article and container.parent is not None and container.parent.in_article):
+            in_article = container.in_article and container.parent is not None and container.parent.in_article
+            if not (in_article or full and container.depth > whole.depth):
                 weight /= 2
-            container = container.parent
     total = sum(scores.values())
     return {path: round(1000 * score / total) for path, score in scores.items()} if total else {}
 
@@ -206,11 +249,11 @@ def main_text(page: str, path: str | None) -> str:
     it has none of them; the whole page if no container has text."""
     blocks = read_blocks(page)
     for wanted in (path, best_path(score_paths(blocks))):
-        inside = [text for container, text, _ in blocks
+        inside = [text for container, text, _, _ in blocks
                   if wanted and (container.path == wanted or container.path.startswith(wanted + ">"))]
         if inside:
             return "\n\n".join(inside)
-    return "\n\n".join(text for _, text, _ in blocks)
+    return "\n\n".join(text for _, text, _, _ in blocks)
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",

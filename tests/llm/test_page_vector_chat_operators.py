@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
 import uuid
 
 import pytest
@@ -42,6 +43,18 @@ def test_a_wrapper_named_after_a_part_is_not_set_aside(page):
     assert html_text.main_text(page, None) == "A story with many words."
 
 
+@pytest.mark.parametrize("inside", [
+    f"<h1>Title</h1><div class='entry'>{STORY * 9}</div>",
+    f"<h1>Title</h1><div class='entry'><h2>Part</h2>{STORY * 9}</div><div class='end'>{STORY}</div>",
+    f"<div class='head'><h2>Title</h2></div><div class='text'><div class='entry'>{STORY * 9}</div></div>",
+    f"<div class='lead'>{STORY}</div><div class='entry'>{STORY * 9}</div>",
+    f"<div class='lead'>{STORY}</div><div class='entry'><h2>Part</h2>{STORY * 9}</div>",
+    f"<h1>Title</h1><div class='lead'>{STORY}</div><section>{STORY * 4}</section><section>{STORY * 5}</section>"])
+def test_title_and_lead_stay_with_the_text(inside):
+    page = f"<body><div class='page'><div class='post'>{inside}</div></div><div class='legal'><p>All rights reserved.</p></div></body>"
+    assert html_text.main_text(page, None) == "\n\n".join(re.findall("[^<>]+(?=</[hp])", inside))
+
+
 def test_pages_of_a_host_are_read_alike(spark):
     def page(i, story, other):
         return f"<div class='story{i}'><p>{story}</p></div><div class='teaser'><p>{other}</p></div>"
