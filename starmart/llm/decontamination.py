@@ -84,10 +84,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = 1
 
     An item of fewer than ``span`` words, but at least one, counts as one short window; a
     null or wordless text has no words and is never hit. Repeated items give one id each
-    once; items with a null id are ignored. Document ids must be unique and not null;
-    benchmark ids may repeat. An empty benchmark hits nothing. Further columns are ignored."""
+    once; items with a null id hit like others but have no id to list. Every document row
+    gives one row, also if its id is null or repeated. An empty benchmark hits nothing.
+    Further columns are ignored."""
     items = benchmark.select(benchmark[item_column].cast("string").alias("item"), words_of(benchmark[item_text_column]).alias("item_words")) \
-        .where("item is not null and size(item_words) > 0").distinct()
+        .where("size(item_words) > 0").distinct()
     def placed(words: Column) -> Column:
         return _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: placed_prints_of(h, span, gram, short))
 
@@ -99,25 +100,27 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = 1
     item_prints = store(item_prints, "item-prints")
 
     # One pass over all texts: the number of words, and whether any print is known.
-    texts = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
+    # Rows are told apart by a number of their own, stored so that it stays the same.
+    texts = store(documents.select(F.monotonically_increasing_id().alias("row"), documents[id_column].alias("id"),
+                                   documents[text_column].alias("text")), "numbered-texts")
     words = F.transform(loose_words_of(F.col("text")), lambda w: F.xxhash64(w))
     summary = _let(words, lambda h: F.struct(F.size(h).alias("n_words"), prints_of(h, span, gram, short).alias("prints")))
-    printed = texts.select("id", F.explode(F.array(summary)).alias("summary"))
+    printed = texts.select("row", "id", F.explode(F.array(summary)).alias("summary"))
     known = item_prints.select("hash").distinct().withColumn("known", F.lit(True))
     counted = store(printed.select(
-        "id", "summary.n_words", F.explode_outer("summary.prints").alias("hash")).join(known, "hash", "left")
-                    .groupBy("id").agg(F.max("n_words").alias("n_words"), F.max("known").alias("known")), "word-counts")
+        "row", "id", "summary.n_words", F.explode_outer("summary.prints").alias("hash")).join(known, "hash", "left")
+                    .groupBy("row", "id").agg(F.max("n_words").alias("n_words"), F.max("known").alias("known")), "word-counts")
 
     # Only candidates are read again, now with places.
-    # Their ids are stored by themselves, so that Spark knows how few they are.
-    hit = store(counted.where("known").select("id"), "candidate-ids")
-    candidates = store(texts.join(hit, "id", "left_semi"), "candidates")
-    offsets = candidates.select("id", F.explode(placed(loose_words_of(F.col("text")))).alias("print")) \
-        .select("id", F.col("print.hash").alias("hash"), F.col("print.at").alias("at")) \
-        .join(item_prints, "hash").select("id", "item_key", "item_size", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
+    # Their numbers are stored by themselves, so that Spark knows how few they are.
+    hit = store(counted.where("known").select("row"), "candidate-rows")
+    candidates = store(texts.join(hit, "row", "left_semi"), "candidates")
+    offsets = candidates.select("row", F.explode(placed(loose_words_of(F.col("text")))).alias("print")) \
+        .select("row", F.col("print.hash").alias("hash"), F.col("print.at").alias("at")) \
+        .join(item_prints, "hash").select("row", "item_key", "item_size", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
     first, needed = F.greatest("offset", F.lit(0)), F.least(F.lit(span), F.col("item_size"))
-    laid = store(store(candidates.select("id", words_of(F.col("text")).alias("words")), "candidate-words").join(offsets, "id")
-                 .select("id", "item_key", first.alias("first"), (first - F.col("offset")).alias("item_first"), needed.alias("needed"),
+    laid = store(store(candidates.select("row", words_of(F.col("text")).alias("words")), "candidate-words").join(offsets, "row")
+                 .select("row", "item_key", first.alias("first"), (first - F.col("offset")).alias("item_first"), needed.alias("needed"),
                          F.slice("words", first + 1, F.col("offset") + F.col("item_size") - first).alias("part"))
                  .join(items.select("item_key", "item", "item_words"), "item_key"), "laid")
     equal = F.zip_with("part", F.slice("item_words", F.col("item_first") + 1, F.greatest(F.size("part"), F.lit(0))),
@@ -126,10 +129,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = 1
         F.filter(F.sequence(F.lit(0), F.greatest(F.size(same) - F.col("needed"), F.lit(0))),
                  lambda i: (F.size(same) - i >= F.col("needed")) & ~F.array_contains(F.slice(same, i + 1, F.col("needed")), False)),
         lambda i: F.sequence(F.col("first") + i, F.col("first") + i + F.col("needed") - 1)))))
-    hits = laid.select("id", "item", places.alias("places")).where(F.size("places") > 0)
-    found = hits.groupBy("id").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n_hit"),
+    hits = laid.select("row", "item", places.alias("places")).where(F.size("places") > 0)
+    found = hits.groupBy("row").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n_hit"),
                                    F.sort_array(F.collect_set("item")).alias("items"))
-    return counted.join(found, "id", "left").select(
+    return counted.join(found, "row", "left").select(
         F.col("id").alias(id_column), F.col("n_words").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"))

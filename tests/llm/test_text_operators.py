@@ -120,6 +120,15 @@ def test_contamination_equals_comparing_all_windows(spark, seed):
     assert {r.doc_id: (r.n_words, r.n_hit, list(r["items"]), r.contaminated) for r in found} == expected
 
 
+def test_contamination_of_rows_and_items_without_ids_of_their_own(spark):
+    documents = spark.createDataFrame([(1, "x a b c"), (1, "y"), (1, "y"), (None, "a b c"), (None, "d e z"), (None, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "a b c"), (None, "d e")], "item_id long, text string")
+    found = decontamination.find_contamination(documents, benchmark).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([
+        (1, 4, 3, ["7"], True), (1, 1, 0, [], False), (1, 1, 0, [], False),
+        (None, 3, 3, ["7"], True), (None, 3, 2, [], True), (None, 0, 0, [], False)], key=repr)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     found = decontamination.find_contamination(frame(spark, ["a b", None]), benchmark).collect()
