@@ -33,10 +33,11 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 COMPRESSION = 3
 MOST_READERS = 10_000  # tasks that read archives; each may read many
 LINE_END = b"\r\n"
+NO_ID = "unknown"  # stands for a null page id
 
 
-def record_id(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def record_id(page_id: int | None) -> str:
+    return f"<urn:page:{NO_ID if page_id is None else page_id}>"
 
 
 def record(kind: str, headers: dict[str, str], block: bytes) -> bytes:
@@ -47,7 +48,7 @@ def record(kind: str, headers: dict[str, str], block: bytes) -> bytes:
     return gzip.compress(b"WARC/1.1\r\n" + head.encode() + LINE_END + block + LINE_END * 2, COMPRESSION, mtime=0)
 
 
-def page_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def page_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """The record of one page: a response with its payload, or a revisit without it."""
     target = re.sub(r"[\s\x00-\x1f\x7f]", lambda c: "".join(f"%{b:02X}" for b in c[0].encode()), url or "") or record_id(page_id)[1:-1]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -66,7 +67,7 @@ class RollingWriter:
         self.task, self.file_bytes, self.date = task, file_bytes, date
         self.out, self.files = None, 0
 
-    def write(self, page_id: int, data: bytes) -> Iterator[tuple]:
+    def write(self, page_id: int | None, data: bytes) -> Iterator[tuple]:
         """Add a record; yields the manifest row of each file that this completes."""
         if self.out is None:
             self.name = f"{self.folder}/.incomplete-{self.task:05d}-{uuid.uuid4().hex}"
@@ -101,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
 
     The payload is the page in UTF-8, empty for a null. Of equal payloads of at least
     ``LEAST_REVISIT_BYTES`` bytes the page with the smallest id is a response and the others
-    revisit it. Ids must not be null; pages with equal ids get a record each. A page
+    revisit it. Pages with equal ids, or without one, get a record each. A page
     without url is filed under its record id. An empty table gives an empty manifest. All
     records carry ``date``, so equal input gives equal files."""
     spark = pages.sparkSession
@@ -114,7 +115,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                         F.coalesce(pages[html_column], F.lit("")).alias("html"))
     digests = store(rows.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).select("id", F.sha2("html", 256).alias("digest")), "payloads")
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = digests.join(first, "digest").where("id != first").distinct()
+    revisits = digests.join(first, "digest").where("first is not null and not id <=> first").distinct()
     # References travel as short rows that sort before their page, so pages move only once.
     marked = rows.select("id", F.lit(None).cast("long").alias("refers_to"), "url", "html").unionByName(
         revisits.select("id", F.col("first").alias("refers_to"), F.lit(None).cast("string").alias("url"), F.col("digest").alias("html")))
@@ -184,7 +185,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = False)
     width = 7 if with_payload else 5
 
     def number(urn: str | None) -> int | None:
-        return int(urn.removesuffix(">").rpartition(":")[2]) if urn else None
+        name = urn.removesuffix(">").rpartition(":")[2] if urn else NO_ID
+        return None if name == NO_ID else int(name)
 
     def read_file(system: fs.FileSystem, name: str) -> Iterator[tuple]:
         with system.open_input_stream(name, compression=None) as stream:

@@ -86,6 +86,15 @@ def test_archives_round_trip(spark):
     assert sorted(again) == sorted(manifest)
 
 
+def test_pages_without_an_id_are_archived(spark):
+    pages = [(None, "a", "x" * 200), (None, "b", "y" * 200), (None, "c", "y" * 200), (None, None, None), (5, "d", "x" * 200)]
+    folder = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
+    assert sum(r.records for r in warc.write_archives(frame(spark, pages), folder).collect()) == 5
+    found = {r.url: (r.page_id, r.refers_to, r.payload) for r in warc.read_archives(spark, folder, with_payload=True).collect()}
+    assert found == {"a": (None, 5, None), "b": (None, None, "y" * 200), "c": (None, None, "y" * 200),
+                     "urn:page:unknown": (None, None, ""), "d": (5, None, "x" * 200)}
+
+
 def test_no_pages_give_an_empty_archive(spark):
     folder = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
     assert warc.write_archives(frame(spark, [(1, "u", "x")]).where("false"), folder).collect() == []
