@@ -10,34 +10,46 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm import bpe, decontamination, jobs, language_id, quality, simhash
 from starmart.llm.shared import share_import_path, store
 
+ROW = "row_of_stage"  # tells documents apart within a stage, as ids may be null or repeated
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents unlike those labelled as good."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    chosen = quality.resample(docs, jobs.good_texts(docs, labels))
-    return _without(docs, chosen.where("not kept"))
+    rows = _numbered(docs)
+    chosen = quality.resample(rows, jobs.good_texts(docs, labels), row_column=ROW)
+    return _without(rows, chosen.where("not kept"))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = language_id.train_language_model(docs, vocabulary)
-    return _without(docs, store(language_id.predict_language(docs, model).where("lang_pred = 'und' or score < 0.5"), "unidentified"))
+    rows = _numbered(docs)
+    found = language_id.predict_language(rows, model, id_column=ROW)
+    return _without(rows, store(found.where("lang_pred = 'und' or score < 0.5"), "unidentified"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, store(simhash.near_duplicates(docs).where("doc_id != component_id"), "duplicates"))
+    """Keep one document of each group of near duplicates: one with the smallest id, or any
+    if none has an id."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(rows, id_column=ROW).select(ROW, "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+    first = groups.join(rows.select(ROW, "doc_id").hint("merge"), ROW).groupBy("component_id").agg(smallest.alias("first"))
+    return rows.join(store(first.select(f"first.{ROW}"), "first-of-each").hint("merge"), ROW, "left_semi").drop(ROW)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, decontamination.find_contamination(docs, benchmark).where("contaminated"))
+    rows = _numbered(docs)
+    return _without(rows, decontamination.find_contamination(rows, benchmark, id_column=ROW).where("contaminated"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +57,16 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents but for the rejected ones. Rejects grow with the corpus, so both sides
-    are shuffled rather than the ids sent to every task. Repeated rows of one id go or stay
-    together; a row without an id stays. Columns beyond the id and the text pass through."""
-    return docs.join(rejected.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that it stays the same."""
+    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered documents but for the rejected ones, without their numbers. Rejects grow
+    with the corpus, so both sides are shuffled rather than the numbers sent to every task.
+    Columns beyond the id and the text pass through."""
+    return rows.join(rejected.select(ROW).hint("merge"), ROW, "left_anti").drop(ROW)
 
 
 STAGES = [

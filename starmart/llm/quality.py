@@ -74,20 +74,21 @@ def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 
 def importance_weights(documents: DataFrame, ratio: np.ndarray, id_column: str = "doc_id",
-                       text_column: str = "text") -> DataFrame:
+                       text_column: str = "text", row_column: str | None = None) -> DataFrame:
     """For each row its id and ``log_weight``, the log ratio summed over its n-grams; null
-    for a text without any token."""
+    for a text without any token. A ``row_column`` of whole numbers is passed through."""
+    passed = [row_column] if row_column else []
     sent = documents.sparkSession.sparkContext.broadcast(ratio)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights = [float(sent.value[buckets.astype(np.int64)].sum()) if len(buckets) else None
                        for _, texts in text_slices(batch.column(1).to_pylist()) for buckets in ngram_buckets(texts)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())],
-                                             names=[id_column, "log_weight"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64()), *batch.columns[2:]],
+                                             names=[id_column, "log_weight", *passed])
 
-    rows = documents.select(documents[id_column].cast("long").alias(id_column), documents[text_column])
-    return rows.mapInArrow(weigh, f"{id_column} long, log_weight double")
+    rows = documents.select(documents[id_column].cast("long").alias(id_column), documents[text_column], *passed)
+    return rows.mapInArrow(weigh, ", ".join([f"{id_column} long, log_weight double", *(f"{c} long" for c in passed)]))
 
 
 def kth_largest(values: DataFrame, k: int, direct: int = 10_000) -> float | None:
@@ -115,7 +116,7 @@ def kth_largest(values: DataFrame, k: int, direct: int = 10_000) -> float | None
 
 
 def resample(documents: DataFrame, good_texts: DataFrame, keep: int | None = None, seed: int = 1,
-             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+             id_column: str = "doc_id", text_column: str = "text", row_column: str | None = None) -> DataFrame:
     """Draw ``keep`` rows in proportion to how much more likely their text is under the
     model of ``good_texts`` (one column) than under that of all ``documents``.
 
@@ -123,11 +124,12 @@ def resample(documents: DataFrame, good_texts: DataFrame, keep: int | None = Non
     and ``kept``. By default as many rows are kept as have a text that is no less likely
     among the good texts. The noise is a hash of the seed and the id, so a run can be
     repeated. Rows that tie with the last one kept are kept too; a null, empty or blank
-    text has a null weight and is never kept. Without any good text all weights are zero."""
+    text has a null weight and is never kept. Without any good text all weights are zero.
+    A ``row_column`` of whole numbers is passed through, to tell rows of one id apart."""
     texts = documents.select(text_column).where(F.col(text_column).isNotNull())
     ratio = log_ratio(count_ngrams(good_texts), count_ngrams(texts))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(1 << 40)) + 0.5) / (1 << 40)
-    weighed = store(importance_weights(documents, ratio, id_column, text_column)
+    weighed = store(importance_weights(documents, ratio, id_column, text_column, row_column)
                     .withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))), "importance")
     if keep is None:
         keep = weighed.where("log_weight >= 0").count()

@@ -50,6 +50,21 @@ def test_a_stage_keeps_whole_rows_and_bears_odd_ones(spark, folder, name, stage)
     assert stage(spark, documents.where("false"), folder).collect() == []
 
 
+def test_rows_without_an_id_of_their_own_are_judged_by_their_text(spark, folder):
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    clean, tainted = (documents.where(f"doc_id = {i}").first().text for i in (9006, 9007))
+
+    def kept(name, rows):
+        made = spark.createDataFrame(rows, "doc_id long, text string")
+        return sorted(map(tuple, stages[name](spark, made, folder).collect()), key=repr)
+
+    assert kept("near_duplicates", [(None, clean), (3, clean), (2, clean), (2, clean), (None, "a b c d"), (None, "a b c d")]) \
+        == sorted([(2, clean), (None, "a b c d")], key=repr)
+    assert kept("decontamination", [(None, clean), (None, tainted), (1, clean), (1, tainted)]) == sorted([(None, clean), (1, clean)], key=repr)
+    assert (None, None) not in kept("quality", [(None, None), (None, clean), (1, clean)])
+
+
 def test_the_pipeline_encodes_what_every_stage_kept(spark, folder):
     found = corpus_pipeline.run(spark, folder)
     assert found.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
