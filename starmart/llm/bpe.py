@@ -23,13 +23,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from starmart.llm.shared import WordMemo, held, text_slices
+from starmart.llm.shared import WordMemo, held, runs_of, text_slices
 
 SCHEMA = "{id} long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 NEVER = 1 << 60
-# White space that str.split() knows and the tokenizer's pattern does not.
-SEPARATORS = re.compile("[\x1c-\x1f]")
-SPACES = regex.compile(r"\p{White_Space}+")
+# Words of the tokenizer's own pattern that a worker keeps, beside the runs of text they make up.
+KNOWN_WORDS = 300_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -77,6 +76,7 @@ class TrieEncoder:
         if not self.ending:
             self.final = self.inner
         self.longest = max(map(len, [*self.inner, *self.final]))
+        self.known = WordMemo(self.encode_words, KNOWN_WORDS)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that have stood at one border of ``token`` while it was built, each
@@ -152,6 +152,11 @@ class TrieEncoder:
             yield ids[::-1]
             before = word[:len(last) - 1]
 
+    def encode_words(self, words: list[str]) -> Iterator[tuple[bytes, str]]:
+        """Like ``encode_chunks``, for sorted words of the tokenizer's pattern, spelt in its letters."""
+        for ids in self.encode_sorted(words):
+            yield struct.pack(f"<{len(ids)}I", *ids), self.decode(ids)
+
     def encode_chunks(self, chunks: list[str]) -> Iterator[tuple[bytes, str]]:
         """For each run of text without white space: its ids as little-endian 32-bit
         integers, and the text that they decode to."""
@@ -159,11 +164,10 @@ class TrieEncoder:
         spelt = {w: w if w.isascii() else "".join(map(self.letters.__getitem__, w.encode()))
                  for w in {w for p in parts for w in p}}
         spelt = {w: s.translate(self.letters) if w.isascii() and not w.isprintable() else s for w, s in spelt.items()}
-        ordered = sorted(set(spelt.values()))
-        ids = dict(zip(ordered, self.encode_sorted(ordered)))
+        self.known.learn([spelt.values()])
         for part in parts:
-            found = [i for w in part for i in ids[spelt[w]]]
-            yield struct.pack(f"<{len(found)}I", *found), self.decode(found)
+            found = [self.known[spelt[w]] for w in part]
+            yield found[0] if len(found) == 1 else (b"".join([f[0] for f in found]), " ".join([f[1] for f in found]))
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids: this tokenizer has no decoder, so tokens are set apart by
@@ -186,7 +190,7 @@ def encode_texts(encoder: TrieEncoder, memo: WordMemo, texts: list[str]) -> Iter
     split = []
     for text in texts:
         pieces = encoder.added_pattern.split(text) if encoder.added_pattern and "<|" in text else [text]
-        split.append([(p, SPACES.split(p) if SEPARATORS.search(p) else p.split()) for p in pieces])
+        split.append([(p, runs_of(p)) for p in pieces])
     memo.learn(chunks for pieces in split for p, chunks in pieces if p not in encoder.added)
     for pieces in split:
         found = []

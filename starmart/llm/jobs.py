@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (bpe, conversations, decontamination, html_text, language_id, quality, simhash, token_counts,
-                          vector_search, warc)
+from starmart.llm import (bpe, conversations, decontamination, html_text, language_id, packing, quality, simhash,
+                          token_counts, vector_search, warc)
 from starmart.llm.shared import share_import_path, work_folder
 
 CONTEXT_TOKENS = 4096
@@ -91,3 +91,10 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = work_folder(spark, "archives")
     warc.write_archives(_table(spark, folder, "pages"), archives)
     return warc.read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, cut and packed into sequences of one context window, with a checksum
+    of the token ids of each piece."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"), capacity=CONTEXT_TOKENS)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

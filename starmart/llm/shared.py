@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
+import regex
 from pyspark.sql import DataFrame, SparkSession
 
 import starmart
@@ -16,6 +18,9 @@ from starmart.session import shared_folder
 MEMO_WORDS = 600_000
 # Characters of text whose words are held as Python objects at one time.
 SLICE_CHARS = 1_000_000
+# White space that str.split() knows and Unicode does not.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+SPACES = regex.compile(r"\p{White_Space}+")
 
 
 def share_import_path(spark: SparkSession) -> None:
@@ -55,24 +60,34 @@ def text_slices(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
             start, chars = i + 1, 0
 
 
+def runs_of(text: str) -> list[str]:
+    """The runs of a text between white space as Unicode defines it."""
+    return SPACES.split(text) if SEPARATORS.search(text) else text.split()
+
+
 class WordMemo(dict):
     """Values of distinct words, computed once per task for each new word.
 
     ``compute`` takes the new words in sorted order and yields one value for each.
-    The memo is emptied when it would pass ``limit`` words, so its memory is bounded
-    and its results never depend on what it holds."""
+    When the memo would pass ``limit`` words, only those asked for more than once since the
+    last time stay, or none if they are too many. So its memory is bounded, and its results
+    never depend on what it holds."""
 
     def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = MEMO_WORDS):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.repeated = compute, limit, set()
 
     def learn(self, texts: Iterable[list[str]]) -> None:
         """Make sure that the words of all these texts have values."""
         distinct = set().union(*texts)
         fresh = distinct.difference(self)
+        self.repeated |= distinct - fresh
         if len(self) + len(fresh) > self.limit:
+            few = len(self.repeated) + len(fresh) <= 3 * self.limit // 4
+            kept = {word: self[word] for word in self.repeated} if few else {}
             self.clear()
-            fresh = distinct
+            self.update(kept)
+            self.repeated, fresh = set(), distinct.difference(kept)
         ordered = sorted(fresh)
         self.update(zip(ordered, self.compute(ordered)))
 
