@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import __version__
 from starmart import schema as S
-from starmart.operators import approx, constraints, explore, inventory, planning, prepare, quality, reports
+from starmart.operators import (approx, baskets, constraints, explore, inventory, planning, prepare, quality, reports, slips,
+                                stock_history)
 from starmart.plans import cleaning, loading, publishing
 from starmart.sources import read_star, read_table
 from starmart.sources.star import table_path
@@ -406,3 +407,21 @@ def plan_stock_transfers(spark: SparkSession, folder: str) -> DataFrame:
 def clean_star(spark: SparkSession, folder: str) -> DataFrame:
     """Repair the star into a store of its own, apart from the one that loads write to."""
     return cleaning.clean_star(Warehouse.in_shared_folder(spark, f"clean-{_tag(folder)}"), read_star(spark, folder))
+
+
+def reconcile_stock(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return stock_history.reconcile_stock(star.fact_inventory, star.fact_orders)
+
+
+def low_stock_spells(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return stock_history.low_stock_spells(star.fact_inventory, star.dim_products)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_bought_together(read_star(spark, folder).fact_orders)
+
+
+def miskeyed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return slips.miskeyed_orders(read_star(spark, folder).fact_orders)

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_matches_sql
 from starmart import schema as S
-from starmart.operators import constraints, explore, inventory, prepare, quality, reports
+from starmart.operators import baskets, constraints, explore, inventory, prepare, quality, reports, slips, stock_history
 from starmart.plans import jobs
 
 HEALTH_KEYS = [*S.CUSTOMER_GROUP, "missing_email_flag"]
@@ -73,6 +73,10 @@ CASES = {
     "price_deviations_by_category": (jobs.price_deviations_by_category,
                                      quality.PRICE_DEVIATIONS_BY_CATEGORY_SQL),
     "products_below_cost": (jobs.products_below_cost, quality.PRODUCTS_BELOW_COST_SQL),
+    "reconcile_stock": (jobs.reconcile_stock, stock_history.RECONCILE_STOCK_SQL),
+    "low_stock_spells": (jobs.low_stock_spells, stock_history.LOW_STOCK_SPELLS_SQL),
+    "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "miskeyed_orders": (jobs.miskeyed_orders, slips.MISKEYED_ORDERS_SQL),
 }
 
 
@@ -86,7 +90,8 @@ def test_matches_duckdb(spark, small, name):
                                   "duplicate_orders", "primary_key_violations",
                                   "current_stock_position", "quality_by_month", "price_orders",
                                   "region_spelling_variants", "customer_record_conflicts",
-                                  "channel_mix_by_region", "price_deviations_by_category"])
+                                  "channel_mix_by_region", "price_deviations_by_category",
+                                  "reconcile_stock", "products_bought_together", "miskeyed_orders"])
 def test_matches_duckdb_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     if not os.path.isdir(odd):
