@@ -1,10 +1,15 @@
-"""Stored tables that follow deliveries: customer history and incremental order loads."""
+"""Stored tables that follow deliveries: customer history and incremental order loads.
+
+Both are kept in parts, so a delivery reads and rewrites only those it touches: closed
+customer versions lie by the day they ended, orders by ranges of their ids, which rise with
+the order date.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +19,9 @@ from starmart.sources.warehouse import Warehouse
 CUSTOMER_HISTORY = "customer_history"
 CUSTOMER_HISTORY_SCHEMA = T.StructType([*S.DIM_CUSTOMERS.fields, T.StructField("valid_from", T.DateType()),
                                         T.StructField("valid_to", T.DateType())])
+CURRENT = "current"
 ORDERS, ORDER_CONFLICTS = "orders_by_id", "order_conflicts"
+ORDERS_PER_PART = 1_000_000
 
 
 def update_customer_history(warehouse: Warehouse, delivery: DataFrame, delivered_on: dt.date | str) -> DataFrame:
@@ -27,7 +34,10 @@ def update_customer_history(warehouse: Warehouse, delivery: DataFrame, delivered
     Deliveries come in the order of their dates; repeating the last one changes nothing."""
     columns = S.DIM_CUSTOMERS.fieldNames()
     day = F.lit(delivered_on).cast("date")
-    history = warehouse.read_or_empty(CUSTOMER_HISTORY, CUSTOMER_HISTORY_SCHEMA)
+    part = F.coalesce(F.col("valid_to").cast("string"), F.lit(CURRENT))
+    ending = warehouse.spark.range(1).select(F.date_sub(day, 1).cast("string")).first()[0]
+    touched = [CURRENT, ending]
+    history = warehouse.read_parts(CUSTOMER_HISTORY, CUSTOMER_HISTORY_SCHEMA, part, touched)
     current = history.where("valid_to is null").select("customer_id", F.struct(*columns).alias("old"), "valid_from")
     new = delivery.select("customer_id", F.struct(*columns).alias("new"))
 
@@ -40,10 +50,17 @@ def update_customer_history(warehouse: Warehouse, delivery: DataFrame, delivered
     begun = F.when(F.col("new").isNotNull() & ~same, version("new", day, F.lit(None)))
     versions = current.join(new, "customer_id", "full").select(
         F.explode(F.array_compact(F.array(kept, begun))).alias("v")).select("v.*")
-    return warehouse.write(CUSTOMER_HISTORY, history.where("valid_to is not null").unionByName(versions))
+    versions = history.where("valid_to is not null").unionByName(versions)
+    warehouse.commit([warehouse.stage_parts(CUSTOMER_HISTORY, versions, part, touched)])
+    return warehouse.read(CUSTOMER_HISTORY)
+
+
+def order_range(width: int) -> Column:
+    """The range of order ids that a row lies in, as text."""
+    return F.floor(F.col("order_id") / width).cast("string")
 
 
-def upsert_orders(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
+def upsert_orders(warehouse: Warehouse, delivery: DataFrame, orders_per_part: int = ORDERS_PER_PART) -> DataFrame:
     """Apply a delivery of new and corrected orders to the stored ones by order id, and
     return the stored orders.
 
@@ -57,9 +74,11 @@ def upsert_orders(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     ids = delivery.groupBy("order_id").agg(F.min(row).alias("least"), F.max(row).alias("most"))
     agreed = F.col("least").eqNullSafe(F.col("most"))
     fresh = ids.where(agreed).select("least.*")
+    part = order_range(orders_per_part)
+    touched = [r[0] for r in fresh.select(part).distinct().collect()]
     disputed = delivery.join(ids.where(~agreed).select("order_id"), "order_id", "left_semi").select(columns)
-    stored = warehouse.read_or_empty(ORDERS, S.FACT_ORDERS)
+    stored = warehouse.read_parts(ORDERS, S.FACT_ORDERS, part, touched)
     kept = stored.join(fresh.select("order_id"), "order_id", "left_anti").select(columns)
     conflicts = warehouse.read_or_empty(ORDER_CONFLICTS, S.FACT_ORDERS).unionByName(disputed).distinct()
-    warehouse.commit([warehouse.stage(ORDERS, kept.unionByName(fresh)), warehouse.stage(ORDER_CONFLICTS, conflicts)])
+    warehouse.commit([warehouse.stage_parts(ORDERS, kept.unionByName(fresh), part, touched), warehouse.stage(ORDER_CONFLICTS, conflicts)])
     return warehouse.read(ORDERS)

@@ -182,11 +182,10 @@ def reorder_requests(warehouse: Warehouse, star: Star, request_date: dt.date | s
 
     A rerun recomputes the pending requests of its date.  Requests that have been
     decided stay as they are and their store and product get no second one;
-    requests of other dates stay too."""
-    day = F.lit(request_date).cast("date")
-    stored = warehouse.read_or_empty(REQUESTS, REQUESTS_SCHEMA)
-    kept = stored.where((F.col("request_date") != day) | ~F.col("status").eqNullSafe("Pending"))
-    decided = kept.where(F.col("request_date") == day).select(
+    requests of other dates are parts of their own and keep their files."""
+    day, part, touched = F.lit(request_date).cast("date"), F.col("request_date").cast("string"), [str(request_date)]
+    kept = warehouse.read_parts(REQUESTS, REQUESTS_SCHEMA, part, touched).where(~F.col("status").eqNullSafe("Pending"))
+    decided = kept.select(
         F.col("store_id").alias("decided_store"), F.col("product_id").alias("decided_product"))
     packs = F.ceil(F.col("suggested_quantity") / pack_size)
     candidates = inventory.reorder_candidates(star.fact_inventory, star.dim_products, star.dim_stores).select(
@@ -194,7 +193,8 @@ def reorder_requests(warehouse: Warehouse, star: Star, request_date: dt.date | s
         (packs * pack_size).cast("bigint").alias("requested_quantity"), F.lit("Pending").alias("status"))
     fresh = candidates.join(decided, candidates["store_id"].eqNullSafe(F.col("decided_store"))
                             & (candidates["product_id"] == F.col("decided_product")), "left_anti")
-    return warehouse.write(REQUESTS, kept.unionByName(fresh)).where(F.col("request_date") == day)
+    warehouse.commit([warehouse.stage_parts(REQUESTS, kept.unionByName(fresh), part, touched)])
+    return warehouse.read_parts(REQUESTS, REQUESTS_SCHEMA, part, touched)
 
 
 def nightly_refresh(warehouse: Warehouse, raw: Star, run_date: dt.date | str,

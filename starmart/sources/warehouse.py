@@ -11,12 +11,13 @@ so:
   them or none;
 * a job may read a table and write its next version in one go (merges,
   history appends) without overwriting the files it reads;
+* a large table can be kept in parts, of which a change rewrites only those it touches;
 * each commit records the run that made it, so a restarted run can skip the
   steps its interrupted attempt already finished.
 
 Nothing is ever deleted: old versions stay until an operator prunes them.
-Every table is also registered in a Spark catalog database of its store, so SQL
-users can query it by name and two stores never touch each other's tables.
+Every table but those in parts is also registered in a Spark catalog database of its
+store, so SQL users can query it by name and two stores never touch each other's tables.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -51,7 +52,10 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("schema", T.StringType()),
     T.StructField("committed_at", T.StringType()),
+    T.StructField("parts", T.StringType()),  # of a table in parts: their folders by name, as JSON
 ])
+# Column that names the part of a row while it is written.
+PART = "__part"
 
 
 def new_version() -> str:
@@ -115,7 +119,12 @@ class Warehouse:
 
     def _load(self, commit: dict) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(commit["schema"]))
-        return self.spark.read.schema(schema).parquet(commit["path"])
+        if not commit.get("parts"):
+            return self.spark.read.schema(schema).parquet(commit["path"])
+        return self._read_folders(schema, sorted(json.loads(commit["parts"]).values()))
+
+    def _read_folders(self, schema: T.StructType | str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def read(self, name: str) -> DataFrame:
         """The current version of a stored table."""
@@ -159,6 +168,34 @@ class Warehouse:
             records.append(self._record(name, version, path, schema, run_id, rows.get(value, 0)))
         return records
 
+    def read_parts(self, name: str, schema: T.StructType | str, part: Column, wanted: Sequence[str]) -> DataFrame:
+        """The rows of the ``wanted`` parts of a table; no other part is read.  ``part`` is
+        the text that names the part of a row."""
+        commit = self.latest_commit(name)
+        if commit and not commit.get("parts"):
+            return self._load(commit).where(part.isin(*wanted))
+        folders = json.loads(commit["parts"]) if commit else {}
+        return self._read_folders(schema, [folders[p] for p in wanted if p in folders])
+
+    def stage_parts(self, name: str, rows: DataFrame, part: Column, touched: Sequence[str]) -> dict:
+        """Write ``rows`` as the new contents of the ``touched`` parts, all of which they
+        belong to, as a version in which every other part keeps its files.  A part without
+        rows goes.  The number of parts must stay small enough for one commit record."""
+        commit = self.latest_commit(name)
+        folders = json.loads(commit["parts"]) if commit and commit.get("parts") else {}
+        schema = rows.schema
+        if commit and not folders:  # stored as a whole so far
+            rows = rows.unionByName(self._load(commit).where(~part.isin(*touched)))
+        version = new_version()
+        root = f"{self.root}/tables/{name}/{version}"
+        # Rebalancing gives each part few files, and large parts several.
+        named = rows.withColumn(PART, part)
+        named.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(root)
+        written = [r[0] for r in self.spark.read.schema(named.schema).parquet(root).select(PART).distinct().collect()]
+        folders = {p: f for p, f in folders.items() if p not in touched} | {p: f"{root}/{PART}={p}" for p in written}
+        rows_in_all = self._read_folders(schema, sorted(folders.values())).count()
+        return self._record(name, version, root, schema, None, rows_in_all) | {"parts": json.dumps(folders, sort_keys=True)}
+
     def adopt(self, name: str, path: str, schema: T.StructType) -> DataFrame:
         """Make existing Parquet files the current version of ``name``, without a copy."""
         self.commit([self._record(name, new_version(), path, schema, None)])
@@ -181,7 +218,7 @@ class Warehouse:
         self.spark.range(1, numPartitions=1).select(lines.alias("value")).write.text(f"{folder}/{new_version()}")
         with self._lock:
             self._latest.update({record["table"]: record for record in records})
-        for record in records:
+        for record in (r for r in records if not r.get("parts")):
             self.register(record["table"], record["path"], T.StructType.fromJson(json.loads(record["schema"])))
 
     def row_count(self, name: str) -> int:
@@ -223,5 +260,7 @@ class Warehouse:
         with self._lock:
             self._latest = dict(latest)
         for name, commit in latest.items():
+            if commit.get("parts"):
+                continue
             self.register(name, commit["path"], T.StructType.fromJson(json.loads(commit["schema"])))
         return sorted(latest)

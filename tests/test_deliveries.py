@@ -47,6 +47,21 @@ def test_orders_are_replaced_by_id_and_conflicts_set_aside(spark, warehouse):
             [(1, 5), (2, 2), (3, 3), (4, None)], [(2, 7), (2, None), (5, 1), (5, 2)])
 
 
+def test_a_delivery_leaves_untouched_parts_alone(spark, warehouse):
+    def files(delivery):
+        rows = [{"order_id": i, "quantity": q} for i, q in delivery]
+        stored = deliveries.upsert_orders(warehouse, table(spark, "fact_orders", rows), orders_per_part=100)
+        assert warehouse.row_count("orders_by_id") == stored.count()
+        return {f.rpartition("=")[2].split("/")[0]: f for f in stored.inputFiles()}, stored
+
+    before, _ = files([(i, 1) for i in range(0, 1000, 10)])
+    after, stored = files([(990, 5), (1001, 1)])
+    assert len(before) == 10 and {part for part in after if before.get(part) != after[part]} == {"9", "10"}
+    assert stored.count() == 101 and stored.where("order_id = 990").first().quantity == 5
+    again, _ = files([])
+    assert again == after
+
+
 def test_repairs_are_stored_and_reported(spark, warehouse):
     stores = [{"store_id": i, "region": r, "channel": c, "brand": "  "} for i, (r, c) in enumerate(
         [("North", "Fleet"), ("NORTH", None), (" North", "Online"), ("a", "x"), ("A", "x")])]
