@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import store
+from starmart.llm.shared import numbered, store
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Everything but ASCII letters and digits and characters beyond ASCII.
@@ -100,9 +100,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = 1
     item_prints = store(item_prints, "item-prints")
 
     # One pass over all texts: the number of words, and whether any print is known.
-    # Rows are told apart by a number of their own, stored so that it stays the same.
-    texts = store(documents.select(F.monotonically_increasing_id().alias("row"), documents[id_column].alias("id"),
-                                   documents[text_column].alias("text")), "numbered-texts")
+    texts = numbered(documents, "row").select("row", F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     words = F.transform(loose_words_of(F.col("text")), lambda w: F.xxhash64(w))
     summary = _let(words, lambda h: F.struct(F.size(h).alias("n_words"), prints_of(h, span, gram, short).alias("prints")))
     printed = texts.select("row", "id", F.explode(F.array(summary)).alias("summary"))

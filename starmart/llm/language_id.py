@@ -22,6 +22,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.llm.shared import WordMemo, held, store, text_slices
 
@@ -195,13 +196,16 @@ def most_likely(scores: list[float], languages: list[str]) -> tuple[str, float]:
 
 
 def predict_language(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
+                     text_column: str = "text", row_column: str | None = None) -> DataFrame:
     """For each row its id, ``lang_pred`` and ``score``, the model's probability of that
     language from 0 to 1.
 
     Only the text counts. A text that is null, empty or without a letter is ``und`` with
-    score 0, as is every text if the model knows no language. Repeated rows give repeated
-    results; further columns are ignored."""
+    score 0, as is every text if the model knows no language. Texts of any length count
+    whole. Null ids stay null, repeated rows give repeated results, an empty table gives no
+    rows. A ``row_column`` of any type, such as the whole row, is passed through; further
+    columns are ignored."""
+    passed = [row_column] if row_column else []
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,8 +220,10 @@ def predict_language(documents: DataFrame, model: LanguageModel, id_column: str
                 found += [most_likely([sum(c) for c in zip(*map(memo.__getitem__, words))], languages)
                           if words else (UNDETERMINED, 0.0) for words in split]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                names=[id_column, "lang_pred", "score"])
+                [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
+                 *batch.columns[2:]], names=[id_column, "lang_pred", "score", *passed])
 
-    rows = documents.select(documents[id_column].cast("long").alias(id_column), documents[text_column])
-    return rows.mapInArrow(predict, f"{id_column} long, lang_pred string, score double")
+    rows = documents.select(documents[id_column].cast("long").alias(id_column), documents[text_column], *passed)
+    schema = T.StructType([T.StructField(id_column, T.LongType()), T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType()), *(documents.schema[c] for c in passed)])
+    return rows.mapInArrow(predict, schema)

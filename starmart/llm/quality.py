@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.llm.shared import MEMO_WORDS, held, store, text_slices
 
@@ -76,7 +77,7 @@ def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 def importance_weights(documents: DataFrame, ratio: np.ndarray, id_column: str = "doc_id",
                        text_column: str = "text", row_column: str | None = None) -> DataFrame:
     """For each row its id and ``log_weight``, the log ratio summed over its n-grams; null
-    for a text without any token. A ``row_column`` of whole numbers is passed through."""
+    for a text without any token. A ``row_column`` of any type is passed through."""
     passed = [row_column] if row_column else []
     sent = documents.sparkSession.sparkContext.broadcast(ratio)
 
@@ -88,7 +89,9 @@ def importance_weights(documents: DataFrame, ratio: np.ndarray, id_column: str =
                                              names=[id_column, "log_weight", *passed])
 
     rows = documents.select(documents[id_column].cast("long").alias(id_column), documents[text_column], *passed)
-    return rows.mapInArrow(weigh, ", ".join([f"{id_column} long, log_weight double", *(f"{c} long" for c in passed)]))
+    schema = T.StructType([T.StructField(id_column, T.LongType()), T.StructField("log_weight", T.DoubleType()),
+                           *(documents.schema[c] for c in passed)])
+    return rows.mapInArrow(weigh, schema)
 
 
 def kth_largest(values: DataFrame, k: int, direct: int = 10_000) -> float | None:
@@ -125,7 +128,7 @@ def resample(documents: DataFrame, good_texts: DataFrame, keep: int | None = Non
     among the good texts. The noise is a hash of the seed and the id, so a run can be
     repeated. Rows that tie with the last one kept are kept too; a null, empty or blank
     text has a null weight and is never kept. Without any good text all weights are zero.
-    A ``row_column`` of whole numbers is passed through, to tell rows of one id apart."""
+    A ``row_column`` of any type, such as the whole row, is passed through."""
     texts = documents.select(text_column).where(F.col(text_column).isNotNull())
     ratio = log_ratio(count_ngrams(good_texts), count_ngrams(texts))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(1 << 40)) + 0.5) / (1 << 40)

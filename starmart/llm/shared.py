@@ -9,7 +9,9 @@ from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 import starmart
 from starmart.session import shared_folder
@@ -49,6 +51,25 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with a whole number of their own in the column ``name``, which stays the same
+    however often and in whatever parts they are read.
+
+    It comes from a row's file and place there, so nothing is copied. Rows that do not come
+    straight from Parquet files are stored first. The list of files, which every reader
+    needs anyway, goes to all tasks."""
+    try:
+        rows.select("_metadata.row_index")
+    except AnalysisException:
+        rows = store(rows, "rows")
+    path = F.col("_metadata.file_path")
+    files = rows.select(path.alias("row_file")).distinct().withColumn("file_number", F.row_number().over(Window.orderBy("row_file")))
+    files = F.broadcast(store(files, "files"))
+    placed = rows.select(F.struct(*rows.columns).alias("own"), path.alias("row_file"), F.col("_metadata.row_index").alias("place"))
+    number = F.shiftleft(F.col("file_number").cast("long"), 36) + F.col("place")
+    return placed.join(files, "row_file").select(*(F.col("own")[c].alias(c) for c in rows.columns if c != name), number.alias(name))
+
+
 def text_slices(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
     """Consecutive runs of whole texts of about ``SLICE_CHARS`` characters, with the
     position of the first one; a null becomes an empty text."""
