@@ -13,43 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import bpe, decontamination, jobs, language_id, quality, simhash
-from starmart.llm.shared import share_import_path, store
+from starmart.llm.shared import numbered, share_import_path, store
 
-ROW = "row_of_stage"  # tells documents apart within a stage, as ids may be null or repeated
+# Tells documents apart within a stage, as ids may be null or repeated; a column of this name is lost.
+ROW = "row_of_stage"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents unlike those labelled as good."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rows = _numbered(docs)
-    chosen = quality.resample(rows, jobs.good_texts(docs, labels), row_column=ROW)
-    return _without(rows, chosen.where("not kept"))
+    chosen = quality.resample(_whole(docs), jobs.good_texts(docs, labels), row_column="document")
+    return chosen.where("kept").select("document.*")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = language_id.train_language_model(docs, vocabulary)
-    rows = _numbered(docs)
-    found = language_id.predict_language(rows, model, id_column=ROW)
-    return _without(rows, store(found.where("lang_pred = 'und' or score < 0.5"), "unidentified"))
+    found = language_id.predict_language(_whole(docs), model, row_column="document")
+    return found.where("lang_pred <> 'und' and score >= 0.5").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: one with the smallest id, or any
     if none has an id."""
-    rows = _numbered(docs)
+    rows = numbered(docs, ROW)
     groups = simhash.near_duplicates(rows, id_column=ROW).select(ROW, "component_id")
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
-    first = groups.join(rows.select(ROW, "doc_id").hint("merge"), ROW).groupBy("component_id").agg(smallest.alias("first"))
-    return rows.join(store(first.select(f"first.{ROW}"), "first-of-each").hint("merge"), ROW, "left_semi").drop(ROW)
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(smallest.alias("first"))
+    # Stored, so that Spark knows their number: few go to every task, many are shuffled.
+    return rows.join(store(first.select(f"first.{ROW}"), "first-of-each"), ROW, "left_semi").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    rows = _numbered(docs)
-    return _without(rows, decontamination.find_contamination(rows, benchmark, id_column=ROW).where("contaminated"))
+    rows = numbered(docs, ROW)
+    tainted = decontamination.find_contamination(rows, benchmark, id_column=ROW).where("contaminated").select(ROW)
+    return rows.join(store(tainted, "tainted"), ROW, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,16 +58,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, stored so that it stays the same."""
-    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-
-
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The numbered documents but for the rejected ones, without their numbers. Rejects grow
-    with the corpus, so both sides are shuffled rather than the numbers sent to every task.
-    Columns beyond the id and the text pass through."""
-    return rows.join(rejected.select(ROW).hint("merge"), ROW, "left_anti").drop(ROW)
+def _whole(docs: DataFrame) -> DataFrame:
+    """The ids and texts, each with its whole row beside it, so that a judging pass can filter."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
 
 
 STAGES = [
