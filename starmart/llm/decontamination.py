@@ -2,9 +2,9 @@
 
 From both sides, the smallest hash in every window of neighbouring k-grams is kept. A run
 of ``span`` equal words holds one whole window on either side, so both sides keep the same
-hash of it: no shared run of that length is missed. Matching hashes only name candidates:
-each one lays the benchmark item over the text at a fixed offset, and the words themselves
-are compared along it. Everything runs as DataFrame expressions.
+hash of it: no shared run of that length is missed. Matching hashes only name places: the
+windows around them are then compared word by word with those of the benchmark, each
+distinct one once. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -59,12 +59,17 @@ def prints_of(hashes: Column, span: int, gram: int, short: list[int]) -> Column:
 
 
 def placed_prints_of(hashes: Column, span: int, gram: int, short: list[int]) -> Column:
-    """Like ``prints_of``, but each print with all its places, as pairs of hash and position."""
-    def places(grams: Column) -> Column:
-        return F.transform(grams, lambda x, i: F.struct(x.alias("hash"), i.alias("at")))
-
+    """Like ``prints_of``, but each print with all its places, and there the first and last
+    start of the windows that hold it and their length in words."""
     winnowed = _let(_gram_hashes(hashes, gram), lambda grams: _near_least(grams, span - gram + 1))
-    return F.concat(winnowed, *(places(_gram_hashes(hashes, n)) for n in short))
+    whole = F.transform(winnowed, lambda p: F.struct(p["hash"].alias("hash"), F.greatest(p["at"] - (span - gram), F.lit(0)).alias("from"),
+                                                     p["at"].alias("to"), F.lit(span).alias("length")))
+
+    def runs(n: int) -> Column:
+        return F.transform(_gram_hashes(hashes, n), lambda x, i: F.struct(
+            x.alias("hash"), i.alias("from"), i.alias("to"), F.lit(n).alias("length")))
+
+    return F.concat(whole, *map(runs, short))
 
 
 def _near_least(grams: Column, window: int) -> Column:
@@ -77,7 +82,7 @@ def _near_least(grams: Column, window: int) -> Column:
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = 10, gram: int = 6,
                        id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
-                       item_text_column: str = "text") -> DataFrame:
+                       item_text_column: str = "text", row_column: str | None = None) -> DataFrame:
     """For each document its id, ``n_words``, ``n_hit`` (words inside any occurrence of
     ``span`` successive words of an item), ``items`` (ids of those items as strings, sorted)
     and ``contaminated``.
@@ -85,52 +90,60 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = 1
     An item of fewer than ``span`` words, but at least one, counts as one short window; a
     null or wordless text has no words and is never hit. Repeated items give one id each
     once; items with a null id hit like others but have no id to list. Every document row
-    gives one row, also if its id is null or repeated. An empty benchmark hits nothing.
-    Further columns are ignored."""
+    gives one row, also if its id is null or repeated. An empty benchmark hits nothing; empty
+    documents give no rows; texts of any length count whole. Further columns are ignored. If
+    a column holds a number for each row that stays the same, name it as ``row_column``."""
     items = benchmark.select(benchmark[item_column].cast("string").alias("item"), words_of(benchmark[item_text_column]).alias("item_words")) \
         .where("size(item_words) > 0").distinct()
-    def placed(words: Column) -> Column:
-        return _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: placed_prints_of(h, span, gram, short))
+    items = store(items.withColumn("length", F.least(F.size("item_words"), F.lit(span))), "items")
+    short = sorted(r[0] for r in items.select("length").where(F.col("length") < span).distinct().collect())
+
+    def hashed(words: Column, prints: Callable[[Column], Column]) -> Column:
+        return _let(F.transform(words, lambda w: F.xxhash64(w)), prints)
 
-    items = store(items.withColumn("item_key", F.xxhash64("item", "item_words")), "items")
-    short = sorted(r[0] for r in items.select(F.size("item_words")).where(F.size("item_words") < span).distinct().collect())
-    item_prints = items.select("item_key", F.size("item_words").alias("item_size"), F.explode(
-        placed(loose_words_of(F.concat_ws(" ", "item_words")))).alias("print")) \
-        .select("item_key", "item_size", F.col("print.hash").alias("hash"), F.col("print.at").alias("item_at"))
-    item_prints = store(item_prints, "item-prints")
+    known = store(items.select(F.explode(hashed(loose_words_of(F.concat_ws(" ", "item_words")), lambda h: prints_of(h, span, gram, short)))
+                               .alias("hash")).distinct(), "item-prints")
+    starts = F.explode(F.sequence(F.lit(0), F.size("item_words") - F.col("length")))
+    windows = store(items.select("item", "item_words", "length", starts.alias("start"))
+                    .groupBy(F.array_join(F.slice("item_words", F.col("start") + 1, F.col("length")), " ").alias("window"))
+                    .agg(F.collect_set("item").alias("owners")), "item-windows")
 
     # One pass over all texts: the number of words, and whether any print is known.
-    texts = numbered(documents, "row").select("row", F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    words = F.transform(loose_words_of(F.col("text")), lambda w: F.xxhash64(w))
-    summary = _let(words, lambda h: F.struct(F.size(h).alias("n_words"), prints_of(h, span, gram, short).alias("prints")))
+    rows = documents if row_column else numbered(documents, "row")
+    texts = rows.select(F.col(row_column or "row").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    summary = hashed(loose_words_of(F.col("text")), lambda h: F.struct(F.size(h).alias("n_words"), prints_of(h, span, gram, short).alias("prints")))
     printed = texts.select("row", "id", F.explode(F.array(summary)).alias("summary"))
-    known = item_prints.select("hash").distinct().withColumn("known", F.lit(True))
-    counted = store(printed.select(
-        "row", "id", "summary.n_words", F.explode_outer("summary.prints").alias("hash")).join(known, "hash", "left")
+    counted = store(printed.select("row", "id", "summary.n_words", F.explode_outer("summary.prints").alias("hash"))
+                    .join(known.withColumn("known", F.lit(True)), "hash", "left")
                     .groupBy("row", "id").agg(F.max("n_words").alias("n_words"), F.max("known").alias("known")), "word-counts")
 
-    # Only candidates are read again, now with places.
-    # Their numbers are stored by themselves, so that Spark knows how few they are.
+    # Only candidates are read again, now with places. Their numbers are stored by
+    # themselves, so that Spark knows how few they are.
     hit = store(counted.where("known").select("row"), "candidate-rows")
-    candidates = store(texts.join(hit, "row", "left_semi"), "candidates")
-    offsets = candidates.select("row", F.explode(placed(loose_words_of(F.col("text")))).alias("print")) \
-        .select("row", F.col("print.hash").alias("hash"), F.col("print.at").alias("at")) \
-        .join(item_prints, "hash").select("row", "item_key", "item_size", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
-    first, needed = F.greatest("offset", F.lit(0)), F.least(F.lit(span), F.col("item_size"))
-    laid = store(store(candidates.select("row", words_of(F.col("text")).alias("words")), "candidate-words").join(offsets, "row")
-                 .select("row", "item_key", first.alias("first"), (first - F.col("offset")).alias("item_first"), needed.alias("needed"),
-                         F.slice("words", first + 1, F.col("offset") + F.col("item_size") - first).alias("part"))
-                 .join(items.select("item_key", "item", "item_words"), "item_key"), "laid")
-    equal = F.zip_with("part", F.slice("item_words", F.col("item_first") + 1, F.greatest(F.size("part"), F.lit(0))),
-                       lambda word, item_word: word == item_word)
-    places = _let(equal, lambda same: F.array_distinct(F.flatten(F.transform(
-        F.filter(F.sequence(F.lit(0), F.greatest(F.size(same) - F.col("needed"), F.lit(0))),
-                 lambda i: (F.size(same) - i >= F.col("needed")) & ~F.array_contains(F.slice(same, i + 1, F.col("needed")), False)),
-        lambda i: F.sequence(F.col("first") + i, F.col("first") + i + F.col("needed") - 1)))))
-    hits = laid.select("row", "item", places.alias("places")).where(F.size("places") > 0)
-    found = hits.groupBy("row").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n_hit"),
-                                   F.sort_array(F.collect_set("item")).alias("items"))
+    candidates = store(texts.join(hit, "row", "left_semi").select("row", "text"), "candidates")
+    # A hit is extended to the windows that hold it, each once per text, and those are compared.
+    around = candidates.select("row", F.explode(hashed(loose_words_of(F.col("text")), lambda h: placed_prints_of(h, span, gram, short))).alias("print")) \
+        .select("row", "print.*").join(known, "hash", "left_semi") \
+        .select("row", F.explode(F.sequence("from", "to")).alias("start"), "length").distinct() \
+        .groupBy("row").agg(F.collect_list(F.struct("start", "length")).alias("places"))
+    window = F.transform("places", lambda p: F.struct(p["start"].alias("start"), p["length"].alias("length"), F.array_join(
+        F.slice("words", p["start"] + 1, p["length"]), " ").alias("window")))
+    found = candidates.select("row", words_of(F.col("text")).alias("words")).join(around, "row") \
+        .select("row", F.explode(window).alias("at")).select("row", "at.*").join(windows, "window") \
+        .groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("places"),
+                            F.sort_array(F.array_distinct(F.flatten(F.collect_set("owners")))).alias("items")) \
+        .select("row", _covered(F.col("places")).alias("n_hit"), "items")
     return counted.join(found, "row", "left").select(
         F.col("id").alias(id_column), F.col("n_words").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"))
+
+
+def _covered(places: Column) -> Column:
+    """How many words lie in any of the windows, given by start and length in order."""
+    def add(seen: Column, place: Column) -> Column:
+        end = place["start"] + place["length"]
+        return F.struct(F.greatest(seen["end"], end).alias("end"),
+                        (seen["n"] + F.greatest(end - F.greatest(seen["end"], place["start"]), F.lit(0))).alias("n"))
+
+    return F.aggregate(places, F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), add, lambda seen: seen["n"])

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import struct
+import time
 
 import pytest
 import sentencepiece
@@ -129,6 +130,14 @@ def test_contamination_of_rows_and_items_without_ids_of_their_own(spark):
         (None, 3, 3, ["7"], True), (None, 3, 2, [], True), (None, 0, 0, [], False)], key=repr)
 
 
+def test_repetitive_texts_take_work_in_proportion_to_their_length(spark):
+    benchmark = spark.createDataFrame([(1, "word " * 1600)], "item_id long, text string")
+    started = time.monotonic()
+    found = decontamination.find_contamination(frame(spark, ["word " * 16_000, "word " * 9]), benchmark).collect()
+    assert {(r.n_words, r.n_hit) for r in found} == {(16_000, 16_000), (9, 0)}
+    assert time.monotonic() - started < 60
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     found = decontamination.find_contamination(frame(spark, ["a b", None]), benchmark).collect()
