@@ -49,8 +49,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     rows = numbered(docs, ROW)
-    tainted = decontamination.find_contamination(rows, benchmark, id_column=ROW).where("contaminated").select(ROW)
-    return rows.join(store(tainted, "tainted"), ROW, "left_anti").select(docs.columns)
+    tainted = decontamination.find_contamination(rows, benchmark, id_column=ROW, row_column=ROW)
+    return rows.join(store(tainted.where("contaminated").select(ROW), "tainted"), ROW, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
