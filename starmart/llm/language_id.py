@@ -27,8 +27,10 @@ from pyspark.sql import types as T
 from starmart.llm.shared import WordMemo, held, store, text_slices
 
 MARK = "▁"  # starts a word in the vocabulary
-# Runs of letters; a run of more than 40 counts as several words.
-WORDS = re.compile(r"[^\W\d_]{1,40}")
+WORDS = re.compile(r"[^\W\d_]+")  # runs of letters
+# After so many letters of a word, probabilities go on from 1 and their logarithms are set
+# aside, so those of long runs, as in scripts without spaces, stay within range.
+RESCALE = 32
 UNDETERMINED = "und"
 # Probability of a character that the vocabulary lacks, alike in all languages.
 UNKNOWN_CHARACTER = 1e-6
@@ -72,6 +74,7 @@ def word_log_probabilities(words: list[str], model: LanguageModel) -> Iterator[t
     taken for all nodes of one length at a time."""
     # For each length of a beginning: the node, the node where the piece starts, the piece.
     ends: dict[int, tuple[list[int], list[int], list[int]]] = defaultdict(lambda: ([], [], []))
+    parents: dict[int, list[int]] = defaultdict(list)  # of each node of a length, one letter shorter
     path, before, nodes, last_nodes = [0], "", 1, []
     pieces, longest, unknown = model.index, model.longest, len(model.table) - 1
     for word in words:
@@ -89,34 +92,46 @@ def word_log_probabilities(words: list[str], model: LanguageModel) -> Iterator[t
                     to.append(nodes)
                     start_nodes.append(path[start])
                     found.append(piece)
+            parents[end].append(path[end - 1])
             path.append(nodes)
             nodes += 1
         last_nodes.append(path[-1])
         before = word
     sums = np.ones((nodes, len(model.languages)))
+    aside = np.zeros_like(sums) if max(ends, default=0) >= RESCALE else None
     for length in sorted(ends):
         to, start_nodes, found = map(np.array, ends[length])
         first = np.flatnonzero(np.diff(to, prepend=-1))
-        sums[to[first]] = np.add.reduceat(sums[start_nodes] * model.table[found], first)
-    yield from map(tuple, np.log(sums[last_nodes]).tolist())
+        parts = sums[start_nodes] * model.table[found]
+        if length > RESCALE:
+            common = aside[parents[length]]
+            parts *= np.exp(aside[start_nodes] - np.repeat(common, np.diff(first, append=len(to)), axis=0))
+            aside[to[first]] = common
+        sums[to[first]] = np.add.reduceat(parts, first)
+        if length % RESCALE == 0:
+            aside[to[first]] += np.log(sums[to[first]])
+            sums[to[first]] = 1
+    logs = np.log(sums[last_nodes])
+    yield from map(tuple, (logs if aside is None else logs + aside[last_nodes]).tolist())
 
 
 def expected_pieces(word: str, pieces: dict[str, float], longest: int) -> Iterator[tuple[str, float]]:
     """How often each piece (of at most ``longest`` characters) occurs in the word, on
     average over its segmentations."""
     word = MARK + word
-    forward, spans = [1.0], []
+    forward, aside, spans = [1.0], [0.0], []  # ``aside``: logarithms set aside, as in RESCALE
     for end in range(1, len(word) + 1):
-        total = 0.0 if word[end - 1] in pieces else UNKNOWN_CHARACTER * forward[end - 1]
-        if total:
-            spans.append((end - 1, end, None, UNKNOWN_CHARACTER))
+        here = [] if word[end - 1] in pieces else [(end - 1, None, UNKNOWN_CHARACTER)]
         for start in range(max(0, end - longest), end):
             piece = word[start:end]
             share = pieces.get(piece)
             if share is not None:
-                total += forward[start] * share
-                spans.append((start, end, piece, share))
-        forward.append(total)
+                here.append((start, piece, share if aside[start] == aside[-1] else share * math.exp(aside[start] - aside[-1])))
+        total = sum(forward[start] * share for start, _, share in here)
+        scale = total if end % RESCALE == 0 else 1.0
+        forward.append(total / scale)
+        aside.append(aside[-1] + math.log(scale))
+        spans += [(start, end, piece, share / scale) for start, piece, share in here]
     backward = [0.0] * len(word) + [1 / forward[-1]]
     for start, end, piece, share in reversed(spans):
         share *= backward[end]

@@ -4,12 +4,14 @@ All texts are made up for the tests."""
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import struct
 import time
 
+import numpy as np
 import pytest
 import sentencepiece
 import xxhash
@@ -92,6 +94,35 @@ def test_forward_sums_count_every_segmentation():
     assert counts["b"] == pytest.approx((0.1 * 0.05 + 0.2 * 0.3 * 0.05) / whole)
 
 
+def segmentation_sum(word, chance):
+    """Probability of a word summed over its listed segmentations."""
+    if not word:
+        return 1.0
+    starts = [(chance[word[:n]], n) for n in range(1, len(word) + 1) if word[:n] in chance]
+    if word[0] not in chance:
+        starts.append((language_id.UNKNOWN_CHARACTER, 1))
+    return sum(p * segmentation_sum(word[n:], chance) for p, n in starts)
+
+
+def test_word_scores_equal_sums_over_listed_segmentations(monkeypatch):
+    pieces = ["▁", "a", "b", "ab", "ba", "▁a", "aba", "bb"]
+    draw = random.Random(2)
+    chances = [{p: draw.uniform(0.01, 0.3) for p in pieces} for _ in range(2)]
+    table = np.array([[c[p] for c in chances] for p in pieces] + [[language_id.UNKNOWN_CHARACTER] * 2])
+    model = language_id.LanguageModel(["x", "y"], {p: i for i, p in enumerate(pieces)}, table, 3)
+    words = sorted({"".join(draw.choices("aabbc", k=draw.randint(1, 12))) for _ in range(60)})
+    long = ["ab" * 2500]
+    whole = list(language_id.word_log_probabilities(long, model))
+    monkeypatch.setattr(language_id, "RESCALE", 4)
+    for word, found in zip(words, language_id.word_log_probabilities(words, model)):
+        assert found == pytest.approx([math.log(segmentation_sum("▁" + word, c)) for c in chances])
+        counts = dict.fromkeys(pieces, 0.0)
+        for piece, n in language_id.expected_pieces(word, chances[0], 3):
+            counts[piece] += n
+        assert sum(n * len(p) for p, n in counts.items()) + word.count("c") == pytest.approx(len(word) + 1)
+    assert np.isfinite(whole).all() and list(language_id.word_log_probabilities(long, model))[0] == pytest.approx(whole[0])
+
+
 def windows(text, span):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(simhash.CAPITALS))
     size = min(span, len(words))
