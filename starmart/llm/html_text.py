@@ -37,13 +37,14 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 # Elements beside the main text, by tag and by the words in their class, id or role. A name
 # may also tell what a wrapper of the whole page contains; ``Named`` tells them apart.
-ASIDE_TAGS = frozenset("head nav header footer aside form button select menu dialog".split())
+ASIDE_TAGS = frozenset("head nav header footer aside button select menu dialog".split())
+TITLES = "titles"  # state inside the header of an article, of which only the headings belong to the text
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "notice notices alert popup modal overlay newsletter subscribe subscription sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs footer header comment comments disqus reply replies respond share sharing social related "
     "recommended widget pagination pager login signup search toolbar complementary contentinfo".split())
-DEEPEST = 60  # containers and named elements below this depth count as part of the one there
+DEEPEST = 60  # containers below this depth count as part of the one there
 
 
 @dataclass
@@ -59,10 +60,9 @@ class Container:
 @dataclass
 class Named:
     """The page, or an element in it with one of ``ASIDE_NAMES``: a sidebar, or perhaps a
-    wrapper that has one."""
+    wrapper that has one. A form counts as one, as some pages stand in a form as a whole."""
 
     parent: Named | None
-    depth: int
     only: bool  # each of its names has such a word, as in "comments" but not in "post comments-open"
     around: int  # articles around it that start in its parent
     before: int  # the parent's ``plain`` where this one starts
@@ -70,14 +70,12 @@ class Named:
     holds_article: bool = False
     text: int = 0  # characters in it outside links
     plain: int = 0  # the same without elements in it that are only named so
-    aside: bool | None = None
+    aside: bool = False  # whether it stands beside the main text, known when the whole page is read
 
-    def add_text(self, chars: int) -> None:
-        named, plain = self, True
-        while named is not None:
-            named.text += chars
-            named.plain += chars if plain else 0
-            named, plain = named.parent, not named.only
+    def close(self) -> None:
+        """Count what is in it for the element around it."""
+        self.parent.text += self.text
+        self.parent.plain += 0 if self.only else self.plain
 
     def add_article(self) -> None:
         self.articles += 1
@@ -85,13 +83,7 @@ class Named:
         while named is not None and not named.holds_article:
             named.holds_article, named = True, named.parent
 
-    def is_aside(self) -> bool:
-        """Whether it stands beside the main text, asked when the whole page is read."""
-        if self.aside is None:
-            self.aside = self.parent is not None and (self.parent.is_aside() or not self._is_wrapper())
-        return self.aside
-
-    def _is_wrapper(self) -> bool:
+    def is_wrapper(self) -> bool:
         """It holds the article, or most of the text in its parent. Comments are often longer
         than what they follow, so an element that is only named so needs far more than there
         is beside it, and hardly any before it."""
@@ -118,23 +110,31 @@ def read_blocks(page: str) -> list[tuple[Container, str, int, int]]:
     stands, its text with white space made even, how much of it is running text (less for
     links, nothing for lists of them), and its level if it is a heading, else 0."""
     root = Container("", None, 0, False)
-    whole = Named(None, 0, False, 0, 0)
+    whole = Named(None, False, 0, 0)
+    all_named: list[Named] = []
     # Open elements: tag, container, whether its tag sets it aside, the named element around
     # it, and the number of articles between the two.
-    open_elements: list[tuple[str, Container, bool, Named, int]] = [("", root, False, whole, 0)]
+    open_elements: list[tuple[str, Container, bool | str, Named, int]] = [("", root, False, whole, 0)]
     blocks, block, links, at = [], Block(root), 0, 0
 
     def add(text: str) -> None:
         if text and not open_elements[-1][2]:
             text = markup.unescape(text) if "&" in text else text
             named = open_elements[-1][3]
-            named.add_text(0 if links else len(text.strip()))
+            named.text += 0 if links else len(text.strip())
+            named.plain += 0 if links else len(text.strip())
             block.parts.append((named, text, links > 0))
 
+    def end(first: int) -> None:
+        while len(open_elements) > first:
+            named = open_elements.pop()[3]
+            if open_elements and open_elements[-1][3] is not named:
+                named.close()
+
     def close(tags: tuple[str, ...], within: frozenset[str] = frozenset()) -> None:
         for i in range(len(open_elements) - 1, 0, -1):
             if open_elements[i][0] in tags:
-                del open_elements[i:]
+                end(i)
                 return
             if open_elements[i][0] in within:
                 return
@@ -160,13 +160,19 @@ def read_blocks(page: str) -> list[tuple[Container, str, int, int]]:
                 close(ENDS[tag], CONTAINERS - {"td"} | {"table", "ul", "ol", "dl"})
             _, container, aside, named, around = open_elements[-1]
             names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(found[4])} if "=" in found[4] else {}
-            aside = aside or tag in ASIDE_TAGS
+            if aside == TITLES and tag in HEADINGS:
+                aside = False
+            elif not aside and tag == "header" and container.in_article:
+                aside = TITLES
+            elif tag in ASIDE_TAGS:
+                aside = True
             listed = [not ASIDE_NAMES.isdisjoint(re.findall("[a-z]+", name)) for name in " ".join(names.values()).lower().split()]
             if not aside and (tag == "main" or tag == "article" and not any(listed)):
                 named.add_article()
                 around += 1
-            elif not aside and any(listed) and tag not in ("body", "html", "article") and named.depth < DEEPEST:
-                named, around = Named(named, named.depth + 1, all(listed), around, named.plain), 0
+            elif not aside and (any(listed) or tag == "form") and tag not in ("body", "html", "article"):
+                named, around = Named(named, all(listed), around, named.plain), 0
+                all_named.append(named)
             if tag in CONTAINERS and container.depth < DEEPEST:
                 classes = sorted(set(re.sub(r"\d+", "", names.get("class", "")).split()))
                 container = Container(f"{container.path}>{'.'.join([tag, *classes])}", container, container.depth + 1,
@@ -176,9 +182,12 @@ def read_blocks(page: str) -> list[tuple[Container, str, int, int]]:
             block = Block(open_elements[-1][1], int(tag[1]) if tag in HEADINGS and not found[2] else 0)
     add(page[at:])
     blocks.append(block)
+    end(1)
+    for named in all_named:  # those around it come first
+        named.aside = named.parent.aside or not named.is_wrapper()
     found_blocks = []
     for block in blocks:
-        parts = [(text, linked) for named, text, linked in block.parts if not named.is_aside()]
+        parts = [(text, linked) for named, text, linked in block.parts if not named.aside]
         if even := " ".join("".join(text for text, _ in parts).split()):
             linked = sum(len(text) for text, linked in parts if linked)
             found_blocks.append((block.container, even, max(0, len(even) - 3 * linked), block.heading))
@@ -261,7 +270,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     """For each page its id, url, main ``text`` with blocks set apart by an empty line, and
     ``n_chars``, the text's code points.
 
-    A null or empty page has an empty text. A page without a host in its url is read by its
+    A null or empty page has an empty text; pages of any length count whole, and an empty
+    table gives no rows. Null ids and urls stay null. A page without a host in its url is read by its
     own best container. Repeated rows vote again and give repeated results; further columns
     are ignored."""
     host = F.lower(F.regexp_extract(F.coalesce(url_column, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1))

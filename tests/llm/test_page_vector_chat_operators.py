@@ -55,6 +55,22 @@ def test_title_and_lead_stay_with_the_text(inside):
     assert html_text.main_text(page, None) == "\n\n".join(re.findall("[^<>]+(?=</[hp])", inside))
 
 
+@pytest.mark.parametrize("page, text", [
+    (f"<body><form action='/'><div class='top'><input><nav>Menu</nav></div><article>{STORY * 2}</article></form>", "A story with many words.\n\nA story with many words."),
+    (f"<body><form><div>{STORY}</div></form>", "A story with many words."),
+    (f"<body><div>{STORY * 3}<form><p>Your name</p><input></form></div>", "\n\n".join(["A story with many words."] * 3)),
+    (f"<article><header><nav>Menu</nav><h1>Title</h1><p>By someone</p></header>{STORY}</article>", "Title\n\nA story with many words."),
+    (f"<header><h1>Site</h1></header><article>{STORY}</article>", "A story with many words."),
+    (f"<article>{'<div class=header-like-sidebar-wide>' * 90}{STORY * 30}<div class=ad><p>Buy this</p></div></article>",
+     "\n\n".join(["A story with many words."] * 30))])
+def test_forms_headers_and_deep_adverts(page, text):
+    assert html_text.main_text(page, None) == text
+
+
+def test_elements_nested_without_end_are_read():
+    assert html_text.main_text("<div class=widget>" * 20_000 + "deep text", None) == "deep text"
+
+
 def test_pages_of_a_host_are_read_alike(spark):
     def page(i, story, other):
         return f"<div class='story{i}'><p>{story}</p></div><div class='teaser'><p>{other}</p></div>"
