@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import __version__
 from starmart import schema as S
-from starmart.operators import (approx, baskets, constraints, explore, inventory, planning, prepare, quality, reports, slips,
-                                stock_history)
+from starmart.operators import (accounts, approx, baskets, constraints, discovery, explore, inventory, planning, prepare, quality,
+                                reports, slips, stock_history)
 from starmart.plans import cleaning, loading, publishing
 from starmart.sources import read_star, read_table
 from starmart.sources.star import table_path
@@ -425,3 +425,7 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 
 def miskeyed_orders(spark: SparkSession, folder: str) -> DataFrame:
     return slips.miskeyed_orders(read_star(spark, folder).fact_orders)
+
+
+def discover_keys_and_links(spark: SparkSession, folder: str) -> DataFrame:
+    return discovery.discover_keys_and_links(read_star(spark, folder).tables())
