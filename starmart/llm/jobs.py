@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm import (bpe, conversations, decontamination, html_text, language_id, packing, quality, simhash,
                           token_counts, vector_search, warc)
-from starmart.llm.shared import share_import_path, work_folder
+from starmart.functions.stored import work_folder
+from starmart.llm.shared import share_import_path
 
 CONTEXT_TOKENS = 4096
 HELD_OUT_FOLDS = 5

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.shared import MEMO_WORDS, held, store, text_slices
+from starmart.functions.stored import store
+from starmart.llm.shared import MEMO_WORDS, held, text_slices
 
 # Words, and every other visible character by itself.
 TOKENS = re.compile(r"\w+|[^\w\s]")

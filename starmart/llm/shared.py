@@ -1,10 +1,9 @@
-"""What the operators of this package share: lineage cuts, slices of text, word memos."""
+"""What the operators of this package share: row numbers, slices of text, word memos."""
 
 from __future__ import annotations
 
 import os
 import re
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import starmart
-from starmart.session import shared_folder
+from starmart.functions.stored import store
 
 # A task keeps the results of at most this many distinct words; then it starts afresh.
 MEMO_WORDS = 600_000
@@ -35,22 +34,6 @@ def share_import_path(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder name below the cluster's shared folder."""
-    return f"{shared_folder(spark)}/llm/{purpose}-{uuid.uuid4().hex}"
-
-
-def store(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` as Parquet to the shared folder and read it back.
-
-    Cuts the lineage: what follows survives lost executors without computing
-    ``frame`` again, and several readers share one computation."""
-    spark = frame.sparkSession
-    path = work_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """The rows with a whole number of their own in the column ``name``, which stays the same
     however often and in whatever parts they are read.

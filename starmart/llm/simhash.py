@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components
-from starmart.llm.shared import store, text_slices
+from starmart.functions.graph import connected_components
+from starmart.functions.stored import store
+from starmart.llm.shared import text_slices
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 CAPITALS = str.maketrans({c: chr(c + 32) for c in range(65, 91)})

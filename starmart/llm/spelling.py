@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import store, text_slices
+from starmart.functions.stored import store
+from starmart.llm.shared import text_slices
 
 WORDS = re.compile("[A-Za-zÀ-ÿ]+")
 CAPITALS = str.maketrans({c: chr(c + 32) for c in range(65, 91)})
