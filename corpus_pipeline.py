@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.stored import store
 from starmart.llm import bpe, decontamination, jobs, language_id, quality, simhash
-from starmart.llm.shared import numbered, share_import_path, store
+from starmart.llm.shared import numbered, share_import_path
 
 # Tells documents apart within a stage, as ids may be null or repeated; a column of this name is lost.
 ROW = "row_of_stage"
