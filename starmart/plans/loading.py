@@ -11,8 +11,8 @@ Every declared constraint is checked in Spark before anything is written:
 * declared text widths, in characters.
 
 Checks that need other rows (repeated keys, missing parents) first reduce the
-table to its offending key values, which are few, and then flag rows against
-that small set; no full table is joined on its raw keys.
+table to its offending key values, which are few, and then join rows with that
+small set, which Spark sends to every task while its size allows.
 """
 
 from __future__ import annotations
