@@ -28,7 +28,7 @@ from starmart.llm.shared import WordMemo, held, runs_of, text_slices
 SCHEMA = "{id} long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 NEVER = 1 << 60
 # Words of the tokenizer's own pattern that a worker keeps, beside the runs of text they make up.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 
 
 def byte_letters() -> dict[int, str]:
