@@ -23,7 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from starmart.llm.shared import WordMemo, held, runs_of, text_slices
+from starmart.llm.shared import MEMO_WORDS, WordMemo, held, runs_of, text_slices
 
 SCHEMA = "{id} long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 NEVER = 1 << 60
@@ -41,7 +41,7 @@ def byte_letters() -> dict[int, str]:
 class TrieEncoder:
     """Merge tables of one tokenizer file and the walk over sorted words."""
 
-    def __init__(self, spec: dict):
+    def __init__(self, spec: dict, known_words: int = KNOWN_WORDS):
         model = spec["model"]
         self.vocab: dict[str, int] = model["vocab"]
         self.ending: str = model["end_of_word_suffix"] or ""
@@ -76,7 +76,7 @@ class TrieEncoder:
         if not self.ending:
             self.final = self.inner
         self.longest = max(map(len, [*self.inner, *self.final]))
-        self.known = WordMemo(self.encode_words, KNOWN_WORDS)
+        self.known = WordMemo(self.encode_words, known_words)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that have stood at one border of ``token`` while it was built, each
@@ -180,9 +180,9 @@ def lower_each(text: str) -> str:
     return text.replace("Σ", "σ").lower()
 
 
-def _encoder(content: bytes) -> tuple[TrieEncoder, WordMemo]:
-    encoder = TrieEncoder(json.loads(content))
-    return encoder, WordMemo(encoder.encode_chunks)
+def _encoder(content: bytes, remembered: int) -> tuple[TrieEncoder, WordMemo]:
+    encoder = TrieEncoder(json.loads(content), remembered)
+    return encoder, WordMemo(encoder.encode_chunks, min(remembered, MEMO_WORDS))
 
 
 def encode_texts(encoder: TrieEncoder, memo: WordMemo, texts: list[str]) -> Iterator[tuple[bytes, str]]:
@@ -203,20 +203,21 @@ def encode_texts(encoder: TrieEncoder, memo: WordMemo, texts: list[str]) -> Iter
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
+                     text_column: str = "text", remembered: int = KNOWN_WORDS) -> DataFrame:
     """Encode each whole text, decode the ids again, and return one row per input row:
     the id, ``n_tokens``, and SHA-256 digests of the ids and of the decoded text.
 
     A null text counts as empty: no tokens and the digests of nothing. A null id stays
     null, repeated rows give repeated results, an empty table gives no rows, and further
     columns are ignored. The tokenizer file is read where the job is started and sent to
-    the executors, which need not have it."""
+    the executors, which need not have it. A worker remembers at most ``remembered`` words:
+    fewer take less memory and more time, and the results are the same."""
     with open(tokenizer_file, "rb") as f:
         content = f.read()
-    key, sent = f"encoder {hashlib.sha256(content).hexdigest()}", documents.sparkSession.sparkContext.broadcast(content)
+    key, sent = f"encoder {remembered} {hashlib.sha256(content).hexdigest()}", documents.sparkSession.sparkContext.broadcast(content)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, memo = held(key, lambda: _encoder(sent.value))
+        encoder, memo = held(key, lambda: _encoder(sent.value, remembered))
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []
             for _, texts in text_slices(batch.column(1).to_pylist()):
