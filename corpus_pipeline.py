@@ -55,8 +55,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the remaining documents."""
-    return bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token counts and digests of the remaining documents. Executors are well filled after the
+    stages before, so workers remember fewer words than they would by themselves."""
+    return bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), remembered=200_000)
 
 
 def _whole(docs: DataFrame) -> DataFrame:
