@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import __version__
 from starmart import schema as S
-from starmart.operators import (accounts, approx, baskets, constraints, discovery, explore, inventory, planning, prepare, quality,
-                                reports, slips, stock_history)
+from starmart.operators import (accounts, approx, audience, baskets, causes, constraints, discovery, explore, inventory, planning,
+                                prepare, quality, reports, slips, stock_history)
 from starmart.plans import cleaning, loading, publishing
 from starmart.sources import read_star, read_table
 from starmart.sources.star import table_path
@@ -427,5 +427,17 @@ def miskeyed_orders(spark: SparkSession, folder: str) -> DataFrame:
     return slips.miskeyed_orders(read_star(spark, folder).fact_orders)
 
 
+def explain_quality_faults(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return causes.explain_quality_faults(star.fact_orders, star.dim_products)
+
+
+def active_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the customer figures of each day and store, then answer from them alone."""
+    star = read_star(spark, folder)
+    figures = warehouse_for(spark, folder).write("daily_customers", audience.daily_customers(star.fact_orders))
+    return audience.active_customers_by_region(figures, star.dim_stores, star.dim_dates)
+
+
 def discover_keys_and_links(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.discover_keys_and_links(read_star(spark, folder).tables())

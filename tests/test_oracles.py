@@ -8,12 +8,13 @@ import pytest
 
 from conftest import assert_matches_sql
 from starmart import schema as S
-from starmart.operators import baskets, constraints, explore, inventory, prepare, quality, reports, slips, stock_history
+from starmart.operators import baskets, causes, constraints, explore, inventory, prepare, quality, reports, slips, stock_history
 from starmart.plans import jobs
 
 HEALTH_KEYS = [*S.CUSTOMER_GROUP, "missing_email_flag"]
 
 CASES = {
+    "explain_quality_faults": (jobs.explain_quality_faults, causes.EXPLAIN_QUALITY_FAULTS_SQL),
     "sales_by_region": (jobs.sales_by_region, reports.SALES_BY_REGION_SQL),
     "sales_by_category": (jobs.sales_by_category, reports.SALES_BY_CATEGORY_SQL),
     "customer_account_health": (jobs.customer_account_health, reports.CUSTOMER_ACCOUNT_HEALTH_SQL),
