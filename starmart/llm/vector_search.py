@@ -109,6 +109,46 @@ def search_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.
     return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
+def _in_levels(rows: DataFrame, value: str, size: int) -> tuple[Column, list[tuple[float, float, int]]]:
+    """A number for each row by which of at most 16 levels of rising ``value`` it belongs to;
+    and of each level its least and greatest value and how many blocks of ``size`` rows it fills."""
+    # Each edge is a value that occurs, so no level below the last is empty.
+    edges = rows.agg(F.percentile_approx(value, [i / 16 for i in range(1, 16)])).first()[0]
+    level = sum((F.when(F.col(value) > edge, 1).otherwise(0) for edge in sorted(set(edges or []))), F.lit(0))
+    found = rows.groupBy(level.alias("level")).agg(F.min(value), F.max(value), F.count("*")).collect()
+    return level, [(least, greatest, -(-count // size)) for _, least, greatest, count in sorted(found)]
+
+
+def _of_level(values: list[int]) -> Column:
+    return F.get(F.array(*(F.lit(v).cast("long") for v in values)), F.col("level"))
+
+
+def _block(blocks: list[int]) -> Column:
+    """A row's block, numbered on from those of the levels before its own."""
+    return _of_level([sum(blocks[:i]) for i in range(len(blocks))]) + F.pmod(F.xxhash64("id"), _of_level(blocks))
+
+
+def pair_blocks(asked: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``block`` of candidates and a ``part`` of the queries, each row
+    repeated for all blocks of the other side in which a score can reach the query's floor.
+
+    A query only needs candidates of a certain length. So with blocks in order of length, and
+    parts in order of the length they need, each query goes to the last blocks and each
+    candidate to the first parts."""
+    needed = F.when(F.col("floor") > 0, F.col("floor") / F.greatest("norm", F.lit(SLACK))).otherwise(0.0) * (1 - SLACK)
+    asked = asked.withColumn("needed", needed)
+    length, lengths = _in_levels(candidates, "norm", CANDIDATES_PER_BLOCK)
+    need, needs = _in_levels(asked, "needed", QUERIES_PER_BLOCK)
+    blocks, parts = [n for *_, n in lengths], [n for *_, n in needs]
+    too_short = sum((F.when(F.col("needed") > longest * (1 + SLACK), n).otherwise(0) for _, longest, n in lengths), F.lit(0))
+    reached = [sum(n for least, _, n in needs if least <= longest * (1 + SLACK)) for _, longest, _ in lengths]
+    return (asked.withColumn("level", need).withColumn("part", _block(parts)).withColumn("first", too_short).where(F.col("first") < sum(blocks))
+            .withColumn("block", F.explode(F.sequence(F.col("first").cast("long"), F.lit(sum(blocks) - 1).cast("long"))))
+            .drop("needed", "level", "first"),
+            candidates.withColumn("level", length).withColumn("block", _block(blocks)).withColumn("parts", _of_level(reached)).where("parts > 0")
+            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("level", "parts"))
+
+
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, id_column: str = "vec_id",
                        vector_column: str = "embedding", scale: int = 64) -> DataFrame:
     """For each query its ``k`` highest inner products with the other vectors, over components
@@ -117,8 +157,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
     Equal scores are ranked by smaller id; with fewer than k other vectors all are returned.
     Vectors that are null or hold a null or a component that is not finite take no part, on
     either side. A shorter vector counts as filled up with zeros. Ids must be unique; repeats
-    of a whole row count once. Scores must fit 64 bits. Every query meets every candidate
-    block, in blocks of bounded size, so the work grows with the product of both counts."""
+    of a whole row count once. Scores must fit 64 bits. Every query meets every block of
+    candidates that are long enough, so the work can grow with the product of both counts."""
     spark = vectors.sparkSession
 
     def prepared(rows: DataFrame) -> DataFrame:
@@ -127,19 +167,6 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
         return units.where("id is not null and units is not null").distinct().withColumn("norm", length)
 
     candidates = store(prepared(vectors), "candidates")
-    asked = prepared(queries)
-    edges = candidates.agg(F.percentile_approx("norm", [i / 16 for i in range(1, 16)])).first()[0]
-    edges = sorted(set(edges or []))
-    bucket = sum((F.when(F.col("norm") > edge, 1).otherwise(0) for edge in edges), F.lit(0))
-    sizes = dict(candidates.groupBy(bucket.alias("bucket")).count().collect())
-    # Blocks of each bucket, numbered on from those of the buckets before it.
-    blocks = {b: -(-n // CANDIDATES_PER_BLOCK) for b, n in sizes.items()} or {0: 1}
-    first = {b: sum(n for other, n in blocks.items() if other < b) for b in blocks}
-    lookup = F.create_map(*(F.lit(x) for b in blocks for x in (b, first[b] * 1_000_000 + blocks[b])))
-    place = F.get(F.array(lookup[bucket]), 0)
-    spread = F.pmod(F.xxhash64("id"), place % 1_000_000)
-    groups = max(1, -(-asked.count() // QUERIES_PER_BLOCK))
-
     seeds = spark.sparkContext.broadcast(candidates.orderBy(F.desc("norm"), "id").limit(SEEDS).toPandas())
 
     def first_scores(batches):
@@ -154,12 +181,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
                     floors.append(float(np.partition(others, -k)[-k]) if len(others) >= k else -math.inf)
             yield batch.assign(floor=floors)
 
-    schema, zero = "id long, units array<long>, norm double", F.lit(0).cast("long")
-    asked = asked.mapInPandas(first_scores, f"{schema}, floor double") \
-        .withColumn("block", F.explode(F.sequence(zero, F.lit(sum(blocks.values()) - 1).cast("long")))) \
-        .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups)))
-    spread_out = candidates.withColumn("block", F.floor(place / 1_000_000) + spread) \
-        .withColumn("part", F.explode(F.sequence(zero, F.lit(groups - 1).cast("long"))))
+    scored = prepared(queries).mapInPandas(first_scores, "id long, units array<long>, norm double, floor double")
+    asked, spread_out = pair_blocks(store(scored, "queries"), candidates)
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or candidates.empty:
