@@ -109,11 +109,11 @@ def search_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.
     return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
-def _in_levels(rows: DataFrame, value: str, size: int) -> tuple[Column, list[tuple[float, float, int]]]:
-    """A number for each row by which of at most 16 levels of rising ``value`` it belongs to;
+def _in_levels(rows: DataFrame, value: str, size: int, most: int = 16) -> tuple[Column, list[tuple[float, float, int]]]:
+    """A number for each row by which of at most ``most`` levels of rising ``value`` it belongs to;
     and of each level its least and greatest value and how many blocks of ``size`` rows it fills."""
     # Each edge is a value that occurs, so no level below the last is empty.
-    edges = rows.agg(F.percentile_approx(value, [i / 16 for i in range(1, 16)])).first()[0]
+    edges = rows.agg(F.percentile_approx(value, [i / most for i in range(1, most)])).first()[0] if most > 1 else None
     level = sum((F.when(F.col(value) > edge, 1).otherwise(0) for edge in sorted(set(edges or []))), F.lit(0))
     found = rows.groupBy(level.alias("level")).agg(F.min(value), F.max(value), F.count("*")).collect()
     return level, [(least, greatest, -(-count // size)) for _, least, greatest, count in sorted(found)]
@@ -138,7 +138,8 @@ def pair_blocks(asked: DataFrame, candidates: DataFrame) -> tuple[DataFrame, Dat
     needed = F.when(F.col("floor") > 0, F.col("floor") / F.greatest("norm", F.lit(SLACK))).otherwise(0.0) * (1 - SLACK)
     asked = asked.withColumn("needed", needed)
     length, lengths = _in_levels(candidates, "norm", CANDIDATES_PER_BLOCK)
-    need, needs = _in_levels(asked, "needed", QUERIES_PER_BLOCK)
+    # Every part of the queries costs a copy of the candidates, so there are no more than they fill.
+    need, needs = _in_levels(asked, "needed", QUERIES_PER_BLOCK, min(16, -(-asked.count() // QUERIES_PER_BLOCK)))
     blocks, parts = [n for *_, n in lengths], [n for *_, n in needs]
     too_short = sum((F.when(F.col("needed") > longest * (1 + SLACK), n).otherwise(0) for _, longest, n in lengths), F.lit(0))
     reached = [sum(n for least, _, n in needs if least <= longest * (1 + SLACK)) for _, longest, _ in lengths]
