@@ -4,6 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Streaming state keeps every key ever seen (no watermark can drop late
+# duplicates), so it lives in RocksDB on local disk rather than on the heap,
+# and checkpoints only the changes of each micro-batch. All partitions of an
+# executor share one bounded cache, and nothing is looked up just to count keys.
+STREAMING_STATE_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # Settings every job relies on: adaptive execution re-plans joins from runtime
 # sizes, splits skewed partitions (one store takes a tenth of all orders) and
 # coalesces small shuffle partitions; timestamps are pinned to UTC.
@@ -15,12 +27,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Streaming state keeps every key ever seen (no watermark can drop late
-    # duplicates), so it lives in RocksDB on local disk rather than on the heap,
-    # and checkpoints only the changes of each micro-batch.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STREAMING_STATE_CONF,
 }
 
 

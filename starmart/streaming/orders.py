@@ -4,7 +4,7 @@ files that keep arriving in a landing folder.
 Fact files are read as a stream with the declared schema; dimensions are
 static tables joined to every micro-batch.  No watermark is used: duplicates
 and repeated order ids may arrive far apart, so the state keeps every key it
-has seen (use the RocksDB state store provider on a cluster).
+has seen, on local disk whatever the session's own state store is.
 
 * Row-level alerts (orphans, low stock, deduplicated orders) append to Parquet
   with the exactly-once file sink.
@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart import schema as S
 from starmart.functions import decimal_quotient, priced
@@ -39,6 +39,7 @@ from starmart.operators.reports import (
     region_month_ids,
     with_region_month_ids,
 )
+from starmart.session import STREAMING_STATE_CONF
 from starmart.sources.warehouse import Warehouse
 
 
@@ -147,6 +148,19 @@ def issue_counts(orders: DataFrame, products: DataFrame, customers: DataFrame) -
     return counts.where((F.col("check_name") != "duplicate_orders") | (F.col("rows") > 1))
 
 
+def start_query(spark: SparkSession, writer: DataStreamWriter, available_now: bool, output: str | None = None) -> StreamingQuery:
+    """Start ``writer`` with its state on disk. A query takes over the session's settings
+    when it starts, so the session gets its own back at once."""
+    before = {key: spark.conf.get(key, None) for key in STREAMING_STATE_CONF}
+    try:
+        for key, value in STREAMING_STATE_CONF.items():
+            spark.conf.set(key, value)
+        return (writer.trigger(availableNow=True) if available_now else writer).start(output)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def append_changes(counts: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append to the Parquet files in ``output`` the running counts that each micro-batch
     changed; ``current_counts`` reads them."""
@@ -154,8 +168,7 @@ def append_changes(counts: DataFrame, output: str, checkpoint: str, available_no
         changed.write.mode("append").parquet(output)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_query(counts.sparkSession, writer, available_now)
 
 
 def current_counts(spark: SparkSession, output: str, count: str) -> DataFrame:
@@ -196,8 +209,7 @@ def append_to_folder(df: DataFrame, output: str, checkpoint: str,
     """Append a stream to Parquet files with the exactly-once file sink."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(output)
+    return start_query(df.sparkSession, writer, available_now, output)
 
 
 def maintain_table(df: DataFrame, warehouse: Warehouse, name: str, checkpoint: str,
@@ -210,5 +222,4 @@ def maintain_table(df: DataFrame, warehouse: Warehouse, name: str, checkpoint: s
 
     writer = (df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(store))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_query(df.sparkSession, writer, available_now)

@@ -116,3 +116,17 @@ def test_a_stream_that_fails_mid_batch_resumes_without_loss_or_repeats(spark, ti
     start(finish).awaitTermination()
     assert _rows(warehouse.read("sales_by_region")) == _rows(
         reports.sales_by_region(star.fact_orders, star.dim_stores, star.dim_dates))
+
+
+def test_state_is_kept_on_disk_whatever_the_session_uses(spark, tiny):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    usual = spark.conf.get(setting)
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(setting, on_heap)
+    try:
+        root, _ = _run(spark, read_star(spark, tiny).fact_orders, "fact_orders", lambda s, root, w: streams.append_changes(
+            streams.duplicate_groups(s), f"{root}/changes", f"{root}/cp"))
+        assert spark.conf.get(setting) == on_heap
+    finally:
+        spark.conf.set(setting, usual)
+    assert "RocksDBStateStoreProvider" in spark.read.text(f"{root}/cp/offsets/0", wholetext=True).first()[0]
