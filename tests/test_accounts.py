@@ -53,3 +53,20 @@ def test_keys_and_links_of_made_up_tables(spark):
     found = {tuple(r) for r in discovery.discover_keys_and_links({"p": parents, "q": children, "none": none}).collect()}
     assert found == {("key", "p", "id", None, None, 0), ("key", "p", "a, b", None, None, 0), ("key", "q", "k", None, None, 1),
                      ("link", "q", "parent", "p", "id", 1), ("link", "q", "k", "p", "id", 0), ("link", "p", "id", "q", "k", 2)}
+
+
+def test_sets_tried_on_parts_of_the_rows_give_the_same_keys(spark):
+    table = spark.range(20_000).selectExpr("id % 200 as a", "id div 200 as b", "if(id % 7 = 0, null, id % 13) as c", "if(id < 300, 1, id) as d")
+    expected = {("d",): 299, ("a", "b"): 0}
+    assert discovery.minimal_keys(table, 2, few_rows=0) == discovery.minimal_keys(table, 2) == expected
+
+
+def test_links_of_all_columns_of_a_type_take_one_look(spark):
+    parents = spark.range(100).toDF("id")
+    children = spark.range(300).selectExpr(*[f"nullif(id % 100, {i}) + if(id < {i}, 1000, 0) as c{i}" for i in range(8)])
+    spark.sparkContext.setJobGroup("links", "links of eight columns")
+    found = discovery.links({"p": parents, "q": children}, [("p", "id")], 2)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("links")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {link[1]: link[4] for link in found} == {f"c{i}": i for i in range(6)}
+    assert len(jobs) <= 4
