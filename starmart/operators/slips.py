@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from starmart.functions import key_text
 
 COMPARED = ("order_date", "store_id", "quantity", "total_amount")
+# What the keys leave out; the one without the quantity has no total either.
+FILED = ("order_date", "store_id", "quantity")
 DAYS_APART = 3
 
 
@@ -19,12 +21,15 @@ def miskeyed_orders(orders: DataFrame) -> DataFrame:
     differ in exactly one of date, store, quantity and total; with the column's name and both
     values as text. A total is not compared where the quantity differs, as it follows from it.
 
-    Every order is filed under four keys, each of which leaves out one of the columns, so
-    only orders that agree on all others ever meet. The key that leaves out the date has a
-    stretch of days instead, and each order is filed under its own stretch and the next. A
-    best seller's or a counter account's orders thus fall apart by day, store and amount."""
-    rows = orders.select("order_id", "product_id", "customer_id", *COMPARED) \
-        .dropna(subset=["order_id", "product_id", "customer_id", "order_date"]).distinct()
+    Most customers order a product once; only the other orders are looked at further. Each is
+    filed under keys that leave out the date, the store, or quantity and total, so only orders
+    that agree on the others ever meet. The key that leaves out the date has a stretch of days
+    instead, and each order is filed under its own stretch and the next. A best seller's or a
+    counter account's orders thus fall apart by day, store and amount."""
+    complete = orders.select("order_id", "product_id", "customer_id", *COMPARED) \
+        .dropna(subset=["order_id", "product_id", "customer_id", "order_date"])
+    repeated = complete.groupBy("product_id", "customer_id").count().where("count > 1").drop("count")
+    rows = complete.join(repeated, ["product_id", "customer_id"], "left_semi").distinct()
     stretch = F.floor(F.unix_date("order_date") / (DAYS_APART + 1))
 
     def filed(column: str, later: bool = False) -> Column:
@@ -35,7 +40,7 @@ def miskeyed_orders(orders: DataFrame) -> DataFrame:
         return F.struct(F.lit(column).alias("column"), F.lit(later).alias("later"),
                         F.xxhash64("product_id", "customer_id", F.lit(column), *others).alias("key"))
 
-    entries = rows.withColumn("entry", F.explode(F.array(*map(filed, COMPARED), filed("order_date", True)))) \
+    entries = rows.withColumn("entry", F.explode(F.array(*map(filed, FILED), filed("order_date", True)))) \
         .select(*rows.columns, "entry.*")
     a, b = entries.alias("a"), entries.where("not later").alias("b")
 
@@ -47,12 +52,13 @@ def miskeyed_orders(orders: DataFrame) -> DataFrame:
         equal = [same(c) for c in COMPARED if c != column and (column, c) != ("quantity", "total_amount")]
         taken = F.datediff("b.order_date", "a.order_date").between(1, DAYS_APART) if column == "order_date" \
             else ~same(column) & (F.col("a.order_id") < F.col("b.order_id"))
-        return (F.col("a.column") == column) & taken & reduce(and_, equal)
+        return (F.col("a.column") == ("quantity" if column == "total_amount" else column)) & taken & reduce(and_, equal)
 
     # The keys are hashes, so the columns themselves decide.
     matches = a.join(b, ["key", "column"]).where(
         same("product_id") & same("customer_id") & (F.col("a.order_id") != F.col("b.order_id"))
-        & reduce(lambda x, y: x | y, map(only, COMPARED)))
+        & reduce(lambda x, y: x | y, map(only, COMPARED))) \
+        .withColumn("column", F.when((F.col("column") == "quantity") & same("quantity"), "total_amount").otherwise(F.col("column")))
 
     def value(side: str) -> Column:
         return F.coalesce(*(F.when(F.col("column") == c, key_text(F.col(f"{side}.{c}"))) for c in COMPARED))

@@ -126,3 +126,7 @@ def test_merging_the_summary_reads_the_orders_once(spark, tiny):
 def test_product_classes_rank_no_whole_catalogue(spark, tiny):
     windows = re.findall(r"windowspecdefinition\((\S+)", plan(jobs.product_stock_review(spark, tiny)))
     assert any(w.startswith("step#") for w in windows) and not any(w.startswith(("revenue#", "product_id#")) for w in windows)
+
+
+def test_only_products_a_customer_ordered_again_are_searched_for_slips(spark, data_root):
+    assert "LeftSemi" in plan(jobs.miskeyed_orders(spark, f"{data_root}/sf0.1"))
