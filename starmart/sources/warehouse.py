@@ -13,7 +13,8 @@ so:
   history appends) without overwriting the files it reads;
 * a large table can be kept in parts, of which a change rewrites only those it touches;
 * each commit records the run that made it, so a restarted run can skip the
-  steps its interrupted attempt already finished.
+  steps its interrupted attempt already finished;
+* a table may also grow by what each run adds, of which a repeated run replaces only its own.
 
 Nothing is ever deleted: old versions stay until an operator prunes them.
 Every table but those in parts is also registered in a Spark catalog database of its
@@ -196,6 +197,26 @@ class Warehouse:
         rows_in_all = self._read_folders(schema, sorted(folders.values())).count()
         return self._record(name, version, root, schema, None, rows_in_all) | {"parts": json.dumps(folders, sort_keys=True)}
 
+    def add(self, name: str, rows: DataFrame, run_id: str) -> None:
+        """Add ``rows`` to a table that ``read_added`` reads. What the same run added before,
+        as when it is repeated after a stop, counts no more."""
+        version = new_version()
+        path = f"{self.root}/added/{name}/{version}"
+        rows.write.parquet(path)
+        record = json.dumps({"run_id": run_id, "version": version, "path": path})
+        self.spark.range(1, numPartitions=1).select(F.lit(record).alias("value")).write.text(
+            f"{self.root}/additions/{name}/{version}")
+
+    def read_added(self, name: str, schema: T.StructType | str, but_run: str | None = None) -> DataFrame:
+        """What all runs added to a table, or all but ``but_run``."""
+        try:
+            log = self.spark.read.option("recursiveFileLookup", "true").schema(
+                "run_id string, version string, path string").json(f"{self.root}/additions/{name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        latest = log.groupBy("run_id").agg(F.max_by("path", "version").alias("path")).collect()
+        return self._read_folders(schema, sorted(row["path"] for row in latest if row["run_id"] != but_run))
+
     def adopt(self, name: str, path: str, schema: T.StructType) -> DataFrame:
         """Make existing Parquet files the current version of ``name``, without a copy."""
         self.commit([self._record(name, new_version(), path, schema, None)])

@@ -8,6 +8,9 @@ has seen, on local disk whatever the session's own state store is.
 
 * Row-level alerts (orphans, low stock, deduplicated orders) append to Parquet
   with the exactly-once file sink.
+* Where nearly every order has a key of its own, looking up each key in the state costs
+  more than all other work. ``add_counts`` keeps no such state: it counts a whole
+  micro-batch at once and adds the outcome to a stored table.
 * Running counts (duplicate groups, the issues behind the scorecard) grow with the
   orders, so a micro-batch only appends the counts it changed.  Counts never fall:
   the largest one written for a key is its current one, and a replayed batch, which
@@ -76,6 +79,27 @@ def duplicate_groups(orders: DataFrame) -> DataFrame:
     return quality.duplicate_orders(orders)
 
 
+def add_counts(rows: DataFrame, warehouse: Warehouse, name: str, checkpoint: str,
+               available_now: bool = True) -> StreamingQuery:
+    """Count equal rows of a stream. Every micro-batch adds its own counts to the stored
+    table ``name``, whatever came before; ``added_counts`` sums them up."""
+    def store(batch: DataFrame, epoch: int) -> None:
+        counts = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias(BATCH_COUNT))
+        warehouse.add(name, counts, f"{checkpoint}#{epoch}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    return start_query(rows.sparkSession, writer, available_now)
+
+
+BATCH_COUNT = "rows_in_batch"
+
+
+def added_counts(warehouse: Warehouse, name: str, keys: T.StructType, count: str) -> DataFrame:
+    """How often each row with the columns ``keys`` has come so far, as column ``count``."""
+    stored = warehouse.read_added(name, T.StructType([*keys, T.StructField(BATCH_COUNT, T.LongType())]))
+    return stored.groupBy(*keys.names).agg(F.sum(BATCH_COUNT).alias(count))
+
+
 REGION_IDS = ("store_group", "month_group")
 
 
@@ -121,11 +145,15 @@ def region_report_finisher(stores: DataFrame, dates: DataFrame) -> Callable[[Dat
 ISSUE_KEY = ("check_name", *S.DUPLICATE_KEY)
 
 
-def issue_counts(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Running counts behind the scorecard, keyed by check: orphan rows and NULL
-    totals as one running count each, duplicate candidates per compared key,
-    priced orders per Inactive customer id.  Only rows that are issues are kept,
-    so the result stays as small as the problems it reports."""
+ISSUE_SCHEMA = T.StructType([T.StructField("check_name", T.StringType()), *(S.FACT_ORDERS[c] for c in S.DUPLICATE_KEY)])
+# One order alone is no duplicate yet.
+IS_ISSUE = "check_name <> 'duplicate_orders' or rows > 1"
+
+
+def issue_rows(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows to count for the scorecard, keyed by check: orphans and NULL totals under
+    one key each, duplicate candidates under the compared columns, priced orders of
+    Inactive customers under the customer id."""
     empty = {c: F.lit(None).cast(S.FACT_ORDERS[c].dataType) for c in S.DUPLICATE_KEY}
 
     def keyed(df: DataFrame, check: str, keep: tuple[str, ...]) -> DataFrame:
@@ -144,8 +172,14 @@ def issue_counts(orders: DataFrame, products: DataFrame, customers: DataFrame) -
     combined = parts[0]
     for part in parts[1:]:
         combined = combined.unionByName(part)
-    counts = combined.groupBy(*ISSUE_KEY).agg(F.count(F.lit(1)).alias("rows"))
-    return counts.where((F.col("check_name") != "duplicate_orders") | (F.col("rows") > 1))
+    return combined
+
+
+def issue_counts(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Running counts of ``issue_rows``.  Only rows that are issues are kept,
+    so the result stays as small as the problems it reports."""
+    counts = issue_rows(orders, products, customers).groupBy(*ISSUE_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.where(IS_ISSUE)
 
 
 def start_query(spark: SparkSession, writer: DataStreamWriter, available_now: bool, output: str | None = None) -> StreamingQuery:

@@ -6,7 +6,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starmart import schema as S
 from starmart.operators import quality, reports
 from starmart.session import shared_folder
 from starmart.sources import read_star
@@ -130,3 +132,27 @@ def test_state_is_kept_on_disk_whatever_the_session_uses(spark, tiny):
     finally:
         spark.conf.set(setting, usual)
     assert "RocksDBStateStoreProvider" in spark.read.text(f"{root}/cp/offsets/0", wholetext=True).first()[0]
+
+
+def _held_keys(spark, checkpoint):
+    """Files in which a stream keeps a state of every key."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(checkpoint).select("path")
+    return [row.path for row in found.collect() if "/state/" in row.path]
+
+
+def test_counts_of_each_micro_batch_add_up_without_a_state_of_every_key(spark, tiny):
+    orders = read_star(spark, tiny).fact_orders
+    root, warehouse = _run(spark, orders.unionByName(orders.limit(20)), "fact_orders", lambda s, root, w: streams.add_counts(
+        s.select(*S.DUPLICATE_KEY), w, "counts", f"{root}/cp"))
+    assert not _held_keys(spark, f"{root}/cp")
+    keys = T.StructType([S.FACT_ORDERS[c] for c in S.DUPLICATE_KEY])
+    groups = streams.added_counts(warehouse, "counts", keys, "n").where("n > 1")
+    assert _rows(groups) == _rows(quality.duplicate_orders(orders.unionByName(orders.limit(20))))
+
+
+def test_a_repeated_run_replaces_only_what_it_added_itself(spark, warehouse):
+    for run, ids in (("a", 3), ("b", 5), ("b", 4)):
+        warehouse.add("ids", spark.range(ids), run)
+    assert _rows(warehouse.read_added("ids", "id long")) == sorted([(i,) for i in [*range(3), *range(4)]], key=repr)
+    assert warehouse.read_added("ids", "id long", but_run="b").count() == 3
+    assert warehouse.read_added("none", "id long").count() == 0
