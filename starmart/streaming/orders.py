@@ -9,8 +9,8 @@ has seen, on local disk whatever the session's own state store is.
 * Row-level alerts (orphans, low stock, deduplicated orders) append to Parquet
   with the exactly-once file sink.
 * Where nearly every order has a key of its own, looking up each key in the state costs
-  more than all other work. ``add_counts`` keeps no such state: it counts a whole
-  micro-batch at once and adds the outcome to a stored table.
+  more than all other work. ``pass_on_once`` and ``add_counts`` keep no such state: they
+  compare or count a whole micro-batch at once and add the outcome to a stored table.
 * Running counts (duplicate groups, the issues behind the scorecard) grow with the
   orders, so a micro-batch only appends the counts it changed.  Counts never fall:
   the largest one written for a key is its current one, and a replayed batch, which
@@ -79,6 +79,26 @@ def duplicate_groups(orders: DataFrame) -> DataFrame:
     return quality.duplicate_orders(orders)
 
 
+def pass_on_once(orders: DataFrame, warehouse: Warehouse, name: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Add each distinct order row to the stored table ``name`` once, like ``distinct_orders``,
+    however late it is delivered again; ``Warehouse.read_added`` reads the table.
+
+    A micro-batch is compared with the stored rows of its own dates. Files that hold only
+    other dates are skipped, so old orders cost nothing while recent ones arrive."""
+    schema, columns = orders.schema, orders.columns
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        run_id, day = f"{checkpoint}#{epoch}", F.col("order_date")
+        first, last = batch.agg(F.min(day), F.max(day)).first()
+        passed = warehouse.read_added(name, schema, but_run=run_id).where(day.isNull() | day.between(first, last))
+        both = passed.withColumn("new", F.lit(False)).unionByName(batch.withColumn("new", F.lit(True)))
+        warehouse.add(name, both.groupBy(*columns).agg(F.min("new").alias("new")).where("new").select(columns), run_id)
+
+    writer = orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    return start_query(orders.sparkSession, writer, available_now)
+
+
 def add_counts(rows: DataFrame, warehouse: Warehouse, name: str, checkpoint: str,
                available_now: bool = True) -> StreamingQuery:
     """Count equal rows of a stream. Every micro-batch adds its own counts to the stored

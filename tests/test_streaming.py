@@ -156,3 +156,20 @@ def test_a_repeated_run_replaces_only_what_it_added_itself(spark, warehouse):
     assert _rows(warehouse.read_added("ids", "id long")) == sorted([(i,) for i in [*range(3), *range(4)]], key=repr)
     assert warehouse.read_added("ids", "id long", but_run="b").count() == 3
     assert warehouse.read_added("none", "id long").count() == 0
+
+
+def test_orders_delivered_again_pass_once_without_a_state_of_every_row(spark):
+    # Orders made up for the test; the second delivery repeats rows of the first, NULLs included.
+    first = spark.range(40).selectExpr(
+        "id order_id", "if(id % 7 = 0, null, date'2025-01-01' + cast(id as int)) order_date", "id % 3 store_id",
+        "id product_id", "if(id % 5 = 0, null, id) customer_id", "1 quantity", "cast(2 as decimal(10,2)) unit_price",
+        "cast(null as decimal(4,2)) discount_pct", "cast(2 as decimal(10,2)) total_amount")
+    second = first.where("order_id < 20").unionByName(first.where("order_id < 9").withColumn("quantity", F.lit(2)))
+    root = f"{shared_folder(spark)}/tests/stream-{uuid.uuid4().hex}"
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    for delivery in (first, second.unionByName(second)):
+        delivery.write.mode("append").parquet(f"{root}/landing")
+        stream = streams.file_stream(spark, f"{root}/landing", "fact_orders")
+        streams.pass_on_once(stream, warehouse, "orders", f"{root}/cp").awaitTermination()
+    assert not _held_keys(spark, f"{root}/cp")
+    assert _rows(warehouse.read_added("orders", S.FACT_ORDERS)) == _rows(first.unionByName(second).distinct())
