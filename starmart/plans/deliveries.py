@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schema as S
+from starmart.functions.stored import store
 from starmart.sources.warehouse import Warehouse
 
 CUSTOMER_HISTORY = "customer_history"
@@ -73,10 +74,13 @@ def upsert_orders(warehouse: Warehouse, delivery: DataFrame, orders_per_part: in
     # Two extreme rows per id tell whether all are equal, and combine within tasks.
     ids = delivery.groupBy("order_id").agg(F.min(row).alias("least"), F.max(row).alias("most"))
     agreed = F.col("least").eqNullSafe(F.col("most"))
-    fresh = ids.where(agreed).select("least.*")
+    # Stored, as several jobs read them and would each compare the whole delivery again.
+    ids = store(ids.select("least.*", agreed.alias("agreed")), "delivered-orders")
+    fresh = ids.where("agreed").select(columns)
     part = order_range(orders_per_part)
     touched = [r[0] for r in fresh.select(part).distinct().collect()]
-    disputed = delivery.join(ids.where(~agreed).select("order_id"), "order_id", "left_semi").select(columns)
+    disputed_ids = store(ids.where("not agreed").select("order_id"), "disputed-orders")
+    disputed = delivery.join(disputed_ids, "order_id", "left_semi").select(columns)
     stored = warehouse.read_parts(ORDERS, S.FACT_ORDERS, part, touched)
     kept = stored.join(fresh.select("order_id"), "order_id", "left_anti").select(columns)
     conflicts = warehouse.read_or_empty(ORDER_CONFLICTS, S.FACT_ORDERS).unionByName(disputed).distinct()

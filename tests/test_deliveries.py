@@ -83,3 +83,19 @@ def test_repairs_are_stored_and_reported(spark, warehouse):
         ("fact_orders", None, None, None, 1), ("fact_inventory", None, None, None, 2)], key=repr)
     assert report.columns == columns
     assert [warehouse.row_count(n) for n in ("fact_orders", "dim_customers", "fact_inventory")] == [4, 3, 1]
+
+
+def test_a_delivery_is_read_twice_at_most(spark, warehouse):
+    # Orders made up for the test.
+    orders = spark.range(50).selectExpr(
+        "id order_id", "date'2025-01-01' order_date", "1L store_id", "id product_id", "id customer_id", "1 quantity",
+        "cast(2 as decimal(10,2)) unit_price", "cast(0 as decimal(4,2)) discount_pct", "cast(2 as decimal(10,2)) total_amount")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert deliveries.upsert_orders(warehouse, orders.mapInArrow(counted, orders.schema)).count() == 50
+    assert 50 <= read.value <= 100
