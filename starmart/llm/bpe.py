@@ -29,6 +29,8 @@ SCHEMA = "{id} long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 NEVER = 1 << 60
 # Words of the tokenizer's own pattern that a worker keeps, beside the runs of text they make up.
 KNOWN_WORDS = 500_000
+# Marks that often follow a word and never begin a short form such as 's.
+MARKS = ".,;:!?)]}\"-"
 
 
 def byte_letters() -> dict[int, str]:
@@ -38,6 +40,30 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in kept} | {b: chr(256 + i) for i, b in enumerate(moved)}
 
 
+class WordSplitter:
+    """The words of a tokenizer of this kind in runs of text without white space: composed,
+    lower-cased, cut by its pattern, which keeps letters together and marks together, and
+    spelt in its letters."""
+
+    def __init__(self, spec: dict):
+        pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
+        self.letters = byte_letters()
+
+    def split(self, chunks: list[str]) -> tuple[list[list[str]], dict[str, str]]:
+        """The words of each run, and how each distinct word is spelt."""
+        def cut(run: str) -> list[str]:
+            letters = run.rstrip(MARKS)  # mostly a word, or one with marks behind it
+            if letters.isalpha():
+                return [run] if letters == run else [letters, run[len(letters):]]
+            return self.words.findall(run)
+
+        composed = lower_each(unicodedata.normalize("NFC", "\n".join(chunks))).split("\n") if chunks else []
+        parts = list(map(cut, composed))
+        spelt = {w: w if w.isascii() else "".join(map(self.letters.__getitem__, w.encode())) for w in set().union(*parts)}
+        return parts, {w: s.translate(self.letters) if w.isascii() and not w.isprintable() else s for w, s in spelt.items()}
+
+
 class TrieEncoder:
     """Merge tables of one tokenizer file and the walk over sorted words."""
 
@@ -51,9 +77,7 @@ class TrieEncoder:
         self.added = added
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") \
             if added else None
-        self.words = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"]
-                                        if p["type"] == "Split").replace(r"\s", r"\p{White_Space}"))
-        self.letters = byte_letters()
+        self.splitter = WordSplitter(spec)
 
         self.merged: dict[tuple[int, int], tuple[int, int]] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}
@@ -160,10 +184,7 @@ class TrieEncoder:
     def encode_chunks(self, chunks: list[str]) -> Iterator[tuple[bytes, str]]:
         """For each run of text without white space: its ids as little-endian 32-bit
         integers, and the text that they decode to."""
-        parts = [self.words.findall(lower_each(unicodedata.normalize("NFC", chunk))) for chunk in chunks]
-        spelt = {w: w if w.isascii() else "".join(map(self.letters.__getitem__, w.encode()))
-                 for w in {w for p in parts for w in p}}
-        spelt = {w: s.translate(self.letters) if w.isascii() and not w.isprintable() else s for w, s in spelt.items()}
+        parts, spelt = self.splitter.split(chunks)
         self.known.learn([spelt.values()])
         for part in parts:
             found = [self.known[spelt[w]] for w in part]

@@ -11,8 +11,11 @@ sequences whose lengths are powers of two, so no sequence needs padding.
 from __future__ import annotations
 
 import hashlib
+import json
+import re
+import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +23,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from starmart.llm.bpe import WordSplitter
 from starmart.llm.shared import WordMemo, held, runs_of, text_slices
 
 # Documents are packed together once so many tokens have come; a longer one stays whole in memory.
 BLOCK_TOKENS = 4_000_000
+# How common tokenizers cut text into words, and the same for lower-case ASCII text.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+ASCII_WORDS = re.compile(r"[a-z]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^ \t-\ra-z0-9]+")
 COLUMNS = ["start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 Piece = tuple[int, int, int]  # a document's number, where the piece starts in it, its length
@@ -63,18 +70,58 @@ def pack(lengths: list[int], capacity: int) -> Iterator[list[Piece]]:
         yield sequence
 
 
-def _memo(content: bytes) -> WordMemo:
-    """Token ids of runs of text without white space, as little-endian 32-bit integers."""
-    tokenizer = Tokenizer.from_str(content.decode())
+def _cuts_words(spec: dict) -> bool:
+    """Whether the tokenizer composes and lower-cases text and cuts it into byte-level words
+    by the usual pattern, as ``WordSplitter`` and ``ASCII_WORDS`` do."""
+    steps = [step for part, members in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))
+             for step in (spec.get(part) or {}).get(members, [])]
+    return spec["model"]["type"] == "BPE" and [step["type"] for step in steps] == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] \
+        and steps[3]["pattern"] == {"Regex": WORDS}
+
+
+def _encoder(content: bytes) -> tuple[WordMemo, Callable[[str], list[str]]]:
+    """Token ids of pieces of text without white space, as little-endian 32-bit integers, and
+    a function that cuts a text into such pieces.
+
+    New pieces are mostly known words with other marks or capitals. So they are cut into
+    words, and the tokenizer's model merges only words not met before. ASCII texts are cut
+    into words at once. Pieces with special strings go through the whole tokenizer."""
+    tokenizer, spec = Tokenizer.from_str(content.decode()), json.loads(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model = tokenizer.model
 
-    def encode(runs: list[str]) -> Iterator[bytes]:
+    def encode_whole(runs: list[str]) -> Iterator[bytes]:
         for start in range(0, len(runs), 10_000):
             for found in tokenizer.encode_batch_fast(runs[start:start + 10_000], add_special_tokens=False):
                 yield np.array(found.ids, "<u4").tobytes()
 
-    return WordMemo(encode)
+    if not _cuts_words(spec):
+        return WordMemo(encode_whole, ordered=False), runs_of
+    splitter, special = WordSplitter(spec), [token["content"] for token in spec["added_tokens"]]
+
+    def is_plain(text: str) -> bool:
+        return not any(s in text for s in special)
+
+    def merge(words: list[str]) -> Iterator[bytes]:
+        for word in words:
+            ids = [token.id for token in model.tokenize(word)]
+            yield struct.pack(f"<{len(ids)}I", *ids)
+
+    merged = WordMemo(merge, ordered=False)
+
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        odd = [] if is_plain(" ".join(pieces)) else [piece for piece in pieces if not is_plain(piece)]
+        whole = dict(zip(odd, encode_whole(odd)))
+        parts, spelt = splitter.split(pieces)
+        merged.learn([spelt.values()])
+        for piece, words in zip(pieces, parts):
+            yield whole[piece] if piece in whole else b"".join([merged[spelt[word]] for word in words])
+
+    def cut(text: str) -> list[str]:
+        return ASCII_WORDS.findall(text.lower()) if text.isascii() and is_plain(text) else runs_of(text)
+
+    return WordMemo(encode, ordered=False), cut
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 4096,
@@ -97,7 +144,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 2, c
     end = np.array([end_id], "<u4").tobytes()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = held(key, lambda: _memo(sent.value))
+        memo, cut = held(key, lambda: _encoder(sent.value))
         number, waiting, tokens = TaskContext.get().partitionId() << 40, [], 0
 
         def packed() -> Iterator[pa.RecordBatch]:
@@ -119,10 +166,10 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 2, c
         for batch in batches:
             ids = batch.column(0).to_pylist()
             for first, texts in text_slices(batch.column(1).to_pylist()):
-                split = [runs_of(text) for text in texts]
+                split = list(map(cut, texts))
                 memo.learn(split)
-                for i, runs in enumerate(split):
-                    found = b"".join(map(memo.__getitem__, runs)) + end
+                for i, pieces in enumerate(split):
+                    found = b"".join(map(memo.__getitem__, pieces)) + end
                     waiting.append((ids[first + i], found))
                     tokens += len(found) // 4
                 if tokens >= BLOCK_TOKENS:

@@ -72,14 +72,16 @@ def runs_of(text: str) -> list[str]:
 class WordMemo(dict):
     """Values of distinct words, computed once per task for each new word.
 
-    ``compute`` takes the new words in sorted order and yields one value for each.
+    ``compute`` takes the new words, in sorted order unless ``ordered`` is false, and yields
+    one value for each.
     When the memo would pass ``limit`` words, only those asked for more than once since the
     last time stay, or none if they are too many. So its memory is bounded, and its results
     never depend on what it holds."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = MEMO_WORDS):
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = MEMO_WORDS,
+                 ordered: bool = True):
         super().__init__()
-        self.compute, self.limit, self.repeated = compute, limit, set()
+        self.compute, self.limit, self.ordered, self.repeated = compute, limit, ordered, set()
 
     def learn(self, texts: Iterable[list[str]]) -> None:
         """Make sure that the words of all these texts have values."""
@@ -92,8 +94,8 @@ class WordMemo(dict):
             self.clear()
             self.update(kept)
             self.repeated, fresh = set(), distinct.difference(kept)
-        ordered = sorted(fresh)
-        self.update(zip(ordered, self.compute(ordered)))
+        new = sorted(fresh) if self.ordered else list(fresh)
+        self.update(zip(new, self.compute(new)))
 
 
 _HELD: dict[str, object] = {}

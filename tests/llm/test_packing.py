@@ -61,6 +61,21 @@ def test_pieces_join_to_the_tokenizer_s_ids(spark, monkeypatch, block):
         assert end <= 64 and end & end - 1 == 0
 
 
+def test_known_words_are_not_merged_again_with_other_marks_or_capitals(monkeypatch):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, "rb") as f:
+        memo, cut = packing._encoder(f.read())
+    whole, new = Tokenizer.from_file(file), []
+    compute = memo.compute
+    monkeypatch.setattr(memo, "compute", lambda pieces: new.extend(pieces) or compute(pieces))
+    for text in ["Sorted words", "sorted, WORDS! (words)", "it's 'S ''s -'s a_b'll \x1cx 12ab", "J\u030c \u0130I\u0307 \u00c9t\u00e9,", "a<|endoftext|>B"]:
+        pieces = cut(text)
+        memo.learn([pieces])
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert b"".join(map(memo.__getitem__, pieces)) == struct.pack(f"<{len(ids)}I", *ids)
+    assert new.count("sorted") == new.count("words") == 1
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert packing.pack_documents(frame(spark, ["x"]).where("false"), file).collect() == []
