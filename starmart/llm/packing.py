@@ -31,6 +31,8 @@ BLOCK_TOKENS = 4_000_000
 # How common tokenizers cut text into words, and the same for lower-case ASCII text.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 ASCII_WORDS = re.compile(r"[a-z]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^ \t-\ra-z0-9]+")
+# Pieces of text, and words merged, that a worker remembers.
+REMEMBERED = 800_000
 COLUMNS = ["start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 Piece = tuple[int, int, int]  # a document's number, where the piece starts in it, its length
@@ -108,7 +110,7 @@ def _encoder(content: bytes) -> tuple[WordMemo, Callable[[str], list[str]]]:
             ids = [token.id for token in model.tokenize(word)]
             yield struct.pack(f"<{len(ids)}I", *ids)
 
-    merged = WordMemo(merge, ordered=False)
+    merged = WordMemo(merge, REMEMBERED, ordered=False)
 
     def encode(pieces: list[str]) -> Iterator[bytes]:
         odd = [] if is_plain(" ".join(pieces)) else [piece for piece in pieces if not is_plain(piece)]
@@ -121,7 +123,7 @@ def _encoder(content: bytes) -> tuple[WordMemo, Callable[[str], list[str]]]:
     def cut(text: str) -> list[str]:
         return ASCII_WORDS.findall(text.lower()) if text.isascii() and is_plain(text) else runs_of(text)
 
-    return WordMemo(encode, ordered=False), cut
+    return WordMemo(encode, REMEMBERED, ordered=False), cut
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 4096,
