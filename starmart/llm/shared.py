@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -105,6 +106,16 @@ def held(key: str, make: Callable[[], object]) -> object:
     """What ``make`` returns, kept in this worker for later tasks with the same key. Workers
     outlive jobs, so anything kept under another key is let go first."""
     if key not in _HELD:
-        _HELD.clear()
+        let_go()
         _HELD[key] = make()
+        gc.freeze()  # large and long-lived: the search for garbage need not pass through it each time
     return _HELD[key]
+
+
+def let_go() -> None:
+    """Free what this worker keeps, for tasks that need none of it. Encoders refer to
+    themselves, so they stay in memory until garbage is collected."""
+    if _HELD:
+        _HELD.clear()
+        gc.unfreeze()
+        gc.collect()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.graph import connected_components
 from starmart.functions.stored import store
-from starmart.llm.shared import text_slices
+from starmart.llm.shared import let_go, text_slices
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 CAPITALS = str.maketrans({c: chr(c + 32) for c in range(65, 91)})
@@ -50,6 +50,7 @@ def fingerprint(text: str, shingle_words: int) -> int:
 def fingerprints(documents: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
     """The id and ``print`` of each row; a null text has no words."""
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             prints = [fingerprint(text, shingle_words)
                       for _, texts in text_slices(batch.column(1).to_pylist()) for text in texts]

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import random
 import struct
+import weakref
 from collections import defaultdict
 
 import pytest
 from tokenizers import Tokenizer
 
 from starmart.llm import packing
+from starmart.llm.shared import held, let_go
 from test_text_operators import ODD_TEXTS, frame
 
 
@@ -76,6 +78,17 @@ def test_known_words_are_not_merged_again_with_other_marks_or_capitals(monkeypat
     assert new.count("sorted") == new.count("words") == 1
 
 
+def test_workers_free_what_they_kept_even_if_it_refers_to_itself():
+    class Encoder:
+        def __init__(self):
+            self.itself = self
+
+    kept = weakref.ref(held("made up", Encoder))
+    assert kept() is held("made up", Encoder)
+    let_go()
+    assert kept() is None
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert packing.pack_documents(frame(spark, ["x"]).where("false"), file).collect() == []
